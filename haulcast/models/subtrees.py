@@ -1,0 +1,121 @@
+"""The in-task step of the forests: finishing the trees below one node of bounded size.
+
+Trees grow a level at a time over all their nodes at once. The loads to be priced descend along with the
+training rows, so a finished subtree never has to be stored or sent anywhere. ``bins`` arrays have one row per
+feature and one column per load.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Level(NamedTuple):
+    """The training rows of all open nodes, stored node after node."""
+
+    bins: np.ndarray
+    weights: np.ndarray
+    deviations: np.ndarray
+    node: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+class Splits(NamedTuple):
+    """Per node: loads whose bin of ``feature`` is above ``cut`` go right. No ``gain`` means no split."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+
+
+def best_splits(level: Level, min_leaf_rows: int, random: np.random.Generator) -> Splits:
+    """The cut that lowers each node's squared error most, over all features and bins."""
+    count = len(level.node)
+    place = np.arange(count) - level.starts[level.node] + 1
+    allowed = (place >= min_leaf_rows) & (level.sizes[level.node] - place >= min_leaf_rows)
+    node_weight = np.add.reduceat(level.weights, level.starts)
+    weight_before, weight_through = ((node_weight.cumsum() - less)[level.node] for less in (node_weight, 0))
+    amounts = level.deviations + 1j * level.weights
+    node_and_row = level.node << 40 | np.arange(count)
+
+    features = random.permutation(np.flatnonzero(level.bins.min(axis=1) < level.bins.max(axis=1)))
+    gains = np.zeros((len(level.bins), count), np.float32)
+    ordered_bins = np.zeros((len(level.bins), count + 1), np.uint8)
+    for slot, feature in enumerate(features):
+        # One sort orders the rows of every node by bin. Deviations sum to zero within a node, so their
+        # running sum starts afresh at each node; the weights ride along as the imaginary part.
+        keys = np.sort(node_and_row | level.bins[feature].astype(np.int64) << 32)
+        left = amounts.take(keys & 0xFFFFFFFF).cumsum()
+        ordered_bins[slot, :-1] = keys >> 32
+        balance = np.maximum((left.imag - weight_before) * (weight_through - left.imag), 1.0)
+        gains[slot] = np.square(left.real) / balance
+    gains *= ordered_bins[:, :-1] != ordered_bins[:, 1:]
+
+    row_gain = gains.max(axis=0) * allowed
+    gain = np.maximum.reduceat(row_gain, level.starts)
+    row = np.maximum.reduceat(np.arange(count) * (row_gain == gain[level.node]), level.starts)
+    slot = gains[:, row].argmax(axis=0)
+    cut = (ordered_bins[slot, row].astype(int) + ordered_bins[slot, row + 1]) // 2
+    return Splits(gain, np.append(features, 0)[slot], cut)
+
+
+def random_splits(level: Level, min_leaf_rows: int, random: np.random.Generator) -> Splits:
+    """The best of one random cut per feature, each drawn between the node's extremes; weights are all 1."""
+    lows = np.minimum.reduceat(level.bins, level.starts, axis=1)
+    highs = np.maximum.reduceat(level.bins, level.starts, axis=1)
+    cuts = lows + (random.random(lows.shape, np.float32) * (highs - lows)).astype(np.uint8)
+    goes_left = level.bins <= cuts.repeat(level.sizes, axis=1)
+    left_rows = np.add.reduceat(goes_left, level.starts, axis=1, dtype=np.int32)
+    left_sums = np.add.reduceat(goes_left * level.deviations.astype(np.float32), level.starts, axis=1)
+    right_rows = level.sizes - left_rows
+    allowed = np.minimum(left_rows, right_rows) >= min_leaf_rows
+    gains = allowed * np.square(left_sums) / np.maximum(left_rows * right_rows, 1)
+    feature, node = gains.argmax(axis=0), np.arange(len(level.starts))
+    return Splits(gains[feature, node], feature, cuts[feature, node])
+
+
+def price_by_subtree(
+    bins: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    wanted: np.ndarray,
+    depth: int,
+    choose_splits: Callable[[Level], Splits],
+    min_split_rows: int,
+) -> np.ndarray:
+    """Grow one tree on the weighted rows and return the mean label of each wanted load's leaf.
+
+    Branches that no wanted load enters cannot change a price and are not grown.
+    """
+    prices = np.zeros(wanted.shape[1])
+    rows, asked = np.flatnonzero(weights), np.arange(len(prices))
+    node, asked_node = np.zeros_like(rows), np.zeros_like(asked)
+    may_split = np.ones(1, bool)
+    for remaining in range(depth, -1, -1):
+        sizes, weight, total = (
+            np.bincount(node, amounts, len(may_split)) for amounts in (None, weights[rows], (weights * labels)[rows])
+        )
+        means = total / np.maximum(weight, 1)
+        prices[asked] = means[asked_node]
+        is_open = may_split & (sizes >= min_split_rows) & (np.bincount(asked_node, minlength=len(sizes)) > 0)
+        if not remaining or not is_open.any():
+            break
+        rows, node = _within(rows, node, is_open)
+        asked, asked_node = _within(asked, asked_node, is_open)
+        sizes, deviations = sizes[is_open], weights[rows] * (labels[rows] - means[is_open][node])
+        level = Level(bins.take(rows, axis=1), weights[rows], deviations, node, sizes.cumsum() - sizes, sizes)
+        gain, feature, cut = choose_splits(level)
+        cut = np.where(gain > 0, cut, np.iinfo(bins.dtype).max)
+        node = 2 * node + (bins[feature[node], rows] > cut[node])
+        asked_node = 2 * asked_node + (wanted[feature[asked_node], asked] > cut[asked_node])
+        may_split = (gain > 0).repeat(2)
+    return prices
+
+
+def _within(members: np.ndarray, node: np.ndarray, is_open: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of open nodes, stored node after node, and their nodes numbered anew from 0."""
+    kept = np.flatnonzero(is_open[node])
+    kept = kept[node[kept].argsort(kind="stable")]
+    return members[kept], (is_open.cumsum() - 1)[node[kept]]

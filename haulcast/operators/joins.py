@@ -54,26 +54,36 @@ class Lookup:
         """The same lookup with fewer or renamed columns."""
         return replace(self, table=self.table.selectExpr(*expressions))
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False) -> DataFrame:
-        """Join ``rows`` to the table.
-
-        A table within ``BROADCAST_BYTES`` is broadcast. A larger one is joined by shuffle, except for the
-        busiest keys of ``rows``: only their few table rows are broadcast, so their many rows stay where they
-        are. Every key left in the shuffle has at most ``HOT_KEY_ROWS`` rows or 1/``MAX_HOT_KEYS`` of all.
+    def join(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        nulls_match: bool = False,
+        count_keys_in: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join ``rows`` to the table: by broadcast within ``BROADCAST_BYTES``, beyond that by a salted shuffle.
+
+        For the shuffle the keys of ``rows`` are counted first; ``count_keys_in`` may name a cheaper table with
+        the same keys. Each busy key is then spread over several tasks, with a copy of its table rows for each.
+        Any other key has at most ``HOT_KEY_ROWS`` rows, or 1/``MAX_HOT_KEYS`` of all.
         """
         if self.size_bytes <= BROADCAST_BYTES:
             return equi_join(rows, F.broadcast(self.table), keys, how, nulls_match)
-        hot, found = materialize_measured(_busiest_keys(rows, keys), keys="count(*)")
+        hot, found = materialize_measured(_busiest_keys(count_keys_in or rows, keys), keys="count(*)")
         if not found["keys"]:
             return equi_join(rows, self.table, keys, how, nulls_match)
-        hot_table = equi_join(self.table, F.broadcast(hot), keys, "semi", nulls_match=True)
-        hot_rows = equi_join(rows, F.broadcast(hot), keys, "semi", nulls_match=True)
-        other_rows = equi_join(rows, F.broadcast(hot), keys, "anti", nulls_match=True)
-        return equi_join(other_rows, self.table, keys, how, nulls_match).unionByName(
-            equi_join(hot_rows, F.broadcast(hot_table), keys, how, nulls_match)
-        )
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            marked = equi_join(side, F.broadcast(hot), keys, "left", nulls_match=True).fillna({"_salts": 1})
+            return marked.selectExpr(*side.columns, f"{salt} AS _salt")
+
+        # The input partition is a salt that copies of one row do not share and that a retried task repeats.
+        scattered = salted(rows, "spark_partition_id() % _salts")
+        repeated = salted(self.table, "explode(sequence(0, _salts - 1))")
+        return equi_join(scattered, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(*named(_rows="count(*)")).where(f"_rows > {HOT_KEY_ROWS}")
-    return counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows")
+    counts = rows.groupBy(*keys).agg(*named(_salts=f"int(ceil(count(*) / {HOT_KEY_ROWS}))")).where("_salts > 1")
+    return counts.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)

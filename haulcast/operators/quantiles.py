@@ -114,7 +114,7 @@ def _narrower_brackets(bracketed: DataFrame, keys: Sequence[str], quantiles: lis
     values = stack_values(bracketed, [quantile.column for quantile in quantiles], [*keys, "_brackets"])
     low, high = "_brackets[series].low", "_brackets[series].high"
     bucket = (
-        f"CASE WHEN value < {low} THEN -1 WHEN value >= {high} THEN {_SUBDIVISIONS} "
+        f"CASE WHEN value < {low} THEN -1 WHEN value > {high} THEN {_SUBDIVISIONS + 1} WHEN value = {low} THEN 0 "
         f"ELSE floor((value - {low}) / ({high} - {low}) * {_SUBDIVISIONS}) END"
     )
     levels = [{target: quantile.level} for target, quantile in enumerate(quantiles)]

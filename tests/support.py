@@ -48,7 +48,7 @@ def by_sql(job, data_dir):
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.execute(check_sql(job)).to_arrow_table()
+        return database.sql(check_sql(job)).to_arrow_table()
 
 
 def run_jobs(spark, data_dir, names):

@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from haulcast.functions.expressions import double
 from haulcast.operators.correlation import approx_spearman, distribution_distance, spearman
 from haulcast.operators.histograms import histograms
 from haulcast.operators.joins import Lookup, equi_join

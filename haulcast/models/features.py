@@ -9,6 +9,7 @@ from haulcast.functions.expressions import double, text
 from haulcast.functions.geo import great_circle_miles
 from haulcast.functions.values import finite
 from haulcast.models.cleaning import Cleaner, fit_cleaner_and_medians
+from haulcast.runtime import spread
 from haulcast.sources.schemas import COORDINATES
 from haulcast.sources.tables import require_columns
 
@@ -53,6 +54,7 @@ LOAD_FEATURES = (*_LOAD_BASICS, *_LOAD_CROSSES)
 GEO_FEATURES = (*_DIRECTION, *_DETOUR)
 EQUIPMENT_FEATURES = (*_INDICATORS, *_EQUIPMENT_CROSSES)
 NUMERIC_INPUTS = (*COORDINATES, "distance", "weight", "market_index", "quote_signal")
+MODEL_INPUTS = (*NUMERIC_INPUTS, "equipment", "load_date")
 
 # The order in which models see the features.
 MODEL_FEATURES = (
@@ -72,6 +74,11 @@ MODEL_FEATURES = (
 )
 
 
+def ready_for_fitting(training: DataFrame, *keep: str) -> DataFrame:
+    """Just the columns that a fit reads, laid out for its several passes."""
+    return spread(training.selectExpr(*keep, *MODEL_INPUTS, "posted_rate"))
+
+
 def _derive(loads: DataFrame, *layers: Mapping[str, str]) -> DataFrame:
     for layer in layers:
         loads = loads.selectExpr("*", *(f"{formula} AS {name}" for name, formula in layer.items()))
@@ -85,7 +92,7 @@ def with_geo_features(loads: DataFrame) -> DataFrame:
 
 def with_features(loads: DataFrame, cleaner: Cleaner) -> DataFrame:
     """Clean usable loads and add every model feature; stops if an input for one is absent."""
-    require_columns(loads, (*NUMERIC_INPUTS, "equipment", "load_date"), "the input of the model features")
+    require_columns(loads, MODEL_INPUTS, "the input of the model features")
     return _derive(
         cleaner.clean(loads), _LOAD_BASICS | _DIRECTION | _INDICATORS, _LOAD_CROSSES | _DETOUR | _EQUIPMENT_CROSSES
     )

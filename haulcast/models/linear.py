@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from haulcast.errors import DataQualityError, InputError
 from haulcast.functions.expressions import balanced_sum, double
 from haulcast.models.cleaning import Cleaner
-from haulcast.models.features import MODEL_FEATURES, Preparation, fit_preparation, with_features
+from haulcast.models.features import MODEL_FEATURES, Preparation, fit_preparation, ready_for_fitting, with_features
 from haulcast.operators.matrices import Summary, fold_matrices
 from haulcast.operators.metrics import Score, variance_if_any
 from haulcast.runtime import run_together
@@ -152,6 +152,7 @@ def principal_directions(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def summarise_training(training: DataFrame, preparation: Preparation | None = None) -> TrainingSummary:
     """Fit the preparation, unless one is given, and summarise the prepared loads in one pass."""
+    training = ready_for_fitting(training)
     preparation = preparation or fit_preparation(training)
     matrix = preparation.matrix(training, LOG_RATE)
     rows, means, comoments, lows, highs = fold_matrices(matrix, _moments, _merge_moments)

@@ -14,6 +14,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from haulcast.models.convergence import Convergence
+from haulcast.models.features import ready_for_fitting
 from haulcast.models.linear import DEFAULT_ALPHA, LOG_RATE, RateModel, principal_directions, summarise_training
 from haulcast.operators.matrices import Summary, as_matrix, map_batches, merge_in_tree
 
@@ -39,6 +40,7 @@ def fit_huber(
     training: DataFrame, threshold: float = 0.1, alpha: float = DEFAULT_ALPHA, max_rounds: int = 100
 ) -> tuple[RateModel, Convergence]:
     """Minimise the Huber loss, linear beyond ``threshold``, plus ``alpha`` times the squared coefficients."""
+    training = ready_for_fitting(training)
     summary = summarise_training(training)
     strengths, directions = principal_directions(summary.gram)
     means, projection = summary.means, directions / summary.scales[:, None]

@@ -50,7 +50,8 @@ def usable_loads(loads: DataFrame, start: date | None = None, end: date | None =
     """The accepted loads, ready for use: ``load_date`` is a DATE and every number is finite or null."""
     typed = {name: finite(name) for name in LOAD_NUMBERS if name not in ("distance", "posted_rate")}
     typed["load_date"] = "try_cast(load_date AS DATE)"
-    return accepted_loads(loads, start, end).selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in loads.columns))
+    columns = (f"{typed.get(name, name)} AS {name}" for name in loads.columns)
+    return accepted_loads(loads, start, end).selectExpr(*columns)
 
 
 def rated_loads(history: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Trees grow a level at a time over all their nodes at once. The loads to be priced descend along with the
 training rows, so a finished subtree never has to be stored or sent anywhere. ``bins`` arrays have one row per
-feature and one column per load.
+load and one column per feature.
 """
 
 from collections.abc import Callable
@@ -10,17 +10,35 @@ from typing import NamedTuple
 
 import numpy as np
 
+from haulcast.models.binning import BINS, bin_sums
+
+# From this size on, counting a node's rows into all bins is cheaper than sorting them.
+_HISTOGRAM_ROWS = 200
+
+# How many values to sort at a time so that the work stays within a processor's cache.
+_CACHED_VALUES = 8192
+
 
 class Level(NamedTuple):
-    """The training rows of all open nodes, stored node after node."""
+    """The training rows of some nodes, stored node after node. Each node's ``deviations`` sum to zero."""
 
     bins: np.ndarray
     weights: np.ndarray
     deviations: np.ndarray
-    node: np.ndarray
-    starts: np.ndarray
     sizes: np.ndarray
 
+    @property
+    def starts(self) -> np.ndarray:
+        return self.sizes.cumsum() - self.sizes
+
+    @property
+    def node(self) -> np.ndarray:
+        return np.arange(len(self.sizes)).repeat(self.sizes)
+
+    def only(self, nodes: np.ndarray) -> "Level":
+        rows = np.flatnonzero(nodes.repeat(self.sizes))
+        return Level(self.bins.take(rows, axis=0), self.weights[rows], self.deviations[rows], self.sizes[nodes])
+
 
 class Splits(NamedTuple):
     """Per node: loads whose bin of ``feature`` is above ``cut`` go right. No ``gain`` means no split."""
@@ -31,49 +49,78 @@ class Splits(NamedTuple):
 
 
 def best_splits(level: Level, min_leaf_rows: int, random: np.random.Generator) -> Splits:
-    """The cut that lowers each node's squared error most, over all features and bins."""
-    count = len(level.node)
-    place = np.arange(count) - level.starts[level.node] + 1
-    allowed = (place >= min_leaf_rows) & (level.sizes[level.node] - place >= min_leaf_rows)
-    node_weight = np.add.reduceat(level.weights, level.starts)
-    weight_before, weight_through = ((node_weight.cumsum() - less)[level.node] for less in (node_weight, 0))
-    amounts = level.deviations + 1j * level.weights
-    node_and_row = level.node << 40 | np.arange(count)
-
-    features = random.permutation(np.flatnonzero(level.bins.min(axis=1) < level.bins.max(axis=1)))
-    gains = np.zeros((len(level.bins), count), np.float32)
-    ordered_bins = np.zeros((len(level.bins), count + 1), np.uint8)
-    for slot, feature in enumerate(features):
-        # One sort orders the rows of every node by bin. Deviations sum to zero within a node, so their
-        # running sum starts afresh at each node; the weights ride along as the imaginary part.
-        keys = np.sort(node_and_row | level.bins[feature].astype(np.int64) << 32)
-        left = amounts.take(keys & 0xFFFFFFFF).cumsum()
-        ordered_bins[slot, :-1] = keys >> 32
-        balance = np.maximum((left.imag - weight_before) * (weight_through - left.imag), 1.0)
-        gains[slot] = np.square(left.real) / balance
-    gains *= ordered_bins[:, :-1] != ordered_bins[:, 1:]
-
-    row_gain = gains.max(axis=0) * allowed
-    gain = np.maximum.reduceat(row_gain, level.starts)
-    row = np.maximum.reduceat(np.arange(count) * (row_gain == gain[level.node]), level.starts)
-    slot = gains[:, row].argmax(axis=0)
-    cut = (ordered_bins[slot, row].astype(int) + ordered_bins[slot, row + 1]) // 2
-    return Splits(gain, np.append(features, 0)[slot], cut)
+    """The cut that lowers each node's squared error most, midway between its two sides; ties fall at random."""
+    shuffled = random.permutation(level.bins.shape[1])
+    gain, feature, cut = (np.zeros(len(level.sizes), kind) for kind in (float, int, int))
+    large = level.sizes >= _HISTOGRAM_ROWS
+    for nodes, search in ((large, _search_histograms), (~large, _search_sorted)):
+        if nodes.any():
+            gain[nodes], feature[nodes], cut[nodes] = search(level.only(nodes), shuffled, min_leaf_rows)
+    return Splits(gain, feature, cut)
+
+
+def _search_histograms(level: Level, features: np.ndarray, min_leaf_rows: int) -> Splits:
+    # One sum carries both the number of rows and, behind the point, their weight.
+    nodes, tallies = len(level.sizes), 1 + level.weights * 2.0**-26
+    sums = bin_sums(level.bins.T[features].T, level.node, nodes, (tallies, level.deviations))
+    tally, deviation = sums.cumsum(axis=3, out=sums).reshape(2, nodes, -1)
+    rows = np.floor(tally)
+    weight = tally - rows
+    allowed = (rows >= min_leaf_rows) & (rows <= level.sizes[:, None] - min_leaf_rows)
+    gains = np.divide(deviation**2, weight * (weight[:, -1:] - weight), out=np.zeros_like(weight), where=allowed)
+    slot, cut = np.divmod(gains.argmax(axis=1), BINS)
+    along = rows.reshape(nodes, -1, BINS)[np.arange(nodes), slot]
+    equal_cuts = (along == np.take_along_axis(along, cut[:, None], axis=1)).sum(axis=1)
+    return Splits(gains.max(axis=1), features[slot], cut + equal_cuts // 2)
+
+
+def _search_sorted(level: Level, features: np.ndarray, min_leaf_rows: int) -> Splits:
+    node, starts, row = level.node, level.starts, np.arange(len(level.bins))
+    weight_through = level.weights.cumsum()[starts + level.sizes - 1]
+    before, through = np.append(0, weight_through)[node], weight_through[node]
+    node_and_row, amounts = node << 40 | row, level.deviations + 1j * level.weights
+    ordered_bins = np.ascontiguousarray(level.bins.T[features])
+    gains = np.empty(ordered_bins.shape, np.float32)
+    step = _CACHED_VALUES // len(row) + 1
+    for some in (slice(first, first + step) for first in range(0, len(features), step)):
+        # One sort per feature orders the rows of every node by bin. The running sum of the deviations
+        # returns to zero at the end of each node; the weights ride along as its imaginary part.
+        keys = np.sort(ordered_bins[some].astype(np.int64) << 32 | node_and_row)
+        left = amounts.take(keys & 0xFFFFFFFF).cumsum(axis=1)
+        ordered_bins[some] = keys >> 32
+        gains[some] = left.real**2 / np.maximum((left.imag - before) * (through - left.imag), 1)
+    gains[:, :-1] *= ordered_bins[:, :-1] != ordered_bins[:, 1:]
+
+    left_rows = row - starts[node] + 1
+    row_gain = gains.max(axis=0) * (np.minimum(left_rows, level.sizes[node] - left_rows) >= min_leaf_rows)
+    gain = np.maximum.reduceat(row_gain, starts)
+    last_left = np.minimum.reduceat(np.where(row_gain == gain[node], row, len(row)), starts)
+    slot = gains[:, last_left].argmax(axis=0)
+    midway = (ordered_bins[slot, last_left].astype(int) + ordered_bins[slot, last_left + 1]) // 2
+    return Splits(gain, features[slot], midway)
 
 
 def random_splits(level: Level, min_leaf_rows: int, random: np.random.Generator) -> Splits:
     """The best of one random cut per feature, each drawn between the node's extremes; weights are all 1."""
-    lows = np.minimum.reduceat(level.bins, level.starts, axis=1)
-    highs = np.maximum.reduceat(level.bins, level.starts, axis=1)
+    # NumPy reduces whole slabs much faster than runs of uneven length, so each node is padded to bundles of
+    # equal size with copies of its last row, which do not count.
+    size = int(np.sqrt(level.sizes.mean()) * 2)
+    bundles = -(-level.sizes // size)
+    first, node = bundles.cumsum() - bundles, np.arange(len(bundles)).repeat(bundles)
+    place = (np.arange(len(node)) - first[node]) * size + np.arange(size)[:, None]
+    rows = level.starts[node] + np.minimum(place, level.sizes[node] - 1)
+    bins, counts = level.bins.take(rows, axis=0), place < level.sizes[node]
+
+    lows, highs = np.minimum.reduceat(bins.min(axis=0), first), np.maximum.reduceat(bins.max(axis=0), first)
     cuts = lows + (random.random(lows.shape, np.float32) * (highs - lows)).astype(np.uint8)
-    goes_left = level.bins <= cuts.repeat(level.sizes, axis=1)
-    left_rows = np.add.reduceat(goes_left, level.starts, axis=1, dtype=np.int32)
-    left_sums = np.add.reduceat(goes_left * level.deviations.astype(np.float32), level.starts, axis=1)
-    right_rows = level.sizes - left_rows
+    goes_left = (bins <= cuts[node]).astype(np.float32)
+    amounts = np.stack([counts.T, (counts * level.deviations[rows]).T], axis=1, dtype=np.float32)
+    left_rows, left_sums = np.add.reduceat(amounts @ goes_left.swapaxes(0, 1), first).swapaxes(0, 1)
+    right_rows = level.sizes[:, None].astype(np.float32) - left_rows
     allowed = np.minimum(left_rows, right_rows) >= min_leaf_rows
-    gains = allowed * np.square(left_sums) / np.maximum(left_rows * right_rows, 1)
-    feature, node = gains.argmax(axis=0), np.arange(len(level.starts))
-    return Splits(gains[feature, node], feature, cuts[feature, node])
+    gains = allowed * left_sums**2 / np.maximum(left_rows * right_rows, 1)
+    best = np.arange(len(gains)), gains.argmax(axis=1)
+    return Splits(gains[best], best[1], cuts[best])
 
 
 def price_by_subtree(
@@ -89,33 +136,31 @@ def price_by_subtree(
 
     Branches that no wanted load enters cannot change a price and are not grown.
     """
-    prices = np.zeros(wanted.shape[1])
-    rows, asked = np.flatnonzero(weights), np.arange(len(prices))
-    node, asked_node = np.zeros_like(rows), np.zeros_like(asked)
+    prices, asked = np.zeros(len(wanted)), np.arange(len(wanted))
+    bins, labels, weights = bins[weights > 0], labels[weights > 0], weights[weights > 0].astype(float)
+    node, asked_node = np.zeros(len(labels), int), np.zeros_like(asked)
     may_split = np.ones(1, bool)
     for remaining in range(depth, -1, -1):
-        sizes, weight, total = (
-            np.bincount(node, amounts, len(may_split)) for amounts in (None, weights[rows], (weights * labels)[rows])
-        )
+        sizes, weight, total = (np.bincount(node, part, len(may_split)) for part in (None, weights, weights * labels))
         means = total / np.maximum(weight, 1)
         prices[asked] = means[asked_node]
         is_open = may_split & (sizes >= min_split_rows) & (np.bincount(asked_node, minlength=len(sizes)) > 0)
         if not remaining or not is_open.any():
             break
-        rows, node = _within(rows, node, is_open)
-        asked, asked_node = _within(asked, asked_node, is_open)
-        sizes, deviations = sizes[is_open], weights[rows] * (labels[rows] - means[is_open][node])
-        level = Level(bins.take(rows, axis=1), weights[rows], deviations, node, sizes.cumsum() - sizes, sizes)
-        gain, feature, cut = choose_splits(level)
-        cut = np.where(gain > 0, cut, np.iinfo(bins.dtype).max)
-        node = 2 * node + (bins[feature[node], rows] > cut[node])
-        asked_node = 2 * asked_node + (wanted[feature[asked_node], asked] > cut[asked_node])
-        may_split = (gain > 0).repeat(2)
+        rows = np.flatnonzero(is_open[node])
+        rows = rows[node[rows].astype(np.min_scalar_type(len(sizes))).argsort(kind="stable")]
+        bins, labels, weights, sizes = bins.take(rows, axis=0), labels[rows], weights[rows], sizes[is_open]
+        level = Level(bins, weights, weights * (labels - means[is_open].repeat(sizes)), sizes)
+        splits = choose_splits(level)
+        descending = is_open[asked_node]
+        asked, asked_node = asked[descending], (is_open.cumsum() - 1)[asked_node[descending]]
+        node = _child(splits, level.node, bins, np.arange(len(bins)))
+        asked_node = _child(splits, asked_node, wanted, asked)
+        may_split = (splits.gain > 0).repeat(2)
     return prices
 
 
-def _within(members: np.ndarray, node: np.ndarray, is_open: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The members of open nodes, stored node after node, and their nodes numbered anew from 0."""
-    kept = np.flatnonzero(is_open[node])
-    kept = kept[node[kept].argsort(kind="stable")]
-    return members[kept], (is_open.cumsum() - 1)[node[kept]]
+def _child(splits: Splits, node: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Node n has the children 2n and 2n+1; without a split, all its rows go to the first."""
+    cut = np.where(splits.gain > 0, splits.cut.astype(int), BINS)
+    return 2 * node + (bins.take(rows * bins.shape[1] + splits.feature[node]) > cut[node])

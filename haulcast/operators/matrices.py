@@ -25,6 +25,18 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
 
 
+def tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup small Arrow batches into tables of about ``rows`` rows."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= rows:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if any(map(len, gathered)):
+        yield pa.Table.from_batches(gathered)
+
+
 def map_batches(rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable[Any]]) -> RDD:
     """Turn each partition's Arrow batches into Python objects, without passing through single rows."""
 

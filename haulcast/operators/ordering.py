@@ -41,7 +41,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], a
     """Add ``AMOUNT_through``, the group's sum up to and including the row, and ``AMOUNT_total``."""
     sliced = materialize(rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice"))
     inside = f"PARTITION BY _slice, {', '.join(keys)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
-    local = sliced.selectExpr(
+    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").selectExpr(
         "*",
         *(f"sum({amount}) OVER ({inside} AND CURRENT ROW) AS _{amount}_through" for amount in amounts),
         *(f"sum({amount}) OVER ({inside} AND UNBOUNDED FOLLOWING) AS _{amount}_inside" for amount in amounts),

@@ -61,8 +61,13 @@ def _by_running_totals(offers: DataFrame, outcomes: DataFrame, window: int, grou
     offer's rate then give its absolute errors against all of them at once.
     """
     levels = f"explode(sequence(0, {window.bit_length()})) AS level"
-    weight = percentage_weight("rate")
-    amounts = {"events": "1L", "rates": "rate", "squares": "rate * rate", "weights": weight, "weighted": f"rate * {weight}"}
+    amounts = {
+        "events": "1L",
+        "rates": "rate",
+        "squares": "rate * rate",
+        "weights": percentage_weight("rate"),
+        "weighted": f"rate * {percentage_weight('rate')}",
+    }
     tiles = (
         offers.selectExpr("*", levels)
         .selectExpr("*", "-shiftright(-at, level) AS opening", f"shiftright(at + {window} + 1, level) AS closing")

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 
-from haulcast.functions.expressions import array, double, named, records, text
+from haulcast.functions.expressions import array, double, named
 from haulcast.operators.profiling import comparable_values
-from haulcast.operators.reshape import stack_values
+from haulcast.operators.reshape import series_name, stack_values
 from haulcast.runtime import local_table
 
 _PARTITIONS_PER_RUN = 1024
@@ -47,20 +47,14 @@ def approx_quantiles(doubles: DataFrame, levels: Sequence[float]) -> DataFrame:
 def approx_distinct(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``missing_count`` and a ``distinct_estimate`` that counts missing as one value."""
     values = comparable_values(rows)
-    hashes = rows.selectExpr(*(f"nvl2({value}, xxhash64({value}), NULL) AS {name}" for name, value in values.items()))
-    per_run = _by_run(hashes).agg(
-        *named(**{name: f"hll_sketch_agg({name}, {_DISTINCT_SKETCH_BITS})" for name in values}),
-        *named(**{f"_{name}_missing": f"count(*) - count({name})" for name in values}),
-    )
-    return per_run.selectExpr(
-        records(
-            {
-                "column_name": text(name),
-                "missing_count": f"coalesce(sum(_{name}_missing), 0)",
-                "distinct_estimate": f"hll_sketch_estimate(hll_union_agg({name})) + if(sum(_{name}_missing) > 0, 1, 0)",
-            }
-            for name in values
-        )
+    hashes = stack_values(rows, [f"nvl2({v}, xxhash64({v}), NULL)" for v in values.values()], keep_nulls=True)
+    per_run = named(missing="count(*) - count(value)", sketch=f"hll_sketch_agg(value, {_DISTINCT_SKETCH_BITS})")
+    estimate = "hll_sketch_estimate(hll_union_agg(sketch)) + least(sum(missing), 1)"
+    return (
+        _by_run(hashes, "series")
+        .agg(*per_run)
+        .groupBy(*named(column_name=series_name(values)))
+        .agg(*named(missing_count="sum(missing)", distinct_estimate=estimate))
     )
 
 

@@ -8,7 +8,7 @@ from haulcast.functions.expressions import named
 from haulcast.functions.months import Month
 from haulcast.models.baselines import fit_baselines
 from haulcast.models.cities import city_mentions
-from haulcast.models.features import EQUIPMENT_FEATURES, GEO_FEATURES, MODEL_FEATURES, NUMERIC_INPUTS
+from haulcast.models.features import EQUIPMENT_FEATURES, GEO_FEATURES, MODEL_FEATURES, MODEL_INPUTS
 from haulcast.models.linear import DEFAULT_ALPHA, RateModel, fit_ridge, score_models, summarise_training
 from haulcast.models.screening import DEFAULT_SPLIT, TimeSplit, usable_loads
 from haulcast.operators.joins import Lookup
@@ -90,8 +90,7 @@ def _with_city_folds(loads: DataFrame, folds: int) -> tuple[DataFrame, int]:
     city_folds = Lookup.of(cities.selectExpr("city", f"int((position - 1) % {folds}) AS fold"))
     for side in ROUTE:
         loads = city_folds.select(f"city AS {side}", f"fold AS {side}_fold").join(loads, [side])
-    needed = ("split_name", "pickup_fold", "delivery_fold", "load_date", "equipment", "posted_rate", *NUMERIC_INPUTS)
-    return loads.select(*needed), city_count
+    return loads.select("split_name", "pickup_fold", "delivery_fold", "posted_rate", *MODEL_INPUTS), city_count
 
 
 def feature_group_ablation(

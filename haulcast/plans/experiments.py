@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from haulcast.models.baselines import BASELINE_NAMES, fit_baselines
 from haulcast.models.binning import BinnedLoads, bin_loads
 from haulcast.models.boosting import Boosting
-from haulcast.models.features import Preparation, fit_preparation
 from haulcast.models.forest import Forest
 from haulcast.models.linear import DEFAULT_ALPHA, fit_ridge, score_models, summarise_training
 from haulcast.models.robust import fit_huber
@@ -157,7 +156,7 @@ def boosting_early_stopping(
     Row 0 is the plain mean. The validation loads are a fixed share of the training months, never the holdout.
     """
     training = split.training(read_table(spark, data_dir, "load_history"))
-    model = boosting.fit(bin_loads(fit_preparation(training), training, training.limit(0)))
+    model = boosting.fit(bin_loads(training, training.limit(0)))
     return local_table(
         spark,
         [(*errors, errors.round_no == model.best_round) for errors in model.curve],
@@ -178,9 +177,8 @@ def compare_models(
     """Rank ridge regression and the three tree ensembles by holdout error."""
     history = read_table(spark, data_dir, "load_history")
 
-    def ridge_score(preparation: Preparation) -> dict[str, Score]:
-        model = summarise_training(split.training(history), preparation).ridge(alpha)
-        return {"ridge": score(model.price(split.holdout(history)))}
+    def ridge_score() -> dict[str, Score]:
+        return {"ridge": score(price_holdout(history, alpha, split))}
 
     return _contest(history, output_dir, strict, split, ensembles, ridge_score)
 
@@ -196,7 +194,7 @@ def run_model_experiments(
 ) -> DataFrame:
     """Rank the three median rules and three larger tree ensembles by holdout error."""
     history = read_table(spark, data_dir, "load_history")
-    return _contest(history, output_dir, strict, split, ensembles, lambda _: _baseline_scores(history, split))
+    return _contest(history, output_dir, strict, split, ensembles, lambda: _baseline_scores(history, split))
 
 
 def _contest(
@@ -205,16 +203,15 @@ def _contest(
     strict: bool,
     split: TimeSplit,
     ensembles: Mapping[str, TreeModel],
-    score_rivals: Callable[[Preparation], dict[str, Score]],
+    score_rivals: Callable[[], dict[str, Score]],
 ) -> DataFrame:
     """Score the ensembles, side by side on one set of binned loads, and rank them with their simpler rivals."""
     spark, training, holdout = history.sparkSession, split.training(history), split.holdout(history)
     with publishing(spark, output_dir) as release:
         quarantine(release, history, "load_history", strict)
         release.meanwhile(release.write_report, "splits", split_sizes(history, split))
-        preparation = fit_preparation(training)
-        rivals = release.meanwhile(score_rivals, preparation)
-        binned = bin_loads(preparation, training, holdout)
+        rivals = release.meanwhile(score_rivals)
+        binned = bin_loads(training, holdout)
 
         def score_ensemble(name: str) -> tuple[str, Score]:
             return name, score(_tree_prices(ensembles[name], binned, holdout))
@@ -238,8 +235,8 @@ def _baseline_scores(history: DataFrame, split: TimeSplit) -> dict[str, Score]:
 
 def _tree_holdout(spark: SparkSession, data_dir: str, model: TreeModel, split: TimeSplit) -> DataFrame:
     history = read_table(spark, data_dir, "load_history")
-    training, holdout = split.training(history), split.holdout(history)
-    priced = _tree_prices(model, bin_loads(fit_preparation(training), training, holdout), holdout)
+    holdout = split.holdout(history)
+    priced = _tree_prices(model, bin_loads(split.training(history), holdout), holdout)
     return priced.selectExpr("row_no", _ACTUAL, "predicted_rate")
 
 

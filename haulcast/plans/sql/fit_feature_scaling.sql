@@ -5,7 +5,8 @@ WITH training AS (
 ), names AS (
     SELECT [*COLUMNS(*)] AS in_order FROM (SELECT alias(COLUMNS(*)) FROM training LIMIT 1)
 ), cells AS (
-    SELECT feature, x, coalesce(median(x) OVER (PARTITION BY feature), 0) AS fill_value, coalesce(x, fill_value) AS filled
+    SELECT feature, x, coalesce(median(x) OVER (PARTITION BY feature), 0) AS fill_value,
+        coalesce(x, fill_value) AS filled
     FROM training UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(*)))
 )
 SELECT feature, (SELECT list_position(in_order, feature) FROM names) AS model_position,

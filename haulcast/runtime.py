@@ -90,9 +90,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits; a large scan is returned without a shuffle."""
+    """Let every core share the coming passes over a scan that has only a few splits.
+
+    A large scan has splits enough and a single split is too small to matter; both are returned as they are.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    if 0 < len(rows.inputFiles()) <= cores // 2 and 1 < rows.rdd.getNumPartitions() <= cores // 2:
+        return materialize(rows.repartition(cores))
+    return rows
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -28,8 +28,8 @@ DECEMBER = [f"2025-12-{day:02d}" for day in range(1, 32)]
 
 def load(**changes):
     """One ordinary priced load."""
-    ordinary = ("PL-1", "Ashby", "Birch", 35.0, -90.0, 38.0, -85.0, 400.0, "Dry Van", 3e4, "2025-03-03", 1.0, 2.2, 900.0)
-    return dict(zip(LOAD_COLUMNS, ordinary, strict=True)) | changes
+    values = ("PL-1", "Ashby", "Birch", 35.0, -90.0, 38.0, -85.0, 400.0, "Dry Van", 3e4, "2025-03-03", 1.0, 2.2, 900.0)
+    return dict(zip(LOAD_COLUMNS, values, strict=True)) | changes
 
 
 def numbered(rows):

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from haulcast.models.binning import BinnedLoads, fit_bin_edges
-from haulcast.models.boosting import Boosting
+from haulcast.models.boosting import Boosting, leaf_of
 from haulcast.models.features import MODEL_FEATURES
 from haulcast.models.forest import Forest
 from haulcast.models.subtrees import best_splits, price_by_subtree, random_splits
@@ -25,13 +25,13 @@ def made_up_bins(rows, levels, seed=5):
     random = np.random.default_rng(seed)
     bins = np.zeros((len(MODEL_FEATURES), rows), np.uint8)
     bins[:5] = random.integers(0, levels, (5, rows))
-    return bins, 500 + np.array([90, 50, 20, 9, 4]) @ bins[:5] + 30.0 * bins[0] * bins[1] + random.normal(0, 25, rows)
+    return bins.T, 500 + np.array([90, 50, 20, 9, 4]) @ bins[:5] + 30.0 * bins[0] * bins[1] + random.normal(0, 25, rows)
 
 
 def binned_loads(spark, bins, labels, wanted):
-    rows = [(-1 - n, label, column.tolist()) for n, (label, column) in enumerate(zip(labels, bins.T, strict=True))]
-    rows += [(n, None, column.tolist()) for n, column in enumerate(wanted.T)]
-    table = materialize(local_table(spark, rows, "row_no bigint, label double, bins array<smallint>"))
+    rows = [(-1 - n, label, load.tobytes()) for n, (label, load) in enumerate(zip(labels, bins, strict=True))]
+    rows += [(n, None, load.tobytes()) for n, load in enumerate(wanted)]
+    table = materialize(local_table(spark, rows, "row_no bigint, label double, bins binary"))
     return BinnedLoads(table, len(labels), labels.mean())
 
 
@@ -45,13 +45,13 @@ def recursive_tree(bins, labels, weights, depth, min_leaf_rows, penalty=0.0):
     def fit(rows):
         return (weights[rows] @ labels[rows]) ** 2 / (weights[rows].sum() + penalty)
 
-    sides = [values <= cut for values in bins for cut in np.unique(values)]
+    sides = [values <= cut for values in bins.T for cut in np.unique(values)]
     sides = [left for left in sides if min(left.sum(), (~left).sum()) >= min_leaf_rows]
     left = max(sides, key=lambda side: fit(side) + fit(~side), default=None)
     values = np.full(len(labels), weights @ labels / (weights.sum() + penalty))
     if depth and left is not None and fit(left) + fit(~left) > fit(left | ~left):
         for side in (left, ~left):
-            values[side] = recursive_tree(bins[:, side], labels[side], weights[side], depth - 1, min_leaf_rows, penalty)
+            values[side] = recursive_tree(bins[side], labels[side], weights[side], depth - 1, min_leaf_rows, penalty)
     return values
 
 
@@ -79,9 +79,10 @@ def test_random_subtrees_differ_and_keep_the_depth_and_leaf_size():
 def test_trunk_and_cells_together_grow_the_same_tree_as_one_task(spark, max_depth, cell_rows):
     # With two bins per feature a random cut has no choice, so every tree is the greedy one.
     bins, labels = made_up_bins(600, levels=2)
+    bins = 100 + 100 * bins
     asked = np.r_[0:600, np.zeros(400, int)]
     forest = Forest(trees=5, groves=3, max_depth=max_depth, random_cuts=True, cell_rows=cell_rows)
-    prices = in_order(forest.price(binned_loads(spark, bins, labels, bins[:, asked])))
+    prices = in_order(forest.price(binned_loads(spark, bins, labels, bins[asked])))
     np.testing.assert_allclose(prices, recursive_tree(bins, labels, np.ones(600), max_depth, 3)[asked])
 
 
@@ -105,8 +106,8 @@ def test_overlapping_trees_keep_their_sizes_and_never_raise_the_training_error(s
     bins, labels = made_up_bins(900, levels=30)
     model = Boosting(rounds=15, max_leaves=7, min_leaf_rows=60).fit(binned_loads(spark, bins, labels, bins))
     assert len(model.steps) == model.best_round == 15
-    assert max(len(tree.leaves) for tree, _ in model.steps) == 7
-    assert min(np.bincount(tree.leaf_of(bins)).min() for tree, _ in model.steps) >= 60
+    assert max(len(tree) + 1 for tree, _ in model.steps) == 7
+    assert min(np.bincount(leaf_of(tree, bins)).min() for tree, _ in model.steps) >= 60
     assert (np.diff([errors.training_rmse for errors in model.curve]) < 0).all()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from haulcast.models.convergence import Convergence
 from haulcast.models.features import ready_for_fitting
 from haulcast.models.linear import DEFAULT_ALPHA, LOG_RATE, RateModel, principal_directions, summarise_training
-from haulcast.operators.matrices import Summary, as_matrix, map_batches, merge_in_tree
+from haulcast.operators.matrices import Summary, as_blocks, as_matrix, sum_over_blocks
 
 _STEP_TOLERANCE = 1e-9
 _LEAST_CAUTION = 1e-6
@@ -50,7 +50,7 @@ def fit_huber(
         for matrix in (as_matrix(batch.columns) for batch in batches):
             yield np.column_stack([np.ones(len(matrix)), (matrix[:, 1:] - means) @ projection]), matrix[:, 0].copy()
 
-    blocks = map_batches(summary.preparation.matrix(training, LOG_RATE), to_blocks)
+    blocks = as_blocks(summary.preparation.matrix(training, LOG_RATE), to_blocks)
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ridge = np.append(summary.label_mean, directions.T @ summary.cross / (strengths + alpha))
@@ -64,7 +64,7 @@ def _minimise(
     blocks: RDD, start: np.ndarray, threshold: float, penalty: np.ndarray, max_rounds: int
 ) -> tuple[np.ndarray, Convergence]:
     def evaluate(parameters: np.ndarray) -> _Point:
-        loss, pull, inner, outer = merge_in_tree(blocks.map(lambda block: _derivatives(*block, parameters, threshold)))
+        loss, pull, inner, outer = sum_over_blocks(blocks, lambda block: _derivatives(*block, parameters, threshold))
         shrink = penalty @ parameters
         return _Point(parameters, loss + parameters @ shrink, pull - shrink, inner + penalty, outer)
 

@@ -132,10 +132,7 @@ def price_by_subtree(
     choose_splits: Callable[[Level], Splits],
     min_split_rows: int,
 ) -> np.ndarray:
-    """Grow one tree on the weighted rows and return the mean label of each wanted load's leaf.
-
-    Branches that no wanted load enters cannot change a price and are not grown.
-    """
+    """Grow one tree on the weighted rows and return the mean label of each wanted load's leaf."""
     prices, asked = np.zeros(len(wanted)), np.arange(len(wanted))
     bins, labels, weights = bins[weights > 0], labels[weights > 0], weights[weights > 0].astype(float)
     node, asked_node = np.zeros(len(labels), int), np.zeros_like(asked)
@@ -144,7 +141,7 @@ def price_by_subtree(
         sizes, weight, total = (np.bincount(node, part, len(may_split)) for part in (None, weights, weights * labels))
         means = total / np.maximum(weight, 1)
         prices[asked] = means[asked_node]
-        is_open = may_split & (sizes >= min_split_rows) & (np.bincount(asked_node, minlength=len(sizes)) > 0)
+        is_open = may_split & (sizes >= min_split_rows)
         if not remaining or not is_open.any():
             break
         rows = np.flatnonzero(is_open[node])

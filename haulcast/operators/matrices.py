@@ -1,7 +1,7 @@
 """Aggregates over numeric columns that are cheapest as matrix operations inside each task.
 
-Iterative fits keep their matrices as a cached RDD: a pass over it needs no planning and no conversion, and
-``treeAggregate`` merges the fixed-size summaries without sending them all to one place.
+Tasks return summaries of a fixed size. These are merged in stages, so that no task, and not the application
+either, receives more than ``FAN_IN`` of them.
 """
 
 import math
@@ -16,8 +16,10 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 
 Summary = tuple[np.ndarray | float, ...]
+Merge = Callable[[Summary, Summary], Summary]
+Convert = Callable[[Iterator[pa.RecordBatch]], Iterable[Any]]
 
-_FAN_IN = 64
+FAN_IN = 64
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -37,42 +39,48 @@ def tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(gathered)
 
 
-def map_batches(rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable[Any]]) -> RDD:
-    """Turn each partition's Arrow batches into Python objects, without passing through single rows."""
+def add_summaries(left: Summary, right: Summary) -> Summary:
+    """Merge summaries whose parts are sums."""
+    return tuple(a + b for a, b in zip(left, right, strict=True))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for item in convert(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch({"item": [pickle.dumps(item)]})
 
-    return rows.mapInArrow(pack, "item binary").rdd.map(lambda row: pickle.loads(row.item))
+def fold_matrices(
+    doubles: DataFrame, describe: Callable[[np.ndarray], Summary], merge: Merge = add_summaries
+) -> Summary | None:
+    """Describe each Arrow batch of a table of doubles, and merge all the summaries; None without rows."""
 
+    def merged(summaries: Iterator[Summary]) -> list[Summary]:
+        first = next(summaries, None)
+        return [] if first is None else [reduce(merge, summaries, first)]
 
-def add_summaries(left: Summary, right: Summary) -> Summary:
-    """Merge summaries whose parts are sums."""
-    return tuple(a + b for a, b in zip(left, right, strict=True))
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
+        return (pickle.loads(item) for batch in batches for item in batch["item"].to_pylist())
 
+    parts = _packed(doubles, lambda batches: merged(describe(as_matrix(batch.columns)) for batch in batches))
+    partitions = parts.rdd.getNumPartitions()
+    while partitions > FAN_IN:
+        partitions = math.ceil(partitions / FAN_IN)
+        parts = _packed(parts.repartition(partitions), lambda batches: merged(unpacked(batches)))
+    return next(iter(merged(pickle.loads(row.item) for row in parts.collect())), None)
 
-def merge_in_tree(summaries: RDD, merge: Callable[[Summary, Summary], Summary] = add_summaries) -> Summary | None:
-    """Merge summaries in as many stages as keep about ``_FAN_IN`` of them per task; None if there are none."""
 
-    def merge_present(left: Summary | None, right: Summary | None) -> Summary | None:
-        return right if left is None else left if right is None else merge(left, right)
+def as_blocks(rows: DataFrame, convert: Convert) -> RDD:
+    """Each partition's Arrow batches as blocks of NumPy arrays, for an iterative fit to cache.
 
-    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _FAN_IN))
-    return summaries.treeAggregate(None, merge_present, merge_present, depth)
+    A pass over a cached RDD needs no planning and no conversion, which would outweigh the arithmetic.
+    """
+    return _packed(rows, convert).rdd.map(lambda row: pickle.loads(row.item))
 
 
-def fold_matrices(
-    doubles: DataFrame,
-    describe: Callable[[np.ndarray], Summary],
-    merge: Callable[[Summary, Summary], Summary] = add_summaries,
-) -> Summary | None:
-    """Describe each Arrow batch of a table of doubles by a fixed-size summary, and merge them all."""
+def sum_over_blocks(blocks: RDD, describe: Callable[[Any], Summary]) -> Summary:
+    """One pass: the sum of every block's summary."""
+    stages = math.ceil(math.log(max(blocks.getNumPartitions(), 2), FAN_IN))
+    return blocks.map(describe).treeReduce(add_summaries, stages)
 
-    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
-        summaries = (describe(as_matrix(batch.columns)) for batch in batches)
-        first = next(summaries, None)
-        if first is not None:
-            yield reduce(merge, summaries, first)
 
-    return merge_in_tree(map_batches(doubles, fold_partition), merge)
+def _packed(rows: DataFrame, convert: Convert) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for item in convert(batch for batch in batches if batch.num_rows):
+            yield pa.record_batch({"item": [pickle.dumps(item)]})
+
+    return rows.mapInArrow(pack, "item binary")

@@ -6,7 +6,7 @@ and keeps only the cells that could hold something nearer than the nearest point
 
 from pyspark.sql import DataFrame
 
-from haulcast.functions.expressions import array, named, records, text
+from haulcast.functions.expressions import array, named, text
 from haulcast.functions.geo import great_circle_miles, unit_vector
 from haulcast.operators.joins import Lookup, row_bytes
 from haulcast.runtime import materialize
@@ -14,13 +14,14 @@ from haulcast.runtime import materialize
 LEAF_POINTS = 32
 
 # Each level cuts a cell's edge in four; cells of the last level are a few centimetres wide.
-_LEVELS = range(1, 15)
+_LEVELS = 14
 _AXES = ("x", "y", "z")
 _ROUNDING_SLACK = "1e-12D"
 
 
-def _cell(level: int) -> str:
-    return f"concat_ws(',', {', '.join(f'floor(site_{axis} * {4**level})' for axis in _AXES)})"
+def _cell(level: str) -> str:
+    steps = (f"floor(site_{axis} * shiftleft(1L, 2 * ({level})))" for axis in _AXES)
+    return f"concat_ws(',', {', '.join(steps)})"
 
 
 def _length(template: str) -> str:
@@ -54,7 +55,7 @@ def nearest_points(wanted: DataFrame, known: DataFrame) -> DataFrame:
         candidates = materialize(_descend(candidates, Lookup(cells.where(f"level = {row.level}"), row.size)))
     miles = great_circle_miles("lat", "lon", "site_lat", "site_lon")
     return (
-        sites.select("nearest", "site_lat", "site_lon", f"{_cell(depth)} AS cell")
+        sites.select("nearest", "site_lat", "site_lon", f"{_cell(str(depth))} AS cell")
         .join(candidates, ["cell"], "inner")
         .groupBy("name")
         .agg(*named(best=f"min(struct({miles} AS miles, nearest))"))
@@ -64,11 +65,10 @@ def nearest_points(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
 def _grid(sites: DataFrame) -> DataFrame:
     """Every occupied ``child`` of every ``cell``, with its number of points, their bounding box and one of them."""
-    nesting = records({"level": str(level), "cell": _cell(level - 1), "child": _cell(level)} for level in _LEVELS)
     box = {f"{end}_{axis}": f"{end}(site_{axis})" for end in ("min", "max") for axis in _AXES}
     return (
-        sites.selectExpr("*", nesting)
-        .groupBy("level", "cell", "child")
+        sites.selectExpr("*", f"explode(sequence(1, {_LEVELS})) AS level")
+        .groupBy("level", *named(cell=_cell("level - 1"), child=_cell("level")))
         .agg(*named(points="count(*)", member="min(struct(site_x, site_y, site_z))", **box))
     )
 

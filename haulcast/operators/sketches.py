@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 
 from haulcast.functions.expressions import array, double, named
-from haulcast.operators.profiling import comparable_values
-from haulcast.operators.reshape import series_name, stack_values
+from haulcast.operators.profiling import count_values
+from haulcast.operators.reshape import stack_values
 from haulcast.runtime import local_table
 
 _PARTITIONS_PER_RUN = 1024
@@ -46,16 +46,11 @@ def approx_quantiles(doubles: DataFrame, levels: Sequence[float]) -> DataFrame:
 
 def approx_distinct(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``missing_count`` and a ``distinct_estimate`` that counts missing as one value."""
-    values = comparable_values(rows)
-    hashes = stack_values(rows, [f"nvl2({v}, xxhash64({v}), NULL)" for v in values.values()], keep_nulls=True)
-    per_run = named(missing="count(*) - count(value)", sketch=f"hll_sketch_agg(value, {_DISTINCT_SKETCH_BITS})")
+    sketch = f"hll_sketch_agg(nvl2(value, xxhash64(value), NULL), {_DISTINCT_SKETCH_BITS})"
+    per_run = named(missing="count(*) - count(value)", sketch=sketch)
     estimate = "hll_sketch_estimate(hll_union_agg(sketch)) + least(sum(missing), 1)"
-    return (
-        _by_run(hashes, "series")
-        .agg(*per_run)
-        .groupBy(*named(column_name=series_name(values)))
-        .agg(*named(missing_count="sum(missing)", distinct_estimate=estimate))
-    )
+    totals = named(missing_count="sum(missing)", distinct_estimate=estimate)
+    return count_values(rows, lambda values: _by_run(values, "series").agg(*per_run).groupBy("series").agg(*totals))
 
 
 def approx_frequent(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

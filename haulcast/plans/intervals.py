@@ -4,10 +4,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.functions.expressions import double
+from haulcast.functions.expressions import double, named
 from haulcast.models.linear import DEFAULT_ALPHA, fit_ridge, floored
-from haulcast.models.screening import DEFAULT_SPLIT, TimeSplit
+from haulcast.models.screening import DEFAULT_SPLIT, TimeSplit, usable_loads
 from haulcast.operators.quantiles import Quantile, summarise
+from haulcast.plans.error_analysis import with_slices
 from haulcast.plans.scoring import price_loads
 from haulcast.runtime import materialize_measured
 from haulcast.sources.tables import read_table
@@ -27,11 +28,37 @@ def prediction_intervals(
     """
     history = read_table(spark, data_dir, "load_history")
     model = fit_ridge(split.training(history), alpha)
-    margin = log_margin(model.price(split.holdout(history)), coverage_percent)
-    return with_ranges(price_loads(model, read_table(spark, data_dir, "loads_to_score")), margin)
+    margin = _log_margin(model.price(split.holdout(history)), coverage_percent)
+    return _with_ranges(price_loads(model, read_table(spark, data_dir, "loads_to_score")), margin)
 
 
-def log_margin(priced: DataFrame, coverage_percent: int) -> float | None:
+def interval_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    coverage_percent: int = 90,
+    alpha: float = DEFAULT_ALPHA,
+    split: TimeSplit = DEFAULT_SPLIT,
+) -> DataFrame:
+    """Show, slice by slice, how often the price ranges really hold the rate of later loads.
+
+    The ranges are calibrated on the first half of the holdout period and tried on the second.
+    """
+    history = read_table(spark, data_dir, "load_history")
+    model = fit_ridge(split.training(history), alpha)
+    halfway = split.holdout_start + (split.holdout_end - split.holdout_start) // 2
+    margin = _log_margin(model.price(usable_loads(history, split.holdout_start, halfway)), coverage_percent)
+    tried = _with_ranges(model.price(usable_loads(history, halfway, split.holdout_end)), margin)
+    outcome = named(
+        row_count="count(*)",
+        covered_percent="100 * avg(int(posted_rate BETWEEN low_rate AND high_rate))",
+        above_percent="100 * avg(int(posted_rate > high_rate))",
+        mean_width="avg(high_rate - low_rate)",
+    )
+    return with_slices(tried).groupBy("dimension", "slice_name").agg(*outcome)
+
+
+def _log_margin(priced: DataFrame, coverage_percent: int) -> float | None:
     """The log error that a further load stays within with that probability; None without priced loads."""
     # A price that overflowed counts as the largest miss that a finite price could have.
     miss = "least(abs(log1p(posted_rate) - log1p(predicted_rate)), 709D) AS miss"
@@ -43,7 +70,7 @@ def log_margin(priced: DataFrame, coverage_percent: int) -> float | None:
     return summarise(misses, margin=Quantile("miss", (rank - 1) / max(count - 1, 1))).first().margin
 
 
-def with_ranges(priced: DataFrame, margin: float | None) -> DataFrame:
+def _with_ranges(priced: DataFrame, margin: float | None) -> DataFrame:
     """Add ``low_rate`` and ``high_rate``, ``margin`` away from the price on the log scale; null without one."""
     low = high = double(None)
     if margin is not None:

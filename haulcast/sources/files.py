@@ -1,5 +1,7 @@
 """Small-file operations through Hadoop's file system API, so that local, HDFS and object paths all work."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,12 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside ``folder``; none if it is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, greatest first; they are fetched only as far as they are read."""
+    system, location = _locate(spark, pattern)
+    return (status.getPath().getName() for status in reversed(system.globStatus(location)))
 
 
 def stamp(spark: SparkSession, path: str) -> dict[str, int]:

@@ -1,6 +1,6 @@
 """All-or-nothing publishing of a job's outputs.
 
-Every run writes into a new numbered folder (``v000001``, ``v000002``, ...) and adds a marker file last.
+Every run writes into a new numbered folder (``v00000001``, ``v00000002``, ...) and adds a marker file last.
 Readers take the highest marked folder, so a new run replaces the earlier outputs at one stroke, a stopped
 run is never seen, and nothing has to be deleted or renamed.
 """
@@ -9,7 +9,6 @@ import csv
 import io
 import json
 import logging
-import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +25,7 @@ from haulcast.sources.tables import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
 
+_DIGITS = 8
 _STARTED = "_STARTED"
 _PUBLISHED = "_PUBLISHED"
 
@@ -39,7 +39,7 @@ class Release:
     version: int
 
     def path(self, name: str = "") -> str:
-        return f"{self.folder}/v{self.version:06d}/{name}"
+        return f"{self.folder}/v{self.version:0{_DIGITS}d}/{name}"
 
     def is_published(self) -> bool:
         return files.exists(self.spark, self.path(_PUBLISHED))
@@ -102,7 +102,7 @@ class Draft(Release):
 def publishing(spark: SparkSession, output_dir: str | None) -> Iterator[Draft]:
     """Open the next release of ``output_dir`` and publish it if the ``with`` block succeeds."""
     folder = output_folder(spark, output_dir)
-    version = max(_versions(spark, folder), default=0) + 1
+    version = next(_newest_first(spark, folder), 0) + 1
     while not files.create_marker(spark, Release(spark, folder, version).path(_STARTED)):
         version += 1
     with ThreadPoolExecutor() as pool:
@@ -116,7 +116,7 @@ def publishing(spark: SparkSession, output_dir: str | None) -> Iterator[Draft]:
 
 def latest_release(spark: SparkSession, folder: str) -> Release | None:
     """The release in force, or None if no run has finished there."""
-    releases = (Release(spark, folder, version) for version in sorted(_versions(spark, folder), reverse=True))
+    releases = (Release(spark, folder, version) for version in _newest_first(spark, folder))
     return next((release for release in releases if release.is_published()), None)
 
 
@@ -128,5 +128,5 @@ def require_release(spark: SparkSession, folder: str, what: str, version: int |
     return release
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    return [int(name[1:]) for name in files.list_names(spark, folder) if re.fullmatch(r"v[0-9]+", name)]
+def _newest_first(spark: SparkSession, folder: str) -> Iterator[int]:
+    return (int(name[1:]) for name in files.matching_names(spark, f"{folder}/v{'[0-9]' * _DIGITS}"))

@@ -82,4 +82,4 @@ def test_a_priced_scenario_file_passes_the_check_until_it_is_changed(rough_dir,
     assert "missing_days=1, changed_rows=30" in check(tmp_path / "changed.csv", "--scenario-id", "12")[1]
     assert "header must be exactly" in check(tmp_path / "reordered.csv", "--scenario-id", "12")[1]
     assert "give the file's scenario_id" in check(priced)[1]
-    assert latest(tmp_path / "checked").name == "v000001"
+    assert latest(tmp_path / "checked").name == "v00000001"

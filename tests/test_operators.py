@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from haulcast.operators import matrices
 from haulcast.operators.correlation import approx_spearman, distribution_distance, spearman
 from haulcast.operators.histograms import histograms
 from haulcast.operators.joins import Lookup, equi_join
@@ -105,6 +106,14 @@ def test_running_totals_carry_over_between_partitions(table, random, any_size):
     assert_same_rows(running_totals(table(rows[::-1]), ["key"], ["step"], ["amount"]), expected)
 
 
+def test_summaries_are_merged_in_stages_when_there_are_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "FAN_IN", 3)
+    numbers = spark.range(0, 1000, numPartitions=20).where("id >= 100").selectExpr("double(id) AS x")
+    assert matrices.fold_matrices(numbers, lambda matrix: (len(matrix), matrix.sum())) == (900, 494_550)
+    blocks = matrices.as_blocks(numbers, lambda batches: (batch["x"].to_numpy() for batch in batches))
+    assert matrices.sum_over_blocks(blocks, lambda block: (len(block), block.sum())) == (900, 494_550)
+
+
 def test_nearest_points_cross_the_poles_and_the_date_line(table, random, any_size):
     def points(prefix, count):
         lat = [*random.uniform(-90, 90, count), *random.normal(40, 1e-4, count), 89.99, 0.0]

@@ -7,13 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from haulcast.models.binning import BinnedLoads, fit_bin_edges
+from haulcast.models.binning import BinnedLoads, bin_loads, fit_bin_edges
 from haulcast.models.boosting import Boosting, leaf_of
 from haulcast.models.features import MODEL_FEATURES
 from haulcast.models.forest import Forest
+from haulcast.models.screening import DEFAULT_SPLIT
 from haulcast.models.subtrees import best_splits, price_by_subtree, random_splits
 from haulcast.plans import experiments
 from haulcast.runtime import local_table, materialize
+from haulcast.sources.tables import read_table
 from tests import made_up
 from tests.support import assert_same_rows, by_sql, latest, read_csv, run_jobs
 
@@ -86,6 +88,13 @@ def test_trunk_and_cells_together_grow_the_same_tree_as_one_task(spark, max_dept
     np.testing.assert_allclose(prices, recursive_tree(bins, labels, np.ones(600), max_depth, 3)[asked])
 
 
+def test_copies_of_a_load_get_the_same_price_in_every_shard(spark):
+    bins, labels = made_up_bins(300, levels=30)
+    loads = binned_loads(spark, bins, labels, bins[np.r_[0:300, np.zeros(700, int)]])
+    prices = in_order(Forest(trees=8, random_cuts=True, cell_rows=300).price(loads))
+    assert set(prices[300:]) == {prices[0]}
+
+
 def test_a_forest_with_shared_trunks_is_as_accurate_as_one_without(spark):
     (bins, labels), (wanted, actual) = made_up_bins(2000, 30), made_up_bins(500, 30, seed=6)
     loads = binned_loads(spark, bins, labels, wanted)
@@ -164,14 +173,17 @@ def test_rankings_are_published_best_first(spark, rough_dir, tmp_path, job, riva
     assert written.model[0] in (latest(tmp_path) / "best.json").read_text()
 
 
-def test_holdout_rows_do_not_influence_a_forest(spark, rough_tables, rough_dir, tmp_path):
+def test_neither_holdout_rows_nor_the_file_layout_influence_an_ensemble(spark, rough_tables, rough_dir, tmp_path):
     def is_holdout(row):
         return (row["load_date"] or "") >= "2025-09-01"
 
-    history = [row for row in rough_tables["load_history"] if not is_holdout(row) or row["row_no"] % 2]
-    history = [row | {"posted_rate": (row["posted_rate"] or 0) * 9} if is_holdout(row) else row for row in history]
-    before, after = (
-        dict(experiments.random_forest_holdout(spark, folder, forest=Forest(trees=8)).drop("actual_rate").collect())
-        for folder in (rough_dir, made_up.write_tables(tmp_path, load_history=history))
-    )
-    assert after and after == pytest.approx({row_no: before[row_no] for row_no in after})
+    def binned(data_dir):
+        history = read_table(spark, data_dir, "load_history")
+        return bin_loads(DEFAULT_SPLIT.training(history), DEFAULT_SPLIT.holdout(history))
+
+    fewer = [row for row in rough_tables["load_history"] if not is_holdout(row) or row["row_no"] % 2]
+    dearer = [row | {"posted_rate": (row["posted_rate"] or 0) * 9} if is_holdout(row) else row for row in fewer]
+    original, changed = binned(rough_dir), binned(made_up.write_tables(tmp_path, load_history=dearer))
+    for model in SMALL_TREES.values():
+        before, after = (dict(model.price(loads).collect()) for loads in (original, changed))
+        assert after and after == pytest.approx({row_no: before[row_no] for row_no in after})

@@ -26,9 +26,13 @@ _REQUIRED = ("data_dir", "output_dir")
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print the start of its result. The exit code is 1 if the job stops on purpose."""
-    given = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    given = vars(parser.parse_args(arguments))
     job = all_jobs()[given["job"].replace("-", "_")]
-    options = {option.name: _value_of(option, given) for option in _options(job)}
+    try:
+        options = {option.name: _value_of(option, given) for option in _options(job)}
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("haulcast").setLevel(logging.INFO)
     spark = start_session()

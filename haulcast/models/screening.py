@@ -86,7 +86,7 @@ def quarantine(release: Draft, loads: DataFrame, label: str, strict: bool) -> No
 
 @dataclass(frozen=True)
 class TimeSplit:
-    """Models learn from loads before ``holdout_start`` and are judged on those until before ``holdout_end``."""
+    """Models learn from loads before ``holdout_start`` and are measured on those until before ``holdout_end``."""
 
     holdout_start: date = date(2025, 9, 1)
     holdout_end: date = date(2025, 11, 1)

@@ -13,7 +13,7 @@ from haulcast.errors import InputError
 from haulcast.operators.ordering import running_totals, with_positions
 from haulcast.runtime import run_together
 from haulcast.sources import files
-from haulcast.sources.schemas import TABLES
+from haulcast.sources.schemas import TABLES, ddl
 
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -54,6 +54,16 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return dict(zip(readers, run_together(spark, *readers.values()), strict=True))
 
 
+def stream_feed(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    """A stream of every delivery in ``load_feed.parquet``, which is a folder that gains files or a single file."""
+    if not files.exists(spark, f"{data_dir}/load_feed.parquet"):
+        raise InputError(f"input load_feed not found: {data_dir} holds no load_feed.parquet")
+    reader = spark.readStream.schema(ddl(TABLES["load_feed"])).option("maxFilesPerTrigger", files_per_batch)
+    # The file source accepts a single file only if it is named by a pattern. By default it would also skip
+    # files whose modification time is more than a week behind the newest.
+    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{load_feed.parquet}}")
+
+
 def require_columns(rows: DataFrame, required: Iterable[str], label: str) -> None:
     """Stop, naming them, if required columns are absent."""
     present = set(rows.columns)

@@ -9,7 +9,8 @@ from haulcast.models.screening import with_finite_numbers
 from haulcast.runtime import output_folder, run_together
 from haulcast.sources.changelog import ChangeLogTable
 from haulcast.sources.schemas import LOAD_DETAILS, TABLES
-from haulcast.streaming.feed import CATCH_UP, Pace, follow, once_per_event, read_feed
+from haulcast.sources.tables import stream_feed
+from haulcast.streaming.feed import CATCH_UP, Pace, follow, once_per_event
 
 _LATEST_COLUMNS = {"load_id": "string", "event_id": "bigint", "version_count": "bigint", **LOAD_DETAILS}
 _LOAD_DAY_COLUMNS = {"load_date": "date", "load_id": "string", "is_current": "boolean", "market_index": "double"}
@@ -27,7 +28,7 @@ def stream_latest_loads(
     # An event without a load id forms a group of its own, and so passes through whole.
     version = f"struct(changed_at, event_id, received_at, {', '.join(LOAD_DETAILS)})"
     changes = (
-        once_per_event(read_feed(spark, data_dir, pace))
+        once_per_event(stream_feed(spark, data_dir, pace.files_per_batch))
         .groupBy("load_id", *named(lone_event="if(load_id IS NULL, event_id, NULL)"))
         .agg(*named(current=f"max({version})", version_count="count(*)"))
         .select("load_id", "version_count", "current.*")
@@ -59,7 +60,7 @@ def stream_daily_market_index(
 
     entry = named(is_current="load_date <=> current.day", market_index="if(is_current, current.market, NULL)")
     changes = (
-        read_feed(spark, data_dir, pace)
+        stream_feed(spark, data_dir, pace.files_per_batch)
         .where("load_id IS NOT NULL")
         .select("*", *named(day=real_day("load_date"), market=finite("market_index")))
         .groupBy("load_id")

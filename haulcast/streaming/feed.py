@@ -1,4 +1,4 @@
-"""Reading the feed as a stream, and running a job over it with exactly-once results."""
+"""Running a job over the feed with exactly-once results."""
 
 import threading
 from collections.abc import Callable, Iterator
@@ -7,10 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.errors import InputError
 from haulcast.runtime import materialize
-from haulcast.sources import files
-from haulcast.sources.schemas import TABLES, ddl
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,16 +30,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """Every delivery in ``load_feed.parquet``, which is a folder that gains files or a single file."""
-    if not files.exists(spark, f"{data_dir}/load_feed.parquet"):
-        raise InputError(f"input load_feed not found: {data_dir} holds no load_feed.parquet")
-    reader = spark.readStream.schema(ddl(TABLES["load_feed"])).option("maxFilesPerTrigger", pace.files_per_batch)
-    # The file source accepts a single file only if it is named by a pattern. By default it would also skip
-    # files whose modification time is more than a week behind the newest.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{load_feed.parquet}}")
-
-
 def once_per_event(deliveries: DataFrame) -> DataFrame:
     """Drop repeated deliveries; the state holds only the event ids."""
     return deliveries.dropDuplicates(["event_id"])

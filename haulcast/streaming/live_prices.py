@@ -15,7 +15,8 @@ from haulcast.plans.training import final_model
 from haulcast.runtime import cached, output_folder, run_together
 from haulcast.sources.changelog import ChangeLogTable
 from haulcast.sources.schemas import TABLES
-from haulcast.streaming.feed import CATCH_UP, Pace, follow, once_per_event, read_feed
+from haulcast.sources.tables import stream_feed
+from haulcast.streaming.feed import CATCH_UP, Pace, follow, once_per_event
 
 _IS_OFFER = f"{finite('posted_rate')} IS NULL"
 _PRICE_COLUMNS = {"event_id": "bigint", "load_id": "string", "predicted_rate": "double"}
@@ -49,7 +50,8 @@ def stream_score_loads(
             lambda: set_aside.apply(rejected_loads(offers), number),
         )
 
-    follow(once_per_event(read_feed(spark, data_dir, pace).where(_IS_OFFER).drop("posted_rate")), folder, pace, store)
+    feed = stream_feed(spark, data_dir, pace.files_per_batch)
+    follow(once_per_event(feed.where(_IS_OFFER).drop("posted_rate")), folder, pace, store)
     return prices.read()
 
 
@@ -88,7 +90,7 @@ def stream_error_monitor(
             daily.apply(add_error_sums(union_all(sums), "offer_date"), number)
 
     relevant = f"load_id IS NOT NULL AND ({_IS_OFFER} OR {is_positive('posted_rate')})"
-    follow(once_per_event(read_feed(spark, data_dir, pace).where(relevant)), folder, pace, store)
+    follow(once_per_event(stream_feed(spark, data_dir, pace.files_per_batch).where(relevant)), folder, pace, store)
     return daily.read().selectExpr(
         "offer_date",
         "pair_count",

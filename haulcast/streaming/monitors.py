@@ -12,8 +12,8 @@ from haulcast.operators.reshape import union_all
 from haulcast.runtime import output_folder
 from haulcast.sources.changelog import ChangeLogTable
 from haulcast.sources.schemas import ROUTE
-from haulcast.sources.tables import read_table
-from haulcast.streaming.feed import CATCH_UP, Pace, follow, once_per_event, read_feed
+from haulcast.sources.tables import read_table, stream_feed
+from haulcast.streaming.feed import CATCH_UP, Pace, follow, once_per_event
 
 _EVENT_TALLIES = {
     "event_count": "true",
@@ -44,9 +44,9 @@ def stream_quality_monitor(
     columns = {"received_date": "date", **dict.fromkeys(tallies, "bigint")}
     daily = ChangeLogTable(spark, f"{folder}/daily_quality", columns, keys=["received_date"])
 
-    feed = with_finite_numbers(read_feed(spark, data_dir, pace)).selectExpr("*", "date(received_at) AS received_date")
+    feed = stream_feed(spark, data_dir, pace.files_per_batch).selectExpr("*", "date(received_at) AS received_date")
     deliveries = feed.selectExpr("received_date", "true AS deliveries")
-    events = once_per_event(feed.select("event_id", "received_date", *named(**_EVENT_TALLIES)))
+    events = once_per_event(with_finite_numbers(feed).select("event_id", "received_date", *named(**_EVENT_TALLIES)))
     counts = named(**{tally: f"count_if({tally})" for tally in tallies})
     follow(union_all([deliveries, events]).groupBy("received_date").agg(*counts), folder, pace, daily.apply)
     return daily.read()
@@ -62,7 +62,8 @@ def stream_new_routes(
     cities = KnownCities.of(known_routes.table)
 
     # Counting per route comes before the joins, so that a busy route reaches them as one row.
-    events = read_feed(spark, data_dir, pace).select("event_id", "changed_at", *ROUTE).dropna(subset=list(ROUTE))
+    feed = stream_feed(spark, data_dir, pace.files_per_batch)
+    events = feed.select("event_id", "changed_at", *ROUTE).dropna(subset=list(ROUTE))
     counts = named(event_count="count(*)", first_event_id="min(struct(changed_at, event_id)).event_id")
 
     def store(routes: DataFrame, number: int) -> None:

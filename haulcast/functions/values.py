@@ -40,6 +40,12 @@ def decimal_number(value: str) -> str:
     return f"if({value} RLIKE {text(DECIMAL_PATTERN)}, {finite(f'try_cast({value} AS DOUBLE)')}, NULL)"
 
 
+def whole_number(value: str) -> str:
+    """The INT that the text spells, also if it is written like 360.0, else null."""
+    number = f"try_cast({value} AS DOUBLE)"
+    return f"if({number} = rint({number}), try_cast({number} AS INT), NULL)"
+
+
 def is_close(number: str, expected: str) -> str:
     """True if the number is within 1e-8 plus 1e-5 of the expected value's size; null if either is null."""
     return f"(abs({number} - {expected}) <= 1e-8D + 1e-5D * abs(double({expected})))"

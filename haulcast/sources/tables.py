@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
+from haulcast.functions.values import whole_number
 from haulcast.operators.ordering import running_totals, with_positions
 from haulcast.runtime import run_together
 from haulcast.sources import files
@@ -34,7 +35,10 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named input with exactly its declared columns; stops if it is absent or lacks one of them."""
+    """The named input with exactly its declared columns; stops if it is absent or lacks one of them.
+
+    A value that does not fit its declared type becomes null. A CSV file without ``scenario_id`` is scenario 1.
+    """
     path = locate_table(spark, data_dir, name)
     if path.endswith(".csv"):
         stored = read_csv(spark, path)
@@ -43,9 +47,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     else:
         with _reading(spark, path):
             stored = spark.read.parquet(path)
-    declared = TABLES[name]
-    require_columns(stored, declared, name)
-    return stored.selectExpr(*(f"try_cast({column} AS {kind}) AS {column}" for column, kind in declared.items()))
+    require_columns(stored, TABLES[name], name)
+    stored_kinds = dict(stored.dtypes)
+
+    def as_declared(column: str, kind: str) -> str:
+        if stored_kinds[column] == kind:
+            return column
+        return whole_number(column) if kind == "int" else f"try_cast({column} AS {kind})"
+
+    return stored.selectExpr(*(f"{as_declared(column, kind)} AS {column}" for column, kind in TABLES[name].items()))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:

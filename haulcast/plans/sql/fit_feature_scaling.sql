@@ -2,15 +2,15 @@ WITH training AS (
     SELECT COLUMNS(* EXCLUDE (row_no, split_name, posted_rate))::DOUBLE
     FROM {feature_matrix}
     WHERE split_name = 'training'
-), names AS (
-    SELECT [*COLUMNS(*)] AS in_order FROM (SELECT alias(COLUMNS(*)) FROM training LIMIT 1)
+), features AS (
+    SELECT unnest([*COLUMNS(*)]) AS feature, unnest(range(1, 44))::INT AS model_position
+    FROM (SELECT alias(COLUMNS(*)) FROM training LIMIT 1)
 ), cells AS (
-    SELECT feature, x, coalesce(median(x) OVER (PARTITION BY feature), 0) AS fill_value,
-        coalesce(x, fill_value) AS filled
     FROM training UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(*)))
+), fills AS (
+    SELECT feature, coalesce(median(x), 0) AS fill_value FROM cells GROUP BY feature
 )
-SELECT feature, (SELECT list_position(in_order, feature) FROM names) AS model_position,
-    count(*) - count(x) AS missing_count, fill_value, avg(filled) AS mean_value,
+SELECT feature, model_position, count(*) - count(x) AS missing_count, fill_value, avg(filled) AS mean_value,
     if(min(filled) = max(filled), 1, stddev_pop(filled)) AS scale_value
-FROM cells
-GROUP BY feature, fill_value
+FROM (SELECT *, coalesce(x, fill_value) AS filled FROM cells JOIN fills USING (feature) JOIN features USING (feature))
+GROUP BY feature, model_position, fill_value

@@ -1,10 +1,8 @@
 WITH shares AS (
     SELECT *,
-        count(*) FILTER (dataset = 'load_history') OVER upto
-            / nullif(count(*) FILTER (dataset = 'load_history') OVER whole, 0) AS history_share,
-        count(*) FILTER (dataset = 'loads_to_score') OVER upto
-            / nullif(count(*) FILTER (dataset = 'loads_to_score') OVER whole, 0) AS scoring_share
-    FROM {load_numbers}
+        sum(in_history) OVER upto / nullif(sum(in_history) OVER whole, 0) AS history_share,
+        sum(1 - in_history) OVER upto / nullif(sum(1 - in_history) OVER whole, 0) AS scoring_share
+    FROM (SELECT *, (dataset = 'load_history')::INT AS in_history FROM {load_numbers})
     WHERE column_name <> 'posted_rate'
     WINDOW whole AS (PARTITION BY column_name), upto AS (PARTITION BY column_name ORDER BY x)
 )

@@ -1,5 +1,6 @@
 """Glue between Python values, SQL expression text and columns."""
 
+import math
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -13,8 +14,10 @@ def named(**expressions: str) -> list[Column]:
 
 
 def double(value: float | None) -> str:
-    """A DOUBLE literal that keeps every bit of the finite ``value``."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    """A DOUBLE literal that keeps every bit of ``value``."""
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def text(value: str) -> str:

@@ -3,6 +3,9 @@
 Trees grow a level at a time over all their nodes at once. The loads to be priced descend along with the
 training rows, so a finished subtree never has to be stored or sent anywhere. ``bins`` arrays have one row per
 load and one column per feature.
+
+A row's deviation is its weight times the distance of its label from the node's mean. A cut lowers the squared
+error in proportion to the square of the deviations on its left, divided by the weights of both sides.
 """
 
 from collections.abc import Callable
@@ -60,7 +63,7 @@ def best_splits(level: Level, min_leaf_rows: int, random: np.random.Generator) -
 
 
 def _search_histograms(level: Level, features: np.ndarray, min_leaf_rows: int) -> Splits:
-    # One sum carries both the number of rows and, behind the point, their weight.
+    """Try a cut after every bin. One tally carries the number of rows and, behind the point, their weight."""
     nodes, tallies = len(level.sizes), 1 + level.weights * 2.0**-26
     sums = bin_sums(level.bins.T[features].T, level.node, nodes, (tallies, level.deviations))
     tally, deviation = sums.cumsum(axis=3, out=sums).reshape(2, nodes, -1)
@@ -75,20 +78,20 @@ def _search_histograms(level: Level, features: np.ndarray, min_leaf_rows: int) -
 
 
 def _search_sorted(level: Level, features: np.ndarray, min_leaf_rows: int) -> Splits:
+    """Try a cut after every row. The running sum of the deviations is back at zero where a node ends."""
     node, starts, row = level.node, level.starts, np.arange(len(level.bins))
     weight_through = level.weights.cumsum()[starts + level.sizes - 1]
     before, through = np.append(0, weight_through)[node], weight_through[node]
-    node_and_row, amounts = node << 40 | row, level.deviations + 1j * level.weights
+    node_and_row = node << 40 | row
     ordered_bins = np.ascontiguousarray(level.bins.T[features])
     gains = np.empty(ordered_bins.shape, np.float32)
     step = _CACHED_VALUES // len(row) + 1
     for some in (slice(first, first + step) for first in range(0, len(features), step)):
-        # One sort per feature orders the rows of every node by bin. The running sum of the deviations
-        # returns to zero at the end of each node; the weights ride along as its imaginary part.
+        # A key holds node, bin and row, so one sort per feature orders the rows of every node by bin.
         keys = np.sort(ordered_bins[some].astype(np.int64) << 32 | node_and_row)
-        left = amounts.take(keys & 0xFFFFFFFF).cumsum(axis=1)
-        ordered_bins[some] = keys >> 32
-        gains[some] = left.real**2 / np.maximum((left.imag - before) * (through - left.imag), 1)
+        ordered_bins[some], order = keys >> 32, keys & 0xFFFFFFFF
+        deviation, weight = (amounts.take(order).cumsum(axis=1) for amounts in (level.deviations, level.weights))
+        gains[some] = deviation**2 / np.maximum((weight - before) * (through - weight), 1)
     gains[:, :-1] *= ordered_bins[:, :-1] != ordered_bins[:, 1:]
 
     left_rows = row - starts[node] + 1

@@ -72,15 +72,16 @@ class Lookup:
             return equi_join(rows, F.broadcast(self.table), keys, how, nulls_match)
         hot, found = materialize_measured(_busiest_keys(count_keys_in or rows, keys), keys="count(*)")
         if not found["keys"]:
-            return equi_join(rows, self.table, keys, how, nulls_match)
+            # The hint keeps Spark from broadcasting after all, on the strength of a size it only estimates.
+            return equi_join(rows, self.table.hint("merge"), keys, how, nulls_match)
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
             marked = equi_join(side, F.broadcast(hot), keys, "left", nulls_match=True).fillna({"_salts": 1})
             return marked.selectExpr(*side.columns, f"{salt} AS _salt")
 
-        # The input partition is a salt that copies of one row do not share and that a retried task repeats.
+        # Unlike a hash of the row, the input partition also scatters copies; a retried task repeats it.
         scattered = salted(rows, "spark_partition_id() % _salts")
-        repeated = salted(self.table, "explode(sequence(0, _salts - 1))")
+        repeated = salted(self.table, "explode(sequence(0, _salts - 1))").hint("merge")
         return equi_join(scattered, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 

@@ -73,15 +73,13 @@ def _large_groups(rows: DataFrame, keys: Sequence[str]) -> Lookup:
 
 
 def _bracket_table(rows: DataFrame, quantiles: list[Quantile]) -> DataFrame:
-    """Add ``_brackets``, a literal map from each quantile's number to its final bracket."""
+    """Add ``_brackets``, a literal array with the final bracket of each quantile."""
     brackets = _first_brackets(rows, (), quantiles).collect()
     while True:
         ends = {target: (None, None) for target in range(len(quantiles))}
         ends |= {bracket.target: (bracket.low, bracket.high) for bracket in brackets}
-        entries = (
-            f"{target}, struct({double(low)} AS low, {double(high)} AS high)" for target, (low, high) in ends.items()
-        )
-        bracketed = rows.selectExpr("*", f"map({', '.join(entries)}) AS _brackets")
+        entries = array(f"struct({double(low)} AS low, {double(high)} AS high)" for low, high in ends.values())
+        bracketed = rows.selectExpr("*", f"{entries} AS _brackets")
         if all(bracket.unresolved <= GROUP_LIMIT for bracket in brackets):
             return bracketed
         brackets = _narrower_brackets(bracketed, (), quantiles).collect()
@@ -90,9 +88,9 @@ def _bracket_table(rows: DataFrame, quantiles: list[Quantile]) -> DataFrame:
 def _bracket_groups(rows: DataFrame, keys: Sequence[str], large: Lookup, quantiles: list[Quantile]) -> DataFrame:
     """Add ``_brackets`` to the rows of large groups; it is null, and clamps nothing, for the others."""
     brackets = _first_brackets(large.join(rows, keys, "semi", nulls_match=True), keys, quantiles)
-    per_group = named(
-        _brackets="map_from_entries(collect_list(struct(target, struct(low, high))))", _unresolved="max(unresolved)"
-    )
+    by_target = "map_from_entries(collect_list(struct(target, struct(low, high))))"
+    in_order = array(f"{by_target}[{target}]" for target in range(len(quantiles)))
+    per_group = named(_brackets=in_order, _unresolved="max(unresolved)")
     while True:
         found = Lookup.of(brackets.groupBy(*keys).agg(*per_group))
         if found.table.where(f"_unresolved > {GROUP_LIMIT}").isEmpty():

@@ -13,7 +13,7 @@ from haulcast.operators.profiling import count_values
 from haulcast.operators.reshape import stack_values
 from haulcast.runtime import local_table
 
-_PARTITIONS_PER_RUN = 1024
+PARTITIONS_PER_RUN = 1024
 
 # Sketch sizes: a rank error of about 0.03%, a distinct-count error of about 0.8%, and a count error of at
 # most 0.03% of all rows.
@@ -23,7 +23,7 @@ _TRACKED_ITEMS = 10_000
 
 
 def _by_run(rows: DataFrame, *keys: str) -> GroupedData:
-    return rows.selectExpr("*", f"spark_partition_id() div {_PARTITIONS_PER_RUN} AS _run").groupBy("_run", *keys)
+    return rows.selectExpr("*", f"spark_partition_id() div {PARTITIONS_PER_RUN} AS _run").groupBy("_run", *keys)
 
 
 def quantile_sketches(rows: DataFrame, keys: Sequence[str], column: str, size: int) -> DataFrame:

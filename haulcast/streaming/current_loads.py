@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.expressions import named
+from haulcast.functions.expressions import day, named
 from haulcast.functions.values import finite, real_day
 from haulcast.models.screening import with_finite_numbers
 from haulcast.runtime import output_folder, run_together
@@ -72,7 +72,9 @@ def stream_daily_market_index(
     def store(batch: DataFrame, number: int) -> None:
         entries.apply(batch, number)
         touched_days = batch.agg(F.collect_set("load_date")).first()[0]
-        touched = entries.read().where(F.col("load_date").isin(touched_days))
+        if not touched_days:
+            return
+        touched = entries.read().where(f"load_date IN ({', '.join(map(day, touched_days))})")
         means = named(
             load_count="count_if(is_current)", value_count="count(market_index)", market_index_mean="avg(market_index)"
         )

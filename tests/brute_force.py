@@ -48,7 +48,7 @@ def miles_between(lat, lon, other_lat, other_lon):
 
 def features(loads, training):
     """The model features of ``loads``, cleaned with the statistics of ``training``."""
-    days = pd.to_datetime(loads.load_date).dt
+    days = loads.load_date.astype("datetime64[s]").dt
     of_day = loads.load_date.map(training.groupby("load_date").market_index.mean())
     weight = loads.weight.fillna(training.weight.median())
     market = loads.market_index.fillna(of_day).fillna(training.market_index.median())

@@ -64,7 +64,8 @@ def rough_tables():
     """All eight tables, small but with far more dirt and skew than the supplied ones."""
     maker = _Maker(random.Random(7))
     history = [maker.load(f"PL-{number}", date(2025, 1, 1), 310) for number in range(1500)]
-    history += [history[3]] * 40 + [history[4] | {"weight": 1.0}, load(load_date="2024-02-29")]
+    history += [history[3]] * 40 + [history[4] | {"weight": 1.0}]
+    history += [load(load_date=day) for day in ("2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31")]
     open_loads = [maker.load(f"TE-{number:06d}", date(2025, 10, 25), 60, True) for number in range(1, 201)]
     open_loads[10], open_loads[11], open_loads[20] = open_loads[11], open_loads[10], open_loads[19]
     ids = [row["load_id"] for row in open_loads]

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from haulcast.models.features import MODEL_FEATURES
+from haulcast.operators import sketches
 from haulcast.operators.sketches import approx_frequent, approx_quantiles
 from haulcast.sources.schemas import LOAD_TABLES
 from tests import brute_force
@@ -20,6 +21,13 @@ JOBS = (
 )
 
 
+@pytest.fixture(scope="module", autouse=True)
+def merged_in_two_steps():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sketches, "PARTITIONS_PER_RUN", 2)
+        yield
+
+
 @pytest.fixture(scope="module")
 def result(spark, rough_dir):
     return run_jobs(spark, rough_dir, JOBS)
@@ -69,8 +77,8 @@ def test_rank_error_holds_once_the_sketches_have_to_compress(spark):
 
 
 def test_rollups_cover_every_month_quarter_and_the_whole(result, history):
-    days = pd.to_datetime(history.load_date).dt
-    periods = (days.strftime("%Y-%m"), days.strftime("%Y-Q") + days.quarter.astype(str), "all")
+    months = [f"{day.year:04d}-{day.month:02d}" for day in history.load_date]
+    periods = (months, [f"{day.year:04d}-Q{(day.month + 2) // 3}" for day in history.load_date], "all")
     rates = pd.concat(history.assign(period=name, x=history.posted_rate / history.distance) for name in periods)
     groups = dict(list(rates.groupby(["pickup", "period"]).x))
     rows = result("approx_rate_rollups").to_pylist()

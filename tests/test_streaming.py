@@ -8,15 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from haulcast.errors import InputError
 from haulcast.jobs import all_jobs
+from haulcast.models.screening import usable_loads
+from haulcast.models.store import load_model
 from haulcast.sources import changelog
 from haulcast.sources.changelog import ChangeLogTable
+from haulcast.sources.tables import stream_feed
 from haulcast.streaming.current_loads import stream_daily_market_index
 from haulcast.streaming.feed import Pace
 from haulcast.streaming.live_prices import stream_score_loads
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, by_sql
 
-STATED_IN_SQL = ("stream_latest_loads", "stream_daily_market_index", "stream_quality_monitor", "stream_new_routes")
+STATED_IN_SQL = ("stream_daily_market_index", "stream_quality_monitor", "stream_new_routes")
 
 
 @pytest.fixture
@@ -70,8 +73,8 @@ def test_tables_agree_with_sql_after_mishaps(job, run_with_mishaps, rough_dir):
     assert_same_rows(run_with_mishaps(job), by_sql(job, rough_dir))
 
 
-def test_events_without_a_load_id_are_quarantined_once(spark, run_with_mishaps, events, tmp_path):
-    run_with_mishaps("stream_latest_loads")
+def test_each_event_updates_its_load_or_is_quarantined_once(spark, run_with_mishaps, rough_dir, events, tmp_path):
+    assert_same_rows(run_with_mishaps("stream_latest_loads"), by_sql("stream_latest_loads", rough_dir))
     assert quarantined_events(spark, tmp_path) == sorted(events.event_id[events.load_id.isna()])
 
 
@@ -101,10 +104,18 @@ def test_a_day_disappears_when_its_only_load_moves_away(spark, tmp_path):
         return [str(row.load_date) for row in daily.collect()]
 
     assert days_after(1, "2025-11-05") == ["2025-11-05"]
-    assert days_after(2, "2025-11-06") == ["2025-11-06"]
+    assert days_after(2, "0025-11-06") == ["0025-11-06"]
     assert days_after(3, "TBD") == []
 
 
+def test_a_model_prices_a_streaming_frame_directly(spark, rough_dir, model_dir, offers, tmp_path):
+    loads = usable_loads(stream_feed(spark, rough_dir, files_per_batch=3).drop("posted_rate"))
+    writer = load_model(spark, model_dir).price(loads).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "prices"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    prices = dict(spark.read.parquet(str(tmp_path / "prices")).select("event_id", "predicted_rate").collect())
+    assert list(offers.event_id.map(prices)) == pytest.approx(list(offers.predicted_rate))
+
+
 def test_pricing_stops_without_a_saved_model(spark, rough_dir, tmp_path):
     with pytest.raises(InputError, match="no saved model"):
         stream_score_loads(spark, rough_dir, model_dir=str(tmp_path))

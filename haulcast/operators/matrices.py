@@ -48,6 +48,13 @@ def fold_matrices(
     doubles: DataFrame, describe: Callable[[np.ndarray], Summary], merge: Merge = add_summaries
 ) -> Summary | None:
     """Describe each Arrow batch of a table of doubles, and merge all the summaries; None without rows."""
+    return fold_batches(doubles, lambda batch: describe(as_matrix(batch.columns)), merge)
+
+
+def fold_batches(
+    rows: DataFrame, describe: Callable[[pa.RecordBatch], Summary], merge: Merge = add_summaries
+) -> Summary | None:
+    """Describe each Arrow batch of any table, and merge all the summaries; None without rows."""
 
     def merged(summaries: Iterator[Summary]) -> list[Summary]:
         first = next(summaries, None)
@@ -56,7 +63,7 @@ def fold_matrices(
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
         return (pickle.loads(item) for batch in batches for item in batch["item"].to_pylist())
 
-    parts = _packed(doubles, lambda batches: merged(describe(as_matrix(batch.columns)) for batch in batches))
+    parts = _packed(rows, lambda batches: merged(map(describe, batches)))
     partitions = parts.rdd.getNumPartitions()
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)

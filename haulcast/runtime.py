@@ -78,6 +78,18 @@ def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFra
     return stored, observation.get
 
 
+def store_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet: for wide rows of which later passes read only a part."""
+    folder = output_folder(rows.sparkSession, None)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage for the length of a ``with`` block."""

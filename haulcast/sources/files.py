@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob pattern, greatest first; they are fetched only as far as they are read."""
     system, location = _locate(spark, pattern)

@@ -85,13 +85,17 @@ def _runs() -> str:
 
 
 def _serial() -> str:
-    """The test of the correlation of each symbol's value with the next one's, the last being followed by the first."""
+    """The test of the correlation of each symbol with the next, the last being followed by the first.
+
+    A symbol counts by its place within its half of the alphabet, which makes this test independent of the runs.
+    """
     products = _sum("sequence(1, size(centred))", "centred[item - 1] * centred[item % size(centred)]")
     standard = f"({products} / spread + 1 / (n - 1)) * (n - 1) / sqrt(n * (n - 3) / (n + 1))"
     return let(
         f"if(spread = 0, 0D, {_both_tails(standard)})",
-        centre=f"{_sum('codes', 'item')} / n",
-        centred="transform(codes, code -> code - centre)",
+        places="transform(codes, code -> code % (length(alphabet) div 2))",
+        centre=f"{_sum('places', 'item')} / n",
+        centred="transform(places, place -> place - centre)",
         spread=_sum("centred", "item * item"),
     )
 

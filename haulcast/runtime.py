@@ -111,6 +111,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema string."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few records, passed through Arrow so that reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

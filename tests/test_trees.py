@@ -1,20 +1,20 @@
 """The tree ensembles: exact against recursive versions where they are determined, else by held-out accuracy."""
 
 from dataclasses import replace
-from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from haulcast.models import boosting, forest
 from haulcast.models.binning import BinnedLoads, bin_loads, fit_bin_edges
 from haulcast.models.boosting import Boosting, leaf_of
 from haulcast.models.features import MODEL_FEATURES
-from haulcast.models.forest import Forest
+from haulcast.models.forest import Forest, bootstrap_draws
 from haulcast.models.screening import DEFAULT_SPLIT
-from haulcast.models.subtrees import best_splits, price_by_subtree, random_splits
 from haulcast.plans import experiments
-from haulcast.runtime import local_table, materialize
+from haulcast.runtime import local_table, run_together
 from haulcast.sources.tables import read_table
 from tests import made_up
 from tests.support import assert_same_rows, by_sql, latest, read_csv, run_jobs
@@ -27,114 +27,163 @@ def made_up_bins(rows, levels, seed=5):
     random = np.random.default_rng(seed)
     bins = np.zeros((len(MODEL_FEATURES), rows), np.uint8)
     bins[:5] = random.integers(0, levels, (5, rows))
-    return bins.T, 500 + np.array([90, 50, 20, 9, 4]) @ bins[:5] + 30.0 * bins[0] * bins[1] + random.normal(0, 25, rows)
+    labels = 500 + np.array([90, 50, 20, 9, 4]) @ bins[:5] + 30.0 * bins[0] * bins[1] + random.normal(0, 25, rows)
+    return bins.T, np.rint(labels * 1024) / 1024
 
 
 def binned_loads(spark, bins, labels, wanted):
     rows = [(-1 - n, label, load.tobytes()) for n, (label, load) in enumerate(zip(labels, bins, strict=True))]
     rows += [(n, None, load.tobytes()) for n, load in enumerate(wanted)]
-    table = materialize(local_table(spark, rows, "row_no bigint, label double, bins binary"))
-    return BinnedLoads(table, len(labels), labels.mean())
+    return BinnedLoads.of(local_table(spark, rows, "row_no bigint, label double, bins binary").coalesce(3))
 
 
 def in_order(prices):
     return np.array([rate for _, rate in sorted(prices.collect())])
 
 
-def recursive_tree(bins, labels, weights, depth, min_leaf_rows, penalty=0.0):
-    """The leaf value of every row in the greedy tree, found by trying each cut."""
+def per_training_row(loads, expression, tree=0):
+    training = loads.rows.where("label IS NOT NULL").selectExpr("*", f"{tree} AS tree")
+    return in_order(training.selectExpr("-row_no", expression))
+
+
+def best_cut(bins, labels, weights, min_leaf_rows, penalty=0.0):
+    """The gain, feature and cut of the greedy split, found by trying each cut."""
 
     def fit(rows):
         return (weights[rows] @ labels[rows]) ** 2 / (weights[rows].sum() + penalty)
 
-    sides = [values <= cut for values in bins.T for cut in np.unique(values)]
-    sides = [left for left in sides if min(left.sum(), (~left).sum()) >= min_leaf_rows]
-    left = max(sides, key=lambda side: fit(side) + fit(~side), default=None)
-    values = np.full(len(labels), weights @ labels / (weights.sum() + penalty))
-    if depth and left is not None and fit(left) + fit(~left) > fit(left | ~left):
-        for side in (left, ~left):
-            values[side] = recursive_tree(bins[side], labels[side], weights[side], depth - 1, min_leaf_rows, penalty)
+    cuts = [(feature, cut, values <= cut) for feature, values in enumerate(bins.T) for cut in np.unique(values)]
+    gains = [
+        (fit(left) + fit(~left) - fit(left | ~left), feature, cut)
+        for feature, cut, left in cuts
+        if min(left.sum(), (~left).sum()) >= min_leaf_rows
+    ]
+    return max(gains, key=lambda split: split[0], default=(0, 0, 0))
+
+
+def recursive_tree(bins, labels, weights, depth, min_leaf_rows):
+    """The leaf value of every row in the greedy tree."""
+    gain, feature, cut = best_cut(bins, labels, weights, min_leaf_rows)
+    values = np.full(len(labels), weights @ labels / weights.sum())
+    if depth and gain > 0:
+        for side in (bins[:, feature] <= cut, bins[:, feature] > cut):
+            values[side] = recursive_tree(bins[side], labels[side], weights[side], depth - 1, min_leaf_rows)
     return values
 
 
-@pytest.mark.parametrize(("depth", "min_leaf_rows"), [(0, 1), (3, 1), (18, 3), (18, 40)])
-def test_a_subtree_is_the_greedy_tree_of_its_weighted_rows(depth, min_leaf_rows):
-    random = np.random.default_rng(1)
-    bins, labels = made_up_bins(1500, levels=12)
-    weights = random.integers(1, 4, len(labels))
-    choose = partial(best_splits, min_leaf_rows=min_leaf_rows, random=random)
-    prices = price_by_subtree(bins, labels, weights, bins, depth, choose, 2 * min_leaf_rows)
-    np.testing.assert_allclose(prices, recursive_tree(bins, labels, weights, depth, min_leaf_rows))
-
-
-def test_random_subtrees_differ_and_keep_the_depth_and_leaf_size():
+def textbook_boosting(bins, labels, fitted, sizes):
+    """The prices of all rows after 0, 1, 2, ... trees, each grown on the current residuals of the fitted rows."""
+    prices = np.full(len(labels), labels[fitted].mean())
+    while True:
+        yield prices.copy()
+        residuals, leaves, before = labels - prices, [np.ones(len(labels), bool)], 0
+        while before < len(leaves) < sizes.max_leaves:
+            before, parts = len(leaves), [leaf & fitted for leaf in leaves]
+            cuts = [best_cut(bins[x], residuals[x], np.ones(x.sum()), sizes.min_leaf_rows, sizes.l2_penalty) for x in parts]
+            for number in sorted(range(before), key=lambda n: -cuts[n][0])[: sizes.max_leaves - before]:
+                gain, feature, cut = cuts[number]
+                if gain > 0:
+                    leaves.append(leaves[number] & (bins[:, feature] > cut))
+                    leaves[number] = leaves[number] & ~leaves[-1]
+        for leaf in leaves:
+            own = residuals[leaf & fitted]
+            prices[leaf] += sizes.learning_rate * own.sum() / (len(own) + sizes.l2_penalty)
+
+
+def single_trees(spark, loads, **sizes):
+    """The prices of each of a forest's first three trees."""
+    sums = run_together(spark, *(lambda n=n: n * in_order(Forest(n, **sizes).price(loads)) for n in (1, 2, 3)))
+    return np.diff(sums, axis=0, prepend=0).round(4)
+
+
+@pytest.mark.parametrize(("depth", "min_leaf_rows"), [(3, 1), (18, 3), (18, 40), (18, 800)])
+def test_each_tree_is_the_greedy_tree_of_its_own_bootstrap_sample(spark, depth, min_leaf_rows):
+    bins, labels = made_up_bins(1500, levels=60)
+    loads = binned_loads(spark, bins, labels, bins)
+    samples = np.array([per_training_row(loads, bootstrap_draws(42), tree) for tree in range(3)])
+    assert np.abs(np.cov(samples) - np.eye(3)).max() < 0.15 and np.abs(samples.mean(axis=1) - 1).max() < 0.1
+    for draws, prices in zip(samples, single_trees(spark, loads, max_depth=depth, min_leaf_rows=min_leaf_rows)):
+        drawn = draws > 0
+        expected = recursive_tree(bins[drawn], labels[drawn], draws[drawn], depth, min_leaf_rows)
+        np.testing.assert_allclose(prices[drawn], expected)
+
+
+def test_each_random_tree_has_its_own_cuts_and_keeps_the_depth_and_leaf_size(spark):
     bins, labels = made_up_bins(500, levels=200)
-    choose = partial(random_splits, min_leaf_rows=7, random=np.random.default_rng(1))
-    first, second = (price_by_subtree(bins, labels, np.ones(500), bins, 5, choose, 14) for _ in range(2))
-    leaves = pd.Series(labels).groupby(first)
-    assert not np.allclose(first, second)
-    assert 16 < len(leaves) <= 32 and leaves.size().min() >= 7
-    np.testing.assert_allclose(leaves.transform("mean"), first)
+    loads = binned_loads(spark, bins, labels, bins)
+    assert len({stump.min() for stump in single_trees(spark, loads, max_depth=1, random_cuts=True)}) == 3
+    for prices in single_trees(spark, loads, max_depth=5, min_leaf_rows=7, random_cuts=True):
+        leaves = pd.Series(labels).groupby(prices)
+        assert 16 < len(leaves) <= 32 and leaves.size().min() >= 7
+        np.testing.assert_allclose(leaves.transform("mean"), prices)
 
 
-@pytest.mark.parametrize(("max_depth", "cell_rows"), [(4, 10_000), (4, 100), (3, 10), (8, 15)])
-def test_trunk_and_cells_together_grow_the_same_tree_as_one_task(spark, max_depth, cell_rows):
-    # With two bins per feature a random cut has no choice, so every tree is the greedy one.
+@pytest.mark.parametrize("max_depth", [0, 3, 8])
+def test_with_two_values_per_feature_random_cuts_give_the_greedy_tree(spark, max_depth):
     bins, labels = made_up_bins(600, levels=2)
     bins = 100 + 100 * bins
-    asked = np.r_[0:600, np.zeros(400, int)]
-    forest = Forest(trees=5, groves=3, max_depth=max_depth, random_cuts=True, cell_rows=cell_rows)
-    prices = in_order(forest.price(binned_loads(spark, bins, labels, bins[asked])))
-    np.testing.assert_allclose(prices, recursive_tree(bins, labels, np.ones(600), max_depth, 3)[asked])
-
-
-def test_copies_of_a_load_get_the_same_price_in_every_shard(spark):
-    bins, labels = made_up_bins(300, levels=30)
-    loads = binned_loads(spark, bins, labels, bins[np.r_[0:300, np.zeros(700, int)]])
-    prices = in_order(Forest(trees=8, random_cuts=True, cell_rows=300).price(loads))
-    assert set(prices[300:]) == {prices[0]}
-
-
-def test_a_forest_with_shared_trunks_is_as_accurate_as_one_without(spark):
-    (bins, labels), (wanted, actual) = made_up_bins(2000, 30), made_up_bins(500, 30, seed=6)
-    loads = binned_loads(spark, bins, labels, wanted)
-    whole, shared = (in_order(Forest(trees=24, cell_rows=rows).price(loads)) for rows in (10_000, 500))
-    assert np.abs(shared - actual).mean() < 1.1 * np.abs(whole - actual).mean() < 0.1 * actual.std()
-
-
-def test_boosting_without_overlap_is_textbook_boosting(spark):
-    bins, labels = made_up_bins(400, levels=10)
-    boosting = Boosting(rounds=4, learning_rate=0.3, max_leaves=4, l2_penalty=5.0, overlap=1)
-    expected = np.full(400, labels.mean())
-    for _ in range(4):
-        expected += 0.3 * recursive_tree(bins, labels - expected, np.ones(400), 2, 20, penalty=5.0)
-    np.testing.assert_allclose(in_order(boosting.price(binned_loads(spark, bins, labels, bins))), expected)
-
-
-def test_overlapping_trees_keep_their_sizes_and_never_raise_the_training_error(spark):
+    prices = in_order(Forest(5, max_depth, random_cuts=True).price(binned_loads(spark, bins, labels, bins)))
+    np.testing.assert_allclose(prices, recursive_tree(bins, labels, np.ones(600), max_depth, 3))
+
+
+@pytest.mark.parametrize("random_cuts", [False, True])
+def test_no_size_setting_changes_a_price(spark, monkeypatch, random_cuts):
+    (bins, labels), (unseen, _) = made_up_bins(1200, levels=200), made_up_bins(300, levels=250, seed=6)
+    loads = binned_loads(spark, bins, labels, unseen[np.r_[0:300, np.zeros(700, int)]])
+    model = Forest(trees=6, max_depth=7, random_cuts=random_cuts)
+    prices = in_order(model.price(loads))
+    for name, value in {"CELL_ROWS": 40, "TREES_AT_ONCE": 4, "_HISTOGRAMS_PER_TASK": 3}.items():
+        monkeypatch.setattr(forest, name, value)
+    np.testing.assert_array_equal(in_order(model.price(loads)), prices)
+    assert set(prices[300:]) == {prices[0]} and len(set(prices)) > 200
+
+
+@pytest.mark.parametrize(("rows", "leaves"), [(900, 27), (2000, 31)])
+def test_default_boosting_is_textbook_boosting_on_all_rows_stopped_by_a_trial(spark, monkeypatch, rows, leaves):
+    monkeypatch.setattr(boosting, "_TREES_BETWEEN_CHECKPOINTS", 2)
+    (bins, labels), sizes = made_up_bins(rows, levels=30), Boosting(rounds=5)
+    loads = binned_loads(spark, bins, labels, bins)
+    model, left_out = sizes.fit(loads), per_training_row(loads, sizes.is_validation)
+    trials, finals = (textbook_boosting(bins, labels, fitted, sizes) for fitted in (~left_out, np.ones(rows, bool)))
+    for errors, trial, final in zip(model.curve, trials, finals):
+        own, unseen = (labels - trial)[~left_out], (labels - trial)[left_out]
+        assert errors[1:] == pytest.approx((np.mean(own**2) ** 0.5, np.mean(unseen**2) ** 0.5, np.abs(unseen).mean()))
+    assert 0.08 < left_out.mean() < 0.12 and model.best_round == 5 and len(model.steps[0][1]) == leaves
+    np.testing.assert_allclose(in_order(model.price(loads.rows.where("label IS NULL"))), final)
+
+
+def test_boosted_trees_keep_their_sizes_and_never_raise_the_training_error(spark):
     bins, labels = made_up_bins(900, levels=30)
-    model = Boosting(rounds=15, max_leaves=7, min_leaf_rows=60).fit(binned_loads(spark, bins, labels, bins))
+    sizes = Boosting(rounds=15, max_leaves=7, min_leaf_rows=60, validation_share=0)
+    model = sizes.fit(binned_loads(spark, bins, labels, bins))
     assert len(model.steps) == model.best_round == 15
     assert max(len(tree) + 1 for tree, _ in model.steps) == 7
     assert min(np.bincount(leaf_of(tree, bins)).min() for tree, _ in model.steps) >= 60
     assert (np.diff([errors.training_rmse for errors in model.curve]) < 0).all()
 
 
-def test_rare_values_get_bins_of_their_own(spark):
-    rows = spark.range(5000).selectExpr("double(id = 0) AS rare_one", "double(id > 0) AS rare_zero", "double(id) AS x")
-    edges = fit_bin_edges(rows)
+def test_rare_values_and_narrow_ranges_get_bins_of_their_own(spark):
+    columns = ("double(id = 0) AS rare_one", "double(id > 0) AS rare_zero", "double(id) AS x", "id / 5000 - 118.5D AS lon")
+    edges = fit_bin_edges(spark.range(5000).selectExpr(*columns))
     assert edges["rare_one"].tolist() == edges["rare_zero"].tolist() == [0.5]
-    assert len(edges["x"]) == 255 and np.diff(edges["x"]).max() < 40
+    assert len(edges["x"]) == len(edges["lon"]) == 255 and np.diff(edges["x"]).max() == 20
+
+
+@pytest.fixture(scope="module")
+def larger_dir(sample_dir):
+    """A data set with well over 10,000 training loads."""
+    return str(Path(sample_dir).with_name("sf0.01"))
 
 
 @pytest.fixture(scope="module")
-def on_sample(spark, sample_dir):
-    return run_jobs(spark, sample_dir, ("boosting_early_stopping", *HOLDOUT_JOBS))
+def on_larger_sample(spark, larger_dir):
+    return run_jobs(spark, larger_dir, ("boosting_early_stopping", *HOLDOUT_JOBS))
 
 
 @pytest.mark.parametrize("job", HOLDOUT_JOBS)
-def test_full_size_ensembles_beat_the_baselines(job, on_sample, sample_dir):
-    rows = on_sample(job).to_pandas().merge(by_sql("baseline_predictions", sample_dir).to_pandas(), how="outer")
+def test_full_size_ensembles_beat_the_baselines(job, on_larger_sample, larger_dir):
+    baselines = by_sql("baseline_predictions", larger_dir).to_pandas()
+    rows = on_larger_sample(job).to_pandas().merge(baselines, how="outer")
     misses = rows[["predicted_rate", "global_median", "global_rate_per_mile"]].sub(rows.actual_rate, axis=0).abs()
     relative = misses.div(rows.actual_rate, axis=0).median()
     assert rows.row_no.is_unique and misses.notna().all(axis=None)
@@ -142,8 +191,8 @@ def test_full_size_ensembles_beat_the_baselines(job, on_sample, sample_dir):
     assert relative.predicted_rate < relative.global_rate_per_mile
 
 
-def test_boosting_stops_a_fixed_number_of_trees_after_its_best(on_sample):
-    curve = on_sample("boosting_early_stopping").to_pandas()
+def test_boosting_stops_a_fixed_number_of_trees_after_its_best(on_larger_sample):
+    curve = on_larger_sample("boosting_early_stopping").to_pandas()
     (best,) = curve.round_no[curve.is_best]
     assert list(curve.round_no) == list(range(best + Boosting().patience + 1))
     assert curve.validation_rmse[best] == curve.validation_rmse.min() < curve.validation_rmse[0]

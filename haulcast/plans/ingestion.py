@@ -14,7 +14,10 @@ from haulcast.sources.tables import read_raw_lines, read_table
 
 _REQUIRED_NAMES = array(map(text, LOAD_COLUMNS))
 _LINE = {"row_no": "bigint", "file_name": "string"}
+# With the hash of its text, a line is not taken for the one that stood there before its file was replaced.
+_LINE_IDENTITY = _LINE | {"line_hash": "bigint"}
 _TYPED_LOAD = LOAD_COLUMNS | {"load_date": "date"}
+_UNREAD_LINE = {"status": "string", "line_text": "string"}
 
 
 def check_file_headers(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
@@ -34,19 +37,20 @@ def ingest_load_files(
 ) -> DataFrame:
     """Add raw files to the typed ``loads`` table, and the lines that cannot be read to ``quarantine``.
 
-    The lines come from the ``load_file_lines`` table, or from the files in ``csv_dir``. Lines that an earlier
-    run stored are skipped. Returns every stored line with its status.
+    The lines come from the ``load_file_lines`` table, or from the files in and below ``csv_dir``, which are named by
+    their full paths. Lines that an earlier run stored are skipped. Returns every stored line with its status.
     """
     folder = output_folder(spark, output_dir)
-    loads = ChangeLogTable(spark, f"{folder}/loads", _LINE | _TYPED_LOAD)
-    set_aside = ChangeLogTable(spark, f"{folder}/quarantine", _LINE | {"status": "string", "line_text": "string"})
-    stored = union_all(table.read().select(*_LINE) for table in (loads, set_aside))
-    new = materialize(parse_load_lines(_read_lines(spark, data_dir, csv_dir)).join(stored, list(_LINE), "anti"))
+    loads = ChangeLogTable(spark, f"{folder}/loads", _LINE_IDENTITY | _TYPED_LOAD)
+    set_aside = ChangeLogTable(spark, f"{folder}/quarantine", _LINE_IDENTITY | _UNREAD_LINE)
+    stored = union_all(table.read().select(*_LINE_IDENTITY) for table in (loads, set_aside))
+    parsed = parse_load_lines(_read_lines(spark, data_dir, csv_dir))
+    new = materialize(parsed.join(stored, list(_LINE_IDENTITY), "anti"))
     run_together(
         spark, lambda: loads.apply(new.where("status = 'ok'")), lambda: set_aside.apply(new.where("status != 'ok'"))
     )
     accepted = loads.read().selectExpr(*_LINE, "'ok' AS status", *_TYPED_LOAD)
-    return union_all([accepted, set_aside.read().drop("line_text")])
+    return union_all([accepted, set_aside.read().select(*_LINE, "status")])
 
 
 def parse_load_lines(lines: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def parse_load_lines(lines: DataFrame) -> DataFrame:
         "CASE WHEN array_contains(places, -1) THEN 'bad_header' "
         "WHEN size(fields) = width AND line_text != header THEN 'ok' ELSE 'malformed' END"
     )
-    kept = (*_LINE, "status", "if(status = 'ok', NULL, line_text) AS line_text")
+    kept = (*_LINE, "xxhash64(line_text) AS line_hash", "status", "if(status = 'ok', NULL, line_text) AS line_text")
     picked = (f"if(status = 'ok', fields[places[{i}]], NULL) AS {name}" for i, name in enumerate(_TYPED_LOAD))
     readers = {"string": lambda name: f"nullif({name}, '')", "double": decimal_number, "date": real_day}
     return (

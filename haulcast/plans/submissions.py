@@ -61,23 +61,33 @@ def check_scenario_file(
 ) -> DataFrame:
     """Check one filled-in scenario file and write its daily rates; stops with the reason if it is refused.
 
-    ``scenario_id`` names the request that the file answers, and may be left out if there is only one.
+    The file has the seven columns of a request. With a leading ``scenario_id`` column, as ``score_scenarios`` writes
+    it, it may answer several requests, and each must pass. Otherwise the ``scenario_id`` argument names its request,
+    and may be left out if there is only one.
     """
-    rows = _read_submission(spark, csv_path, SCENARIO_FILE_COLUMNS)
+    rows = _read_submission(spark, csv_path, SCENARIO_FILE_COLUMNS, optional_first="scenario_id")
     requests = read_table(spark, data_dir, "scenario_inputs")
-    if scenario_id is None:
-        scenario_id, last_id = requests.agg(F.min("scenario_id"), F.max("scenario_id")).first()
-        if scenario_id is None or scenario_id != last_id:
-            raise InputError("scenario_inputs does not hold exactly one request; give the file's scenario_id")
-    submitted = rows.withColumn("scenario_id", F.lit(scenario_id).cast("bigint"))
+    if "scenario_id" not in rows.columns:
+        rows = rows.withColumn("scenario_id", F.lit(_only_request(requests) if scenario_id is None else scenario_id))
+    submitted = rows.withColumn("scenario_id", F.col("scenario_id").try_cast("bigint"))
+    answered = Lookup.of(submitted.select("scenario_id").distinct()).join(requests, ["scenario_id"], "semi")
     with publishing(spark, output_dir) as release:
-        findings = _check_scenarios(release, submitted, requests.where(F.col("scenario_id") == scenario_id), month)
-        _refuse_unless_passed(csv_path, findings.first(), SCENARIO_FAULTS)
+        findings = _check_scenarios(release, submitted, answered, month)
+        _refuse_unless_passed(csv_path, findings.orderBy("passed", "scenario_id").first(), SCENARIO_FAULTS)
     return findings
 
 
-def _read_submission(spark: SparkSession, csv_path: str, columns: Iterable[str]) -> DataFrame:
-    if scan_csv(spark, csv_path).columns != list(columns):
+def _only_request(requests: DataFrame) -> int:
+    first_id, last_id = requests.agg(F.min("scenario_id"), F.max("scenario_id")).first()
+    if first_id is None or first_id != last_id:
+        raise InputError("scenario_inputs does not hold exactly one request; give the file's scenario_id")
+    return first_id
+
+
+def _read_submission(
+    spark: SparkSession, csv_path: str, columns: Iterable[str], optional_first: str | None = None
+) -> DataFrame:
+    if scan_csv(spark, csv_path).columns not in ([*columns], [optional_first, *columns]):
         raise DataQualityError(f"{csv_path} is refused: its header must be exactly {','.join(columns)}")
     rows = read_csv(spark, csv_path)
     if rows.isEmpty():
@@ -87,7 +97,7 @@ def _read_submission(spark: SparkSession, csv_path: str, columns: Iterable[str])
 
 def _refuse_unless_passed(csv_path: str, finding: Row, faults: tuple[str, ...]) -> None:
     if not finding.passed:
-        _, *facts, _ = finding.asDict().items()
+        facts = (fact for fact in finding.asDict().items() if fact[0] not in ("submitter", "passed"))
         reasons = (f"{name}={value}" for name, value in facts if value or name not in faults)
         raise DataQualityError(f"{csv_path} is refused: {', '.join(reasons)}")
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
+from haulcast.functions.csv_records import csv_fields
 from haulcast.functions.values import whole_number
+from haulcast.operators.joins import Lookup
 from haulcast.operators.ordering import running_totals, with_positions
-from haulcast.runtime import run_together
+from haulcast.runtime import materialize, run_together
 from haulcast.sources import files
 from haulcast.sources.schemas import TABLES, ddl
 
@@ -24,6 +26,8 @@ _FILE_ORDER = {
     "_split": "_metadata.file_block_start",
     "_line": "monotonically_increasing_id()",
 }
+# What is kept of a line that was cut short: the columns that say which row it is.
+_IDENTIFIERS = ("row_no", "scenario_id", "submitter", "event_id", "load_id")
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -37,25 +41,37 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named input with exactly its declared columns; stops if it is absent or lacks one of them.
 
-    A value that does not fit its declared type becomes null. A CSV file without ``scenario_id`` is scenario 1.
+    A value that does not fit its declared type becomes null. CSV files without ``scenario_id`` are one scenario
+    each, numbered from 1 in the order of their paths.
     """
+    return _as_declared(_stored_table(spark, data_dir, name), name)
+
+
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``scenario_inputs``, with ``unreadable_weight`` holding the text of a weight that is not a whole number."""
+    unreadable = f"if({whole_number('weight')} IS NULL AND lower(trim(weight)) NOT IN ('', 'nan'), string(weight), NULL)"
+    stored = _stored_table(spark, data_dir, "scenario_inputs")
+    return _as_declared(stored, "scenario_inputs", f"{unreadable} AS unreadable_weight")
+
+
+def _stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = locate_table(spark, data_dir, name)
     if path.endswith(".csv"):
-        stored = read_csv(spark, path)
-        if "scenario_id" not in stored.columns:
-            stored = stored.withColumn("scenario_id", F.lit(1))
-    else:
-        with _reading(spark, path):
-            stored = spark.read.parquet(path)
+        return read_csv(spark, path, "scenario_id" if "scenario_id" in TABLES[name] else None)
+    with _reading(spark, path):
+        return spark.read.parquet(path)
+
+
+def _as_declared(stored: DataFrame, name: str, *extras: str) -> DataFrame:
     require_columns(stored, TABLES[name], name)
     stored_kinds = dict(stored.dtypes)
 
-    def as_declared(column: str, kind: str) -> str:
+    def typed(column: str, kind: str) -> str:
         if stored_kinds[column] == kind:
             return column
         return whole_number(column) if kind == "int" else f"try_cast({column} AS {kind})"
 
-    return stored.selectExpr(*(f"{as_declared(column, kind)} AS {column}" for column, kind in TABLES[name].items()))
+    return stored.selectExpr(*(f"{typed(column, kind)} AS {column}" for column, kind in TABLES[name].items()), *extras)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -65,9 +81,16 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 
 def stream_feed(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    """A stream of every delivery in ``load_feed.parquet``, which is a folder that gains files or a single file."""
-    if not files.exists(spark, f"{data_dir}/load_feed.parquet"):
+    """A stream of every delivery in ``load_feed.parquet``, which is a folder that gains files or a single file.
+
+    Stops if the files that are there lack a declared column, which the stream would read as null.
+    """
+    path = f"{data_dir}/load_feed.parquet"
+    if not files.exists(spark, path):
         raise InputError(f"input load_feed not found: {data_dir} holds no load_feed.parquet")
+    with _reading(spark, path):
+        if not spark.read.schema(ddl(TABLES["load_feed"])).parquet(path).isEmpty():
+            require_columns(spark.read.parquet(path), TABLES["load_feed"], "load_feed")
     reader = spark.readStream.schema(ddl(TABLES["load_feed"])).option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only if it is named by a pattern. By default it would also skip
     # files whose modification time is more than a week behind the newest.
@@ -82,30 +105,47 @@ def require_columns(rows: DataFrame, required: Iterable[str], label: str) -> Non
         raise InputError(f"{label} lacks required columns: {', '.join(absent)}")
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, file_no: str | None = None) -> DataFrame:
     """A CSV file, or a folder of parts with one header, as text columns plus ``row_no`` in file order.
 
-    Empty fields are null. Files may call the shipping day ``date``; it is returned as ``load_date``.
+    ``file_no`` names a column in which to number the files, unless they have that column.
     """
     with _reading(spark, path):
-        rows = scan_csv(spark, path)
-        if "row_no" in rows.columns:
-            return rows
-        return with_positions(_with_file_order(rows), list(_FILE_ORDER), "row_no").rows.drop(*_FILE_ORDER)
+        rows = _with_file_order(scan_csv(spark, path))
+        rows = materialize(rows) if "row_no" in rows.columns else with_positions(rows, list(_FILE_ORDER), "row_no").rows
+    if file_no and file_no not in rows.columns:
+        rows = Lookup.of(with_positions(rows.select("_file").distinct(), ["_file"], file_no).rows).join(rows, ["_file"])
+    return rows.drop(*_FILE_ORDER)
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The text columns that a CSV header names. A line with another field count fails the read."""
+    """The text columns that a CSV header names; ``date`` is returned as ``load_date``, and empty fields as null.
+
+    Quoted fields may span lines. A line with too few fields keeps only its identifiers, since its last value may be
+    cut off, and so the jobs quarantine it. A line with too many fields fails the read.
+    """
     with _reading(spark, path):
-        rows = spark.read.csv(path, mode="FAILFAST", enforceSchema=False, **CSV_OPTIONS)
-    return rows if "load_date" in rows.columns else rows.withColumnRenamed("date", "load_date")
+        # Files whose fields span lines cannot be split, so they are read that way only if a line leaves a quote open.
+        open_quotes = spark.read.text(path).where("""(length(value) - length(replace(value, '"', ''))) % 2 = 1""")
+        read = partial(spark.read.csv, path, multiLine=not open_quotes.isEmpty(), enforceSchema=False, **CSV_OPTIONS)
+        header = read()
+        names = header.columns
+        rows = read(schema=header.schema.add("_misfit", "string"), columnNameOfCorruptRecord="_misfit")
+    too_long = f"size({csv_fields('_misfit')}) > {len(names)}"
+    is_whole = F.expr(f"if({too_long}, raise_error(concat('too many fields in: ', _misfit)), _misfit IS NULL)")
+    values = {name: F.col(f"`{name.replace('`', '``')}`") for name in names}
+    rows = rows.select(*(F.when(is_whole | (name in _IDENTIFIERS), value).alias(name) for name, value in values.items()))
+    return rows if "load_date" in names else rows.withColumnRenamed("date", "load_date")
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines of a folder of files: ``row_no`` within the file, ``file_name`` and ``line_text``."""
+    """The unparsed lines of all files in and below a folder: ``row_no`` within the file, ``file_name``, ``line_text``.
+
+    A file's name is its full path. As everywhere in Spark, names that start with a dot or an underscore are not data.
+    """
     with _reading(spark, path):
-        lines = _with_file_order(spark.read.text(path)).selectExpr(
-            "_metadata.file_name AS file_name", "_split", "_line", "value AS line_text", "1L AS lines"
+        lines = _with_file_order(spark.read.text(path, recursiveFileLookup=True)).selectExpr(
+            "_file AS file_name", "_split", "_line", "value AS line_text", "1L AS lines"
         )
         numbered = running_totals(lines, ["file_name"], ["_split", "_line"], ["lines"])
     return numbered.selectExpr("lines_through AS row_no", "file_name", "line_text")

@@ -74,25 +74,55 @@ def test_every_line_is_typed_or_quarantined_and_a_rerun_adds_none(spark, rough_d
             set_aside += [] if status == "ok" else [(line["row_no"], name, status, line["line_text"])]
 
     first = ingest_load_files(spark, rough_dir, output_dir=str(tmp_path))
-    quarantine = spark.read.parquet(str(latest(tmp_path / "quarantine") / "part.parquet")).drop("_version")
-    assert sorted(quarantine.collect()) == set_aside
+    quarantine = spark.read.parquet(str(latest(tmp_path / "quarantine") / "part.parquet"))
+    assert sorted(quarantine.drop("_version", "line_hash").collect()) == set_aside
     with as_if_huge(spark):
         second = ingest_load_files(spark, rough_dir, output_dir=str(tmp_path))
     for found in (first, second):
         assert_same_rows(found, pd.DataFrame(rows, columns=found.columns))
 
 
-def test_a_folder_of_files_is_ingested_as_it_grows(spark, tmp_path):
-    def drop_file(name, columns, *load_ids):
+@pytest.fixture
+def drop_file(tmp_path):
+    def write(name, columns, *load_ids):
         loads = ([made_up.load(load_id=load_id)[column] for column in columns] for load_id in load_ids)
-        (tmp_path / "drop" / name).write_text("\r\n".join(map(made_up.csv_line, [columns, *loads])))
-        stored = ingest_load_files(spark, "", csv_dir=str(tmp_path / "drop"), output_dir=str(tmp_path / "out"))
-        return sorted(stored.select("file_name", "row_no", "load_id", "posted_rate").collect())
-
-    (tmp_path / "drop").mkdir()
-    earlier = [("m.csv", 2, "DR-1", 900.0), ("m.csv", 3, "DR-2", 900.0)]
-    assert drop_file("m.csv", NAMES, "DR-1", "DR-2") == earlier
-    assert drop_file("a.csv", NAMES[::-1], "DR-3") == [("a.csv", 2, "DR-3", 900.0), *earlier]
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("\r\n".join(map(made_up.csv_line, [columns, *loads])))
+
+    return write
+
+
+@pytest.fixture
+def ingest(spark, tmp_path):
+    def stored_after(folder):
+        stored = ingest_load_files(spark, "", csv_dir=str(tmp_path / folder), output_dir=str(tmp_path / "out")).collect()
+        assert {(row.status, row.distance, row.posted_rate) for row in stored} == {("ok", 400, 900)}
+        return sorted((row.file_name.split(f"{tmp_path}/")[1], row.row_no, row.load_id) for row in stored)
+
+    return stored_after
+
+
+def test_a_folder_of_files_is_ingested_as_it_grows(drop_file, ingest):
+    earlier = [("drop/m.csv", 2, "DR-1"), ("drop/m.csv", 3, "DR-2")]
+    drop_file("drop/m.csv", NAMES, "DR-1", "DR-2")
+    assert ingest("drop") == earlier
+    drop_file("drop/a.csv", NAMES[::-1], "DR-3")
+    assert ingest("drop") == [("drop/a.csv", 2, "DR-3"), *earlier]
+
+
+def test_no_line_is_lost_to_an_earlier_file_of_the_same_name(drop_file, ingest):
+    drop_file("d1/loads.csv", NAMES, "DR-1", "DR-2")
+    drop_file("d2/loads.csv", NAMES, "DR-3", "DR-4", "DR-5")
+    assert len(ingest("d1")) == 2 and len(ingest("d2")) == 5
+    drop_file("d1/loads.csv", NAMES, "DR-1", "DR-6")
+    assert sorted(load_id for *_, load_id in ingest("d1")) == [f"DR-{number}" for number in range(1, 7)]
+
+
+def test_files_in_subfolders_keep_their_own_headers(drop_file, ingest):
+    layouts = {"all/day=1/loads.csv": NAMES, "all/day=2/loads.csv": NAMES[::-1], "all/late/more/loads.csv": NAMES}
+    for name, columns in layouts.items():
+        drop_file(name, columns, name)
+    assert ingest("all") == ingest("all/late") == [(name, 2, name) for name in layouts]
 
 
 def test_a_missing_folder_is_named(spark, tmp_path):

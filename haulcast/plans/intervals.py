@@ -9,7 +9,7 @@ from haulcast.models.linear import DEFAULT_ALPHA, fit_ridge, floored
 from haulcast.models.screening import DEFAULT_SPLIT, TimeSplit, usable_loads
 from haulcast.operators.quantiles import Quantile, summarise
 from haulcast.plans.error_analysis import with_slices
-from haulcast.plans.scoring import price_loads
+from haulcast.plans.scoring import checked_prices, price_loads
 from haulcast.runtime import materialize_measured
 from haulcast.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def prediction_intervals(
     history = read_table(spark, data_dir, "load_history")
     model = fit_ridge(split.training(history), alpha)
     margin = _log_margin(model.price(split.holdout(history)), coverage_percent)
-    return _with_ranges(price_loads(model, read_table(spark, data_dir, "loads_to_score")), margin)
+    return _with_ranges(checked_prices(price_loads(model, read_table(spark, data_dir, "loads_to_score"))), margin)
 
 
 def interval_coverage(

@@ -1,17 +1,14 @@
 """Going rates per lane, the ordered pair of a pickup and a delivery city."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulcast.functions.expressions import double, named
 from haulcast.functions.months import SCENARIO_MONTH, Month
 from haulcast.models.screening import rated_loads
 from haulcast.operators.joins import Lookup
 from haulcast.operators.quantiles import median, quartiles, summarise
-from haulcast.plans.scoring import scenario_pricing
-from haulcast.runtime import local_table, materialize, run_together
+from haulcast.plans.scoring import checked_prices, scenario_pricing
+from haulcast.runtime import materialize, run_together
 from haulcast.sources.releases import publishing
 from haulcast.sources.schemas import ROUTE
 from haulcast.sources.tables import read_table
@@ -51,7 +48,7 @@ def lane_rate_calendar(
         spark, lambda: scenario_pricing(spark, data_dir, model_dir), typical_shipments
     )
     daily = defaults.complete(shipments).selectExpr("*", f"explode({month.days()}) AS load_date")
-    calendar = model.price(daily).select(*_SERVICE, "load_date", "distance", "weight", "predicted_rate")
+    calendar = checked_prices(model.price(daily).select(*_SERVICE, "load_date", "distance", "weight", "predicted_rate"))
     with publishing(spark, output_dir) as release:
         return release.write_table("lane_rate_calendar", calendar)
 
@@ -93,16 +90,12 @@ def lane_target_encoding(spark: SparkSession, data_dir: str, *, smoothing: float
     )
     pasts, priors = run_together(spark, lambda: Lookup.of(lane_pasts), lambda: _prior_means(loads))
     weight = double(smoothing)
-    return (
-        pasts.join(loads.select("row_no", *keys), keys, nulls_match=True)
-        .fillna({"lane_loads": 0, "lane_total": 0.0})
-        .join(F.broadcast(priors), "load_date", "left")
-        .selectExpr(
-            "row_no",
-            "lane_loads",
-            "prior_mean",
-            f"try_divide(lane_total + {weight} * prior_mean, lane_loads + {weight}) AS encoded_rate",
-        )
+    with_pasts = pasts.join(loads.select("row_no", *keys), keys, nulls_match=True)
+    return priors.join(with_pasts.fillna({"lane_loads": 0, "lane_total": 0.0}), ["load_date"]).selectExpr(
+        "row_no",
+        "lane_loads",
+        "prior_mean",
+        f"try_divide(lane_total + {weight} * prior_mean, lane_loads + {weight}) AS encoded_rate",
     )
 
 
@@ -110,9 +103,8 @@ def _rate_sums(loads: DataFrame, keys: list[str]) -> DataFrame:
     return loads.groupBy(*keys).agg(*named(loads="count(*)", total="coalesce(sum(rate_per_mile), 0D)"))
 
 
-def _prior_means(loads: DataFrame) -> DataFrame:
+def _prior_means(loads: DataFrame) -> Lookup:
     """For each calendar day with loads but the first, the mean rate per mile of all earlier days."""
-    days = sorted(_rate_sums(loads, ["load_date"]).collect())
-    counts, totals = accumulate(day.loads for day in days[:-1]), accumulate(day.total for day in days[:-1])
-    means = [(day.load_date, total / count) for day, count, total in zip(days[1:], counts, totals, strict=True)]
-    return local_table(loads.sparkSession, means, "load_date date, prior_mean double")
+    earlier = "OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    days = _rate_sums(loads, ["load_date"])
+    return Lookup.of(days.selectExpr("load_date", f"sum(total) {earlier} / sum(loads) {earlier} AS prior_mean"))

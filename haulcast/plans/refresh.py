@@ -73,7 +73,7 @@ def retrain_and_rescore(
     def prices_in_force() -> DataFrame:
         if latest_release(spark, folder) is None:
             return _publish_version(folder, read_table(spark, data_dir, "load_history"), loads, alpha)
-        return price_loads(load_model(spark, folder), loads)
+        return checked_prices(price_loads(load_model(spark, folder), loads))
 
     old, merged = run_together(
         spark,

@@ -67,6 +67,11 @@ class Draft(Release):
         self.pending.append(future)
         return future
 
+    def wait(self) -> None:
+        """Let all work that was started finish; raises what failed."""
+        for future in self.pending:
+            future.result()
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table of any size and return the stored rows."""
         path = self.path(f"{name}.parquet")
@@ -108,8 +113,7 @@ def publishing(spark: SparkSession, output_dir: str | None) -> Iterator[Draft]:
     with ThreadPoolExecutor() as pool:
         draft = Draft(spark, folder, version, pool)
         yield draft
-        for future in draft.pending:
-            future.result()
+        draft.wait()
     files.create_marker(spark, draft.path(_PUBLISHED))
     log.info("published %s", draft.path())
 

@@ -12,7 +12,7 @@ from haulcast.operators.joins import Lookup
 from haulcast.operators.pairing import ERROR_SUMS, add_error_sums, pair_error_sums
 from haulcast.operators.reshape import union_all
 from haulcast.plans.training import final_model
-from haulcast.runtime import cached, output_folder, run_together
+from haulcast.runtime import cached, materialize, output_folder, run_together
 from haulcast.sources.changelog import ChangeLogTable
 from haulcast.sources.schemas import TABLES
 from haulcast.sources.tables import stream_feed
@@ -20,11 +20,9 @@ from haulcast.streaming.feed import CATCH_UP, Pace, follow, once_per_event
 
 _IS_OFFER = f"{finite('posted_rate')} IS NULL"
 _PRICE_COLUMNS = {"event_id": "bigint", "load_id": "string", "predicted_rate": "double"}
-_BAD_OFFER_COLUMNS = {
-    **{name: kind for name, kind in TABLES["load_feed"].items() if name != "posted_rate"},
-    "bad_date": "boolean",
-    "bad_distance": "boolean",
-}
+_BAD_EVENT_COLUMNS = TABLES["load_feed"] | dict.fromkeys(("bad_date", "bad_distance", "bad_price"), "boolean")
+# The error sums never forget a pair, so they take only rates whose squares can be added up without overflow.
+_MAX_MONITORED_RATE = 1e140
 _RATE_LOG_COLUMNS = {"batch": "bigint", "load_id": "string", "at": "bigint", "rate": "double", "offer_date": "date"}
 _DAILY_ERROR_COLUMNS = {"offer_date": "date", **dict.fromkeys(ERROR_SUMS, "double"), "pair_count": "bigint"}
 
@@ -37,17 +35,19 @@ def stream_score_loads(
     model_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Price each offer, an event without a rate, once; offers with a bad date or distance go to ``quarantine``."""
+    """Price each offer, an event without a rate, once; one with a bad date, distance or price is quarantined."""
     folder = output_folder(spark, output_dir)
     model = final_model(spark, data_dir, model_dir, keep_in=f"{folder}/model")
     prices = ChangeLogTable(spark, f"{folder}/prices", _PRICE_COLUMNS)
-    set_aside = ChangeLogTable(spark, f"{folder}/quarantine", _BAD_OFFER_COLUMNS)
+    set_aside = ChangeLogTable(spark, f"{folder}/quarantine", _BAD_EVENT_COLUMNS)
 
     def store(offers: DataFrame, number: int) -> None:
+        priced, is_price = materialize(model.price(usable_loads(offers))), is_positive("predicted_rate")
+        unpriced = union_all([rejected_loads(offers), _with_bad_price(priced.where(f"NOT {is_price}"))])
         run_together(
             spark,
-            lambda: prices.apply(model.price(usable_loads(offers)), number),
-            lambda: set_aside.apply(rejected_loads(offers), number),
+            lambda: prices.apply(priced.where(is_price), number),
+            lambda: set_aside.apply(unpriced.fillna(False).withColumn("posted_rate", F.lit(None)), number),
         )
 
     feed = stream_feed(spark, data_dir, pace.files_per_batch)
@@ -67,20 +67,24 @@ def stream_error_monitor(
     """Track the model's daily error over all pairs of an offer and a real rate of that load within the window.
 
     Offers and rates are kept in a log. A batch adds the pairs in which it holds at least one partner, and
-    reads only the stretch of the log that lies within the window of its own events.
+    reads only the stretch of the log that lies within the window of its own events. An event whose price or
+    rate would make the sums infinite goes to ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
     model = final_model(spark, data_dir, model_dir, keep_in=f"{folder}/model")
     window = timedelta(hours=window_hours) // timedelta(microseconds=1)
     rate_log = ChangeLogTable(spark, f"{folder}/rate_log", _RATE_LOG_COLUMNS, sorted_by=["at"])
     daily = ChangeLogTable(spark, f"{folder}/daily_errors", _DAILY_ERROR_COLUMNS, keys=["offer_date"])
+    set_aside = ChangeLogTable(spark, f"{folder}/quarantine", _BAD_EVENT_COLUMNS)
 
     def pair_up(offers_from: DataFrame, outcomes_from: DataFrame) -> DataFrame:
         offers, outcomes = offers_from.where("offer_date IS NOT NULL"), outcomes_from.where("offer_date IS NULL")
         return pair_error_sums(offers, outcomes, window, "offer_date")
 
     def store(events: DataFrame, number: int) -> None:
-        rate_log.apply(_rates_of(events, model).withColumn("batch", F.lit(number)), number)
+        rated, in_range = materialize(_with_rates(events, model)), F.col("rate") <= _MAX_MONITORED_RATE
+        set_aside.apply(_with_bad_price(rated.where(~in_range)), number)
+        rate_log.apply(rated.where(in_range).withColumn("batch", F.lit(number)), number)
         logged = rate_log.read()
         new = logged.where(f"batch = {number}")
         with cached(_possible_partners(logged.where(f"batch < {number}"), new, window)) as earlier:
@@ -100,16 +104,18 @@ def stream_error_monitor(
     )
 
 
-def _rates_of(events: DataFrame, model: RateModel) -> DataFrame:
-    """Predicted rates of the offers, which have an ``offer_date``, and real rates; ``at`` is in microseconds."""
-    at = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', changed_at) AS at"
+def _with_rates(events: DataFrame, model: RateModel) -> DataFrame:
+    """Add the ``rate``: predicted for offers, which get an ``offer_date``, else real. ``at`` is in microseconds."""
     offers = model.price(usable_loads(events.where(_IS_OFFER).drop("posted_rate")))
-    return union_all(
-        [
-            offers.selectExpr("load_id", at, "predicted_rate AS rate", "date(changed_at) AS offer_date"),
-            events.where(is_positive("posted_rate")).selectExpr("load_id", at, "posted_rate AS rate"),
-        ]
-    )
+    offer_columns = {"load_date": "string(load_date)", "rate": "predicted_rate", "offer_date": "date(changed_at)"}
+    outcomes = events.where(is_positive("posted_rate")).selectExpr("*", "posted_rate AS rate")
+    rated = union_all([offers.withColumns({name: F.expr(value) for name, value in offer_columns.items()}), outcomes])
+    return rated.selectExpr("*", "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', changed_at) AS at")
+
+
+def _with_bad_price(events: DataFrame) -> DataFrame:
+    flagged = events.selectExpr("*", "false AS bad_date", "false AS bad_distance", "true AS bad_price")
+    return flagged.withColumn("load_date", F.col("load_date").cast("string"))
 
 
 def _possible_partners(logged: DataFrame, new: DataFrame, window: int) -> DataFrame:

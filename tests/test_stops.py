@@ -94,6 +94,22 @@ def test_a_price_that_overflows_is_never_published(spark, model_dir, tmp_path):
     assert latest_release(spark, str(tmp_path / "out")) is None
 
 
+@pytest.mark.parametrize(
+    "job", ["fill_prediction_template", "prediction_summary", "prediction_intervals", "retrain_and_rescore"]
+)
+def test_every_job_that_prices_new_loads_stops_at_an_overflow(spark, rough_tables, tmp_path, job):
+    loads = numbered(load(quote_signal=signal) for signal in (1e12, -1e12))
+    with pytest.raises(DataQualityError, match="1 prices are not finite"):
+        JOBS[job](spark, write_tables(tmp_path, **rough_tables | {"loads_to_score": loads}))
+
+
+def test_the_lane_calendar_stops_at_an_overflow(spark, model_dir, tmp_path):
+    lanes = [load(pickup=str(n), **{name: 1e12}) for n, name in enumerate(("weight", "distance", "pickup_lat"))]
+    history = numbered([*lanes, load(pickup_lat=-1e12), load(pickup="far", weight=-1e12)] * 5)
+    with pytest.raises(DataQualityError, match="prices are not finite"):
+        JOBS["lane_rate_calendar"](spark, write_tables(tmp_path, load_history=history), model_dir=model_dir)
+
+
 @pytest.fixture(scope="module")
 def on_almost_nothing(spark, tmp_path_factory):
     history = numbered([load(pickup=None, pickup_lat=None, quote_signal=None)] * 6)

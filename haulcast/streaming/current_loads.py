@@ -1,9 +1,13 @@
 """Tables that follow each load's current version: the latest change, ties to the highest event id."""
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from haulcast.functions.expressions import day, named
+from haulcast.functions.expressions import named
 from haulcast.functions.values import finite, real_day
 from haulcast.models.screening import with_finite_numbers
 from haulcast.runtime import output_folder, run_together
@@ -13,7 +17,10 @@ from haulcast.sources.tables import stream_feed
 from haulcast.streaming.feed import CATCH_UP, Pace, follow, once_per_event
 
 _LATEST_COLUMNS = {"load_id": "string", "event_id": "bigint", "version_count": "bigint", **LOAD_DETAILS}
-_LOAD_DAY_COLUMNS = {"load_date": "date", "load_id": "string", "is_current": "boolean", "market_index": "double"}
+_VERSION = "at bigint, event_id bigint, day double, market double"
+_DIFFERENCE = "day double, market double, sign bigint"
+_SUM_KEYS = {"load_date": "date", "exponent": "int"}
+_SUMS = {"load_count": "bigint", "value_count": "bigint", "mantissa_sum": "decimal(38, 0)"}
 _DAILY_COLUMNS = {"load_date": "date", "load_count": "bigint", "value_count": "bigint", "market_index_mean": "double"}
 
 
@@ -50,35 +57,53 @@ def stream_daily_market_index(
 ) -> DataFrame:
     """Keep the daily market index means current as loads arrive, are amended and move to other days.
 
-    The state remembers the days a load has ever had. A change rewrites the load's entry under each of them,
-    and only those days are averaged anew, so nothing is ever subtracted from a running sum.
+    The state holds each load's current day and value. A change takes the old value out of its day's sums and puts the
+    new one in, so a batch's work follows its own size. The sums are whole numbers, one per binary exponent, so taking
+    a value out is exact.
     """
     folder = output_folder(spark, output_dir)
-    by_day = ["load_date", "load_id"]
-    entries = ChangeLogTable(spark, f"{folder}/loads_by_day", _LOAD_DAY_COLUMNS, keys=by_day, sorted_by=["load_date"])
+    sums = ChangeLogTable(spark, f"{folder}/daily_sums", _SUM_KEYS | _SUMS, keys=list(_SUM_KEYS))
     daily = ChangeLogTable(spark, f"{folder}/daily_market_index", _DAILY_COLUMNS, keys=["load_date"])
 
-    entry = named(is_current="load_date <=> current.day", market_index="if(is_current, current.market, NULL)")
-    changes = (
-        stream_feed(spark, data_dir, pace.files_per_batch)
-        .where("load_id IS NOT NULL")
-        .select("*", *named(day=real_day("load_date"), market=finite("market_index")))
-        .groupBy("load_id")
-        .agg(*named(current="max(struct(changed_at, event_id, day, market))", days="collect_set(day)"))
-        .selectExpr("load_id", "current", "explode(days) AS load_date")
-        .select(*by_day, *entry)
+    version = named(
+        at="timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', changed_at)",
+        event_id="event_id",
+        day=f"coalesce(double(unix_date({real_day('load_date')})), double('nan'))",
+        market=f"coalesce({finite('market_index')}, double('nan'))",
     )
+    events = stream_feed(spark, data_dir, pace.files_per_batch).where("load_id IS NOT NULL").select("load_id", *version)
+    # A load with very many events is thinned out before the shuffle.
+    by_load = events.mapInPandas(lambda frames: map(_newest_of_each_load, frames), events.schema).groupBy("load_id")
+    changes = by_load.applyInPandasWithState(_differences, _DIFFERENCE, _VERSION, "update", GroupStateTimeout.NoTimeout)
 
     def store(batch: DataFrame, number: int) -> None:
-        entries.apply(batch, number)
-        touched_days = batch.agg(F.collect_set("load_date")).first()[0]
-        if not touched_days:
-            return
-        touched = entries.read().where(f"load_date IN ({', '.join(map(day, touched_days))})")
-        means = named(
-            load_count="count_if(is_current)", value_count="count(market_index)", market_index_mean="avg(market_index)"
+        differences = batch.selectExpr(
+            "date_from_unix_date(int(day)) AS load_date",
+            "int(greatest(floor(log2(abs(market))) - 54, -1074)) AS exponent",
+            "sign AS load_count",
+            "nvl2(market, sign, 0) AS value_count",
+            "coalesce(sign * bigint(market / pow(2, exponent)), 0) AS mantissa_sum",
         )
-        daily.apply(touched.groupBy("load_date").agg(*means), number)
+        touched_days = differences.select("load_date").distinct()
+        totals = {name: f"sum({name})" for name in _SUMS}
+        added = sums.read().join(touched_days, "load_date", "semi").unionByName(differences)
+        sums.apply(added.groupBy(*_SUM_KEYS).agg(*named(**totals)), number)
+        means = named(**totals, market_index_mean="try_divide(sum(mantissa_sum * pow(2, exponent)), sum(value_count))")
+        daily.apply(sums.read().join(touched_days, "load_date", "semi").groupBy("load_date").agg(*means), number)
 
     follow(changes, folder, pace, store)
     return daily.read().where("load_count > 0")
+
+
+def _newest_of_each_load(events: pd.DataFrame) -> pd.DataFrame:
+    return events.sort_values(["at", "event_id"]).drop_duplicates("load_id", keep="last")
+
+
+def _differences(_: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a load's new events change: its old day and value with the sign -1, and its new ones with 1."""
+    newest = max(version for frame in frames for version in zip(frame["at"], frame.event_id, frame.day, frame.market))
+    if not state.exists or newest[:2] > state.get[:2]:
+        signed = [(newest, 1), (state.get, -1)] if state.exists else [(newest, 1)]
+        state.update(newest)
+        rows = [(day, market, sign) for (_, _, day, market), sign in signed if not math.isnan(day)]
+        yield pd.DataFrame(rows, columns=["day", "market", "sign"])

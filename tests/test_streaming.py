@@ -1,5 +1,6 @@
 """The streaming jobs give the same tables whatever the arrival order, batch sizes and failures."""
 
+import math
 from datetime import timedelta
 
 import pandas as pd
@@ -15,7 +16,7 @@ from haulcast.sources.changelog import ChangeLogTable
 from haulcast.sources.tables import stream_feed
 from haulcast.streaming.current_loads import stream_daily_market_index
 from haulcast.streaming.feed import Pace
-from haulcast.streaming.live_prices import stream_score_loads
+from haulcast.streaming.live_prices import stream_error_monitor, stream_score_loads
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, by_sql
 
@@ -63,6 +64,11 @@ def offers(rough_tables, events):
     return model.price(brute_force.usable(events[events.posted_rate.isna()].copy(), priced=False))
 
 
+def event(event_id, **changes):
+    moment = pd.Timestamp("2025-11-01")
+    return made_up.load(event_id=event_id, changed_at=moment, received_at=moment, **changes)
+
+
 def quarantined_events(spark, tmp_path):
     table = ChangeLogTable(spark, str(tmp_path / "out" / "quarantine"), {"event_id": "bigint"})
     return sorted(row.event_id for row in table.read().collect())
@@ -95,17 +101,26 @@ def test_daily_errors_cover_every_pair_once(run_with_mishaps, model_dir, events,
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), 1e-7)
 
 
-def test_a_day_disappears_when_its_only_load_moves_away(spark, tmp_path):
-    def days_after(event_id, load_date):
-        moment = pd.Timestamp("2025-11-01")
-        event = made_up.load(event_id=event_id, changed_at=moment, received_at=moment, load_date=load_date)
-        made_up.write_part(tmp_path, "load_feed", [event], f"event-{event_id}")
+@pytest.fixture
+def daily_means_after(spark, tmp_path):
+    def deliver(*events):
+        made_up.write_part(tmp_path, "load_feed", events, f"event-{events[0]['event_id']}")
         daily = stream_daily_market_index(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
-        return [str(row.load_date) for row in daily.collect()]
+        return {str(row.load_date): row.market_index_mean for row in daily.collect()}
+
+    return deliver
+
 
-    assert days_after(1, "2025-11-05") == ["2025-11-05"]
-    assert days_after(2, "0025-11-06") == ["0025-11-06"]
-    assert days_after(3, "TBD") == []
+def test_a_day_disappears_when_its_only_load_moves_away(daily_means_after):
+    assert daily_means_after(event(1, load_date="2025-11-05")) == {"2025-11-05": 1.0}
+    assert daily_means_after(event(2, load_date="0025-11-06", market_index=None)) == {"0025-11-06": None}
+    assert daily_means_after(event(3, load_date="TBD")) == {}
+
+
+def test_an_amended_value_leaves_no_trace_however_large_it_was(daily_means_after):
+    others = (event(number, load_id=str(number), market_index=value) for number, value in ((2, 0.1), (3, 5e-324)))
+    assert daily_means_after(event(1, market_index=-1.5e308), *others) == {"2025-03-03": -5e307}
+    assert daily_means_after(event(4, market_index=0.0)) == {"2025-03-03": 0.1 / 3}
 
 
 def test_a_model_prices_a_streaming_frame_directly(spark, rough_dir, model_dir, offers, tmp_path):
@@ -119,3 +134,25 @@ def test_a_model_prices_a_streaming_frame_directly(spark, rough_dir, model_dir,
 def test_pricing_stops_without_a_saved_model(spark, rough_dir, tmp_path):
     with pytest.raises(InputError, match="no saved model"):
         stream_score_loads(spark, rough_dir, model_dir=str(tmp_path))
+
+
+def test_overflowing_prices_are_set_aside_and_the_daily_errors_stay_finite(spark, model_dir, tmp_path):
+    changes = [{"posted_rate": None, "quote_signal": signal} for signal in (1e12, -1e12, 2.2)]
+    feed = [event(number, **change) for number, change in enumerate([*changes, {}, {"posted_rate": 1e200}])]
+    data_dir = made_up.write_tables(tmp_path / "in", load_feed=feed)
+    prices = stream_score_loads(spark, data_dir, model_dir=model_dir, output_dir=str(tmp_path / "out")).collect()
+    (overflowing,) = quarantined_events(spark, tmp_path)
+    assert {row.event_id for row in prices if math.isfinite(row.predicted_rate)} == {0, 1, 2} - {overflowing}
+    assert len(prices) == 2
+    monitored = tmp_path / "monitor"
+    (day,) = stream_error_monitor(spark, data_dir, model_dir=model_dir, output_dir=str(monitored / "out")).collect()
+    assert day.pair_count == 2 and all(map(math.isfinite, day[1:]))
+    assert quarantined_events(spark, monitored) == [overflowing, 4]
+
+
+def test_a_feed_may_start_empty_but_may_not_lack_a_column(spark, tmp_path):
+    (tmp_path / "load_feed.parquet").mkdir()
+    assert stream_daily_market_index(spark, str(tmp_path)).isEmpty()
+    pd.DataFrame([made_up.load(event_id=1)]).drop(columns="weight").to_parquet(tmp_path / "load_feed.parquet" / "part")
+    with pytest.raises(InputError, match="load_feed lacks required columns: changed_at, received_at, weight"):
+        stream_daily_market_index(spark, str(tmp_path))

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Mapping
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +21,11 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def fitted(value: float | np.ndarray) -> str:
+    """A number that a model has learned. Of an array with one number per fold, each row takes that of its ``fold``."""
+    return f"{array(map(double, value))}[fold]" if isinstance(value, np.ndarray) else double(value)
+
+
 def text(value: str) -> str:
     """A STRING literal."""
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")

@@ -1,19 +1,22 @@
 """Filling and flagging faulty weights and market indexes with values learned from training loads only."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.errors import DataQualityError
-from haulcast.functions.expressions import double
+from haulcast.functions.expressions import fitted
+from haulcast.operators.joins import Lookup
 from haulcast.operators.quantiles import median, summarise
 from haulcast.runtime import local_table, run_together
 
 WEIGHT_CAP_POUNDS = 47_500
+FILLED_COLUMNS = ("weight", "market_index")
+_BYTES_PER_DAY = 32
 
 # Each flag tests the stored value, before anything is filled.
 FLAGS = {
@@ -34,22 +37,30 @@ class Cleaner:
     market_index_median: float
     daily_market_index: dict[date, float]
 
+    @classmethod
+    def of(cls, medians: Mapping[str, float | None], daily: dict[date, float]) -> "Cleaner":
+        """Stops if weight or market_index has no value at all."""
+        for column in FILLED_COLUMNS:
+            if medians[column] is None:
+                raise DataQualityError(f"the training loads have no {column} value to learn from")
+        return cls(medians["weight"], medians["market_index"], daily)
+
     def daily_table(self, spark: SparkSession) -> DataFrame:
         return local_table(spark, self.daily_market_index.items(), "load_date date, market_index_mean double")
 
     def clean(self, loads: DataFrame) -> DataFrame:
         """Fill ``weight`` and ``market_index`` of usable loads and add the flags, row by row."""
-        weight = f"coalesce(weight, {double(self.weight_median)})"
+        weight = f"coalesce(weight, {fitted(self.weight_median)})"
         cleaned = {
             **{name: name for name in loads.columns},
             "weight": weight,
-            "market_index": f"coalesce(market_index, market_index_mean, {double(self.market_index_median)})",
+            "market_index": f"coalesce(market_index, market_index_mean, {fitted(self.market_index_median)})",
             "weight_raw": "weight",
             "weight_absolute": f"abs({weight})",
             **{flag: f"if({condition}, 1, 0)" for flag, condition in FLAGS.items()},
         }
-        with_means = loads.join(F.broadcast(self.daily_table(loads.sparkSession)), "load_date", "left")
-        return with_means.selectExpr(*(f"{value} AS {name}" for name, value in cleaned.items()))
+        daily = Lookup(self.daily_table(loads.sparkSession), _BYTES_PER_DAY * len(self.daily_market_index))
+        return daily.join(loads, ["load_date"]).selectExpr(*(f"{value} AS {name}" for name, value in cleaned.items()))
 
     def to_document(self) -> dict[str, Any]:
         return {
@@ -66,18 +77,19 @@ class Cleaner:
 
 def fit_cleaner(training: DataFrame) -> Cleaner:
     """Learn the fill values from usable loads; stops if weight or market_index has no value at all."""
-    return fit_cleaner_and_medians(training, ())[0]
+    return Cleaner.of(*medians_and_daily_means(training, FILLED_COLUMNS))
 
 
-def fit_cleaner_and_medians(training: DataFrame, columns: Sequence[str]) -> tuple[Cleaner, dict[str, float | None]]:
-    """``fit_cleaner``, with the medians of further columns taken in the same passes."""
-    wanted = {column: median(column) for column in ("weight", "market_index", *columns)}
-    daily_means = training.groupBy("load_date").agg(F.avg("market_index").alias("mean")).where("mean IS NOT NULL")
+def medians_and_daily_means(training: DataFrame, columns: Sequence[str]) -> tuple[Row, dict[date, float]]:
+    """The medians of the columns and the daily market means, computed side by side."""
+    wanted = {column: median(column) for column in columns}
     medians, daily = run_together(
-        training.sparkSession, lambda: summarise(training, **wanted).first(), daily_means.collect
+        training.sparkSession, lambda: summarise(training, **wanted).first(), lambda: daily_market_means(training)
     )
-    for column in ("weight", "market_index"):
-        if medians[column] is None:
-            raise DataQualityError(f"the training loads have no {column} value to learn from")
-    cleaner = Cleaner(medians["weight"], medians["market_index"], dict(sorted(daily)))
-    return cleaner, {column: medians[column] for column in columns}
+    return medians, daily
+
+
+def daily_market_means(training: DataFrame) -> dict[date, float]:
+    """The mean market index of each day that has one, in calendar order."""
+    means = training.groupBy("load_date").agg(F.avg("market_index").alias("mean"))
+    return dict(sorted(means.where("mean IS NOT NULL").collect()))

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from haulcast.functions.expressions import double, text
+from haulcast.functions.expressions import fitted, text
 from haulcast.functions.geo import great_circle_miles
 from haulcast.functions.values import finite
-from haulcast.models.cleaning import Cleaner, fit_cleaner_and_medians
+from haulcast.models.cleaning import FILLED_COLUMNS, Cleaner, medians_and_daily_means
 from haulcast.runtime import spread
 from haulcast.sources.schemas import COORDINATES
 from haulcast.sources.tables import require_columns
@@ -72,6 +73,8 @@ MODEL_FEATURES = (
     *_LOAD_CROSSES,
     *EQUIPMENT_FEATURES,
 )
+_NULLABLE_FEATURES = (*COORDINATES, "quote_signal", *GEO_FEATURES)
+PREPARATION_MEDIANS = (*FILLED_COLUMNS, *_NULLABLE_FEATURES)
 
 
 def ready_for_fitting(training: DataFrame, *keep: str) -> DataFrame:
@@ -108,9 +111,15 @@ class Preparation:
     cleaner: Cleaner
     fills: dict[str, float]
 
+    @classmethod
+    def of(cls, medians: Mapping[str, float | None], daily: dict[date, float]) -> "Preparation":
+        """From the ``PREPARATION_MEDIANS`` and the daily market means; a feature without values is filled with 0."""
+        fills = {feature: medians[feature] or 0.0 for feature in _NULLABLE_FEATURES}
+        return cls(Cleaner.of(medians, daily), fills | {"weight_raw": medians["weight"]})
+
     def filled(self, feature: str) -> str:
         """An expression over ``with_features`` for the feature with its gaps filled."""
-        return f"coalesce({feature}, {double(self.fills[feature])})" if feature in self.fills else feature
+        return f"coalesce({feature}, {fitted(self.fills[feature])})" if feature in self.fills else feature
 
     def matrix(self, loads: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` expressions followed by the filled features as doubles, in model order."""
@@ -120,9 +129,10 @@ class Preparation:
 
 def fit_preparation(training: DataFrame) -> Preparation:
     """Learn cleaning and filling together: the features that can be null do not depend on cleaning."""
-    nullable = (*COORDINATES, "quote_signal", *GEO_FEATURES)
+    return Preparation.of(*medians_and_daily_means(preparation_inputs(training), PREPARATION_MEDIANS))
+
+
+def preparation_inputs(training: DataFrame, *keep: str) -> DataFrame:
+    """The day of each load and the columns of ``PREPARATION_MEDIANS``, as finite numbers or nulls."""
     geography = (f"{finite(feature)} AS {feature}" for feature in GEO_FEATURES)
-    inputs = with_geo_features(training).selectExpr("load_date", *NUMERIC_INPUTS, *geography)
-    cleaner, medians = fit_cleaner_and_medians(inputs, nullable)
-    fills = {feature: 0.0 if value is None else value for feature, value in medians.items()}
-    return Preparation(cleaner, fills | {"weight_raw": cleaner.weight_median})
+    return with_geo_features(training).selectExpr(*keep, "load_date", *NUMERIC_INPUTS, *geography)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from haulcast.errors import DataQualityError, InputError
-from haulcast.functions.expressions import balanced_sum, double
+from haulcast.functions.expressions import balanced_sum, double, fitted
 from haulcast.models.cleaning import Cleaner
 from haulcast.models.features import MODEL_FEATURES, Preparation, fit_preparation, ready_for_fitting, with_features
 from haulcast.operators.matrices import Summary, fold_matrices
@@ -56,8 +56,8 @@ class RateModel:
     def price(self, loads: DataFrame) -> DataFrame:
         """The unchanged loads plus ``predicted_rate``. Nothing is shuffled, so it works on streams too."""
         carried = loads.selectExpr("*", *(f"{column} AS _given_{column}" for column in loads.columns))
-        products = [f"{double(term.weight)} * {self.preparation.filled(term.feature)}" for term in self.terms]
-        rate = floored(f"expm1({balanced_sum([double(self.offset), *products])})")
+        products = [f"{fitted(term.weight)} * {self.preparation.filled(term.feature)}" for term in self.terms]
+        rate = floored(f"expm1({balanced_sum([fitted(self.offset), *products])})")
         return with_features(carried, self.preparation.cleaner).selectExpr(
             *(f"_given_{column} AS {column}" for column in loads.columns), f"{rate} AS predicted_rate"
         )
@@ -125,6 +125,19 @@ class TrainingSummary:
     gram: np.ndarray
     cross: np.ndarray
 
+    @classmethod
+    def of(cls, preparation: Preparation, found: Summary) -> "TrainingSummary":
+        """From the ``moments`` of the log rate followed by the prepared features."""
+        rows, means, comoments, lows, highs = found
+        if not np.isfinite(comoments).all():
+            raise DataQualityError("the training loads hold numbers too large to fit a model on")
+        varying = lows < highs
+        means = np.where(varying, means, lows)
+        comoments = comoments * np.outer(varying, varying)
+        scales = np.where(varying, np.sqrt(np.diag(comoments) / rows), 1.0)[1:]
+        gram = comoments[1:, 1:] / np.outer(scales, scales)
+        return cls(preparation, rows, means[1:], scales, means[0], gram, comoments[1:, 0] / scales)
+
     def ridge(self, alpha: float = DEFAULT_ALPHA, features: Sequence[str] = MODEL_FEATURES) -> RateModel:
         """The minimiser of squared error plus ``alpha`` times the squared coefficients of ``features``."""
         varying = [index for index in map(MODEL_FEATURES.index, features) if self.gram[index, index] > 0]
@@ -155,15 +168,7 @@ def summarise_training(training: DataFrame, preparation: Preparation | None = No
     training = ready_for_fitting(training)
     preparation = preparation or fit_preparation(training)
     matrix = preparation.matrix(training, LOG_RATE)
-    rows, means, comoments, lows, highs = fold_matrices(matrix, _moments, _merge_moments)
-    if not np.isfinite(comoments).all():
-        raise DataQualityError("the training loads hold numbers too large to fit a model on")
-    varying = lows < highs
-    means = np.where(varying, means, lows)
-    comoments = comoments * np.outer(varying, varying)
-    scales = np.where(varying, np.sqrt(np.diag(comoments) / rows), 1.0)[1:]
-    gram = comoments[1:, 1:] / np.outer(scales, scales)
-    return TrainingSummary(preparation, rows, means[1:], scales, means[0], gram, comoments[1:, 0] / scales)
+    return TrainingSummary.of(preparation, fold_matrices(matrix, moments, merge_moments))
 
 
 def fit_ridge(training: DataFrame, alpha: float = DEFAULT_ALPHA) -> RateModel:
@@ -171,13 +176,14 @@ def fit_ridge(training: DataFrame, alpha: float = DEFAULT_ALPHA) -> RateModel:
     return summarise_training(training).ridge(alpha)
 
 
-def _moments(matrix: np.ndarray) -> Summary:
+def moments(matrix: np.ndarray) -> Summary:
+    """The row count, and the means, co-moments, minima and maxima of the columns."""
     means = matrix.mean(axis=0)
     centred = matrix - means
     return len(matrix), means, centred.T @ centred, matrix.min(axis=0), matrix.max(axis=0)
 
 
-def _merge_moments(left: Summary, right: Summary) -> Summary:
+def merge_moments(left: Summary, right: Summary) -> Summary:
     """The pairwise update of Chan, Golub and LeVeque, which never subtracts large raw sums."""
     left_rows, left_means, left_comoments, left_lows, left_highs = left
     right_rows, right_means, right_comoments, right_lows, right_highs = right

@@ -45,10 +45,18 @@ def summarise(rows: DataFrame, keys: Sequence[str] = (), /, **statistics: Quanti
     elif (large := _large_groups(rows, keys)).is_empty:
         finished = _plain_percentiles(quantiles)
     else:
-        rows, finished = _bracket_groups(rows, keys, large, quantiles), _clamped_percentiles(quantiles)
+        in_large = large.join(rows, keys, "semi", nulls_match=True)
+        rows, finished = _bracket_groups(rows, keys, in_large, quantiles), _clamped_percentiles(quantiles)
     return rows.groupBy(*keys).agg(*named(**{name: finished.get(how, how) for name, how in statistics.items()}))
 
 
+def summarise_large_groups(rows: DataFrame, keys: Sequence[str], /, **statistics: Quantile) -> DataFrame:
+    """``summarise`` for a few groups that are all expected to be large, which saves the pass that counts them."""
+    quantiles = list(dict.fromkeys(statistics.values()))
+    rows, finished = _bracket_groups(rows, keys, rows, quantiles), _clamped_percentiles(quantiles)
+    return rows.groupBy(*keys).agg(*named(**{name: finished[quantile] for name, quantile in statistics.items()}))
+
+
 def _plain_percentiles(quantiles: list[Quantile]) -> dict[Quantile, str]:
     """Quantiles of one column are written as the same aggregate, which Spark then evaluates once."""
     levels = sorted({quantile.level for quantile in quantiles})
@@ -85,9 +93,9 @@ def _bracket_table(rows: DataFrame, quantiles: list[Quantile]) -> DataFrame:
         brackets = _narrower_brackets(bracketed, (), quantiles).collect()
 
 
-def _bracket_groups(rows: DataFrame, keys: Sequence[str], large: Lookup, quantiles: list[Quantile]) -> DataFrame:
+def _bracket_groups(rows: DataFrame, keys: Sequence[str], in_large: DataFrame, quantiles: list[Quantile]) -> DataFrame:
     """Add ``_brackets`` to the rows of large groups; it is null, and clamps nothing, for the others."""
-    brackets = _first_brackets(large.join(rows, keys, "semi", nulls_match=True), keys, quantiles)
+    brackets = _first_brackets(in_large, keys, quantiles)
     by_target = "map_from_entries(collect_list(struct(target, struct(low, high))))"
     in_order = array(f"{by_target}[{target}]" for target in range(len(quantiles)))
     per_group = named(_brackets=in_order, _unresolved="max(unresolved)")
@@ -119,7 +127,7 @@ def _narrower_brackets(bracketed: DataFrame, keys: Sequence[str], quantiles: lis
     return _enclosing_buckets(values, keys, bucket, levels)
 
 
-def bucket_counts(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+def _bucket_counts(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     """Per series and bucket of stacked values: ``size``, ``low``, ``high``, values ``before`` it and ``total``."""
     counts = (
         values.selectExpr(*keys, "series", "value", f"{bucket} AS bucket")
@@ -148,7 +156,7 @@ def _enclosing_buckets(
     )
     position = "level * (total - 1)"
     return (
-        bucket_counts(values, keys, bucket)
+        _bucket_counts(values, keys, bucket)
         .selectExpr("*", f"inline({wanted}[series])")
         .where(f"before <= ceil({position}) AND before + size > floor({position})")
         .groupBy(*keys, "series", "target")

@@ -4,15 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.functions.expressions import named
+from haulcast.functions.expressions import array, day, named
 from haulcast.functions.months import Month
-from haulcast.models.baselines import fit_baselines
 from haulcast.models.cities import city_mentions
-from haulcast.models.features import EQUIPMENT_FEATURES, GEO_FEATURES, MODEL_FEATURES, MODEL_INPUTS
+from haulcast.models.features import EQUIPMENT_FEATURES, GEO_FEATURES, MODEL_FEATURES, MODEL_INPUTS, ready_for_fitting
+from haulcast.models.folds import fit_ridge_by_fold, with_equipment_baseline_by_fold
 from haulcast.models.linear import DEFAULT_ALPHA, RateModel, fit_ridge, score_models, summarise_training
 from haulcast.models.screening import DEFAULT_SPLIT, TimeSplit, usable_loads
 from haulcast.operators.joins import Lookup
-from haulcast.operators.metrics import score, score_columns
+from haulcast.operators.metrics import error_metrics, score
 from haulcast.operators.ordering import with_positions
 from haulcast.runtime import cached, local_table, run_together
 from haulcast.sources.schemas import COORDINATES, ROUTE
@@ -34,24 +34,29 @@ FEATURE_GROUPS = {
 def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, *, alpha: float = DEFAULT_ALPHA, months: tuple[Month, ...] = BACKTEST_MONTHS
 ) -> DataFrame:
-    """Test the model and the equipment baseline month after month, each time refitted on all earlier loads."""
-    history = read_table(spark, data_dir, "load_history")
-    loads_per_month = dict(usable_loads(history).groupBy(*named(month="trunc(load_date, 'month')")).count().collect())
-
-    def test(month: Month) -> tuple:
-        earlier = usable_loads(history, end=month.start)
-        summary, baselines = run_together(spark, lambda: summarise_training(earlier), lambda: fit_baselines(earlier))
-        priced = baselines.price(summary.ridge(alpha).price(usable_loads(history, month.start, month.end)))
-        model, baseline = score_columns(priced, ["predicted_rate", "equipment_rate_per_mile"]).values()
-        return str(month), summary.rows, *model, baseline.mae
-
-    testable = [month for month in months if month.start in loads_per_month and month.start > min(loads_per_month)]
-    return local_table(
-        spark,
-        run_together(spark, *(partial(test, month) for month in testable)),
-        "test_month string, training_rows bigint, test_rows bigint, "
-        "mae double, rmse double, r2 double, baseline_mae double",
-    )
+    """Test the model and the equipment baseline month after month, each time refitted on all earlier loads.
+
+    Each load is tagged with the months for which it is training data, so all months share the same few passes.
+    """
+    loads = usable_loads(read_table(spark, data_dir, "load_history"), end=max(month.end for month in months))
+    before = {month: f"load_date < {day(month.start)}" for month in months}
+    within = {month: f"load_date >= {day(month.start)} AND load_date < {day(month.end)}" for month in months}
+    counts = loads.selectExpr(*(f"array(count_if({before[month]}), count_if({within[month]}))" for month in months))
+    sizes = {month: size for month, size in zip(months, counts.first(), strict=True) if all(size)}
+    schema = "test_month string, training_rows bigint, test_rows bigint, mae double, rmse double, r2 double"
+
+    def tagged(rows: DataFrame, conditions: dict[Month, str]) -> DataFrame:
+        folds = array(f"if({conditions[month]}, {fold}, NULL)" for fold, month in enumerate(sizes))
+        return rows.selectExpr("*", f"explode({folds}) AS fold").where("fold IS NOT NULL")
+
+    results = []
+    if sizes:
+        training = tagged(ready_for_fitting(loads), before)
+        priced = with_equipment_baseline_by_fold(training, fit_ridge_by_fold(training, alpha).price(tagged(loads, within)))
+        baseline_mae = error_metrics("mae", predicted="equipment_rate_per_mile")["mae"]
+        errors = priced.groupBy("fold").agg(*named(**error_metrics("mae", "rmse", "r2"), baseline_mae=baseline_mae))
+        results = [(str(month), *sizes[month], *row[1:]) for month, row in zip(sizes, sorted(errors.collect()))]
+    return local_table(spark, results, f"{schema}, baseline_mae double")
 
 
 def unseen_city_backtest(

@@ -64,7 +64,8 @@ def score_documents(documents: DataFrame, *models: CountModel) -> DataFrame:
     size = texts.selectExpr("coalesce(sum(octet_length(text) + 16L), 0)").first()[0]
     cores = min(documents.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(documents.sparkSession))
     blocks = max(math.ceil(size / BLOCK_BYTES), cores)
-    numbered = texts.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, text), {blocks}))"))
+    # The input partition also scatters the repeats of one row; a retried task has the same number.
+    numbered = texts.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, text, spark_partition_id()), {blocks}))"))
     by_block = numbered.repartitionById(blocks, "block").groupBy("block")
 
     readers, fetched = [], []

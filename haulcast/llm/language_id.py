@@ -118,6 +118,11 @@ def fit_language_model(
     return LanguageModel(languages, spark.sparkContext.broadcast(anchors.T @ dual.astype(np.float32)), spectrum)
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text can have a language at all; null for null."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def _examples(documents: DataFrame, per_language: int) -> DataFrame:
     """The sample, a thousand rows to a task. A row's ``draw`` is uniform from 0 to the size of its language."""
     sizes = documents.dropna(subset="lang").groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
@@ -126,7 +131,7 @@ def _examples(documents: DataFrame, per_language: int) -> DataFrame:
     sized = documents.join(F.broadcast(local_table(documents.sparkSession, sizes, "lang string, size bigint")), "lang")
     drawn = sized.selectExpr("text", "lang", "(xxhash64(doc_id, text) / pow(2, 64) + 0.5D) * size AS draw")
     tasks = sum(min(size, per_language) for _, size in sizes) // 1000 + 1
-    return drawn.where((F.col("draw") <= per_language) & F.col("text").rlike(r"\p{L}")).repartition(tasks)
+    return drawn.where((F.col("draw") <= per_language) & has_letter()).repartition(tasks)
 
 
 def _unit_rows(bit_sets: np.ndarray) -> np.ndarray:

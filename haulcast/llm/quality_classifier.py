@@ -54,10 +54,11 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The broadcast weights of ``2 ** bits`` hashed features, followed by the intercept."""
+    """The broadcast weights of ``2 ** bits`` hashed features, followed by the intercept, and the rows learned from."""
 
     weights: Broadcast
     bits: int
+    examples: int
 
     def score(self, text: str = "text") -> Column:
         """The probability of label 1. A text without words gets the intercept's, and without training all get 0.5."""
@@ -107,7 +108,7 @@ def fit_quality_classifier(
         mixed = changes.groupBy("feature").agg(*named(z="sum(z)", n="sum(n)")).toArrow()
         common.destroy()
         state[:, mixed["feature"].to_numpy()] += mixed["z"].to_numpy(), mixed["n"].to_numpy()
-    return QualityClassifier(context.broadcast(ftrl.weights(state)), bits)
+    return QualityClassifier(context.broadcast(ftrl.weights(state)), bits, found["total"])
 
 
 def hashed_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -28,10 +28,7 @@ SEQUENCE_END_ID = 1
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found.
-
-    The span of an assignment is its value, without the name.
-    """
+    """List each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"

@@ -81,8 +81,10 @@ def write_records(documents: DataFrame, encoder: Encoder, end_id: int, output_di
     hash of their texts. Executors open the folder with PyArrow, which reaches mounted folders, HDFS, S3 and GCS.
     """
     spark, id_type = documents.sparkSession, encoder.narrowest_type(end_id)
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = id_and_text(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The input partition lets the repeats of one row span several shards.
+    order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
+    keyed = id_and_text(documents).selectExpr("*", "xxhash64(text) AS text_hash", "spark_partition_id() AS origin")
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     with publishing(spark, output_dir) as draft:
         writer = partial(_write_shard, files.full_uri(spark, draft.path("records")), encoder, end_id, id_type)
         schema = "doc_id bigint, start bigint, n_tokens bigint, shard int, file string, offset bigint"

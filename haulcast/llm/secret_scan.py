@@ -42,13 +42,16 @@ class SecretScanner:
     def spans(self) -> Column:
         """All spans of each text, by start and then kind; a null or empty text has none.
 
-        The spans of one pattern never overlap, but those of different kinds may. A ``random`` span is left out where
-        a pattern has found just the same characters.
+        A pattern's span is its whole match. The spans of one pattern never overlap, but those of different kinds may.
+        A ``random`` span that lies within a pattern's span is left out.
         """
-        return F.expr(self._spans())
+        return F.expr(self._spans(with_names=True))
 
     def redacted(self, marker: str = "[SECRET]") -> Column:
-        """The text with one ``marker`` in place of each span or group of overlapping spans; null stays null."""
+        """The text with one ``marker`` for each span or group of overlapping spans; null stays null.
+
+        Of an assignment only the value is replaced.
+        """
 
         def between(first: str, last: str) -> str:
             # In UTF-32 a part is found without walking through the text. Decoding drops the byte order mark in front.
@@ -61,18 +64,17 @@ class SecretScanner:
             wide=f"encode({_TEXT}, 'UTF-32')",
             reach=f"array_prepend({running('secrets.end', 'greatest({}, {})'.format)}, 0)",
         )
-        return F.expr(let(f"if(size(secrets) = 0, text, {rebuilt})", secrets=self._spans()))
+        return F.expr(let(f"if(size(secrets) = 0, text, {rebuilt})", secrets=self._spans(with_names=False)))
 
-    def _spans(self) -> str:
+    def _spans(self, with_names: bool) -> str:
         cases = " ".join(f"WHEN '{stratum}' THEN {double(cutoff)}" for stratum, cutoff in self.cutoffs.items())
         cutoff = f"CASE candidate.stratum {cases} ELSE {double(_LEVELS[0])} END" if cases else double(_LEVELS[0])
         passed = f"filter({_candidates()}, candidate -> candidate.p_value >= {cutoff})"
         by_tests = f"transform({passed}, candidate -> {_span(RANDOM, 'candidate.start', 'candidate.end')})"
-        same = "found[other].start = span.start AND found[other].end = span.end"
-        repeats = f"exists(sequence(greatest(i - {len(PATTERNS)}, 0), i - 1), other -> {same})"
         return let(
-            f"filter(found, (span, i) -> span.kind != '{RANDOM}' OR i = 0 OR NOT {repeats})",
-            found=f"sort_array(concat({', '.join(map(_pattern_spans, PATTERNS))}, {by_tests}))",
+            f"filter(found, (span, i) -> span.kind != '{RANDOM}' OR i = 0 OR covered[i - 1] < span.end)",
+            found=f"sort_array(concat({', '.join(_pattern_spans(kind, with_names) for kind in PATTERNS)}, {by_tests}))",
+            covered=running("found.end", "greatest({}, {})".format),
         )
 
 
@@ -111,10 +113,11 @@ def _span(kind: str, start: str, end: str) -> str:
     return f"struct({start} AS start, {[*PATTERNS, RANDOM].index(kind)} AS rank, '{kind}' AS kind, {end} AS end)"
 
 
-def _pattern_spans(kind: str) -> str:
+def _pattern_spans(kind: str, with_names: bool) -> str:
     pattern, group, least = PATTERNS[kind]
-    start = f"hit.end - length(regexp_extract(hit.value, {text(pattern)}, {group}))"
-    return f"filter({_matches(pattern, _span(kind, start, 'hit.end'))}, span -> span.end - span.start >= {least})"
+    size = f"length(regexp_extract(hit.value, {text(pattern)}, {group}))"
+    span = _span(kind, f"hit.end - {'length(hit.value)' if with_names else size}", "hit.end")
+    return f"filter({_matches(pattern, f'if({size} >= {least}, {span}, NULL)')}, span -> span IS NOT NULL)"
 
 
 def _candidates() -> str:

@@ -38,7 +38,8 @@ def test_recall_scores_and_ties_across_many_tiles(spark, cloud, monkeypatch):
     expected = by_brute_force(cloud, range(0, 1500, 10), 5)
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert np.mean([got[:3] == wanted[:3] for got, wanted in zip(found, expected)]) > 0.99
-    assert [row.score for row in found] == pytest.approx([math.sumprod(cloud[q], cloud[n]) for q, _, n, _ in found], 1e-12)
+    exact = [math.sumprod(cloud[row.query_id], cloud[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, rel=1e-12)
 
 
 def test_estimates_from_the_bits_are_unbiased_and_have_the_stated_error(spark, cloud):

@@ -38,7 +38,8 @@ def test_pieces_fill_the_sequences_and_restore_every_document(odd_documents, odd
     assert order == sorted(order)
 
     sequences = sorted(assemble_sequences(packed, 200, pad_id=7).collect())
-    assert np.frombuffer(b"".join(row.ids for row in sequences), ID_TYPE).tolist() == stream + [7] * (-len(stream) % 200)
+    padding = [7] * (-len(stream) % 200)
+    assert np.frombuffer(b"".join(row.ids for row in sequences), ID_TYPE).tolist() == stream + padding
     assert [doc_id for row in sequences for doc_id in row.doc_ids] == [piece.doc_id for piece in pieces]
 
 

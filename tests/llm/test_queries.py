@@ -50,7 +50,7 @@ def test_digests_and_folds_of_one_document(spark, corpus_dir, odd_rows, rated_ro
         return {row.doc_id: row for row in rows if row.doc_id is not None}
 
     text = rated_rows[1]["text"]
-    ids, value = ids_of(text), f"assign:{text.index('made-up')}:{text.index('made-up') + 7}"
+    ids, value = ids_of(text), f"assign:{text.index('token')}:{text.index('made-up') + 7}"
     spans = f"{value},random:{len(text) - 24}:{len(text)}"
     assert result(queries.scan_secrets)[LEAKY_ID][1:] == (1, 0, 0, hashlib.sha256(value.encode()).hexdigest(), spans)
     assert result(queries.export_token_records)[LEAKY_ID][2:] == (len(ids) + 1, zlib.crc32(as_bytes([*ids, 2])))
@@ -107,3 +107,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, rated_rows,
 
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+def test_stages_with_nothing_to_learn_from_drop_only_texts_without_a_letter(spark, tmp_path):
+    rows = [document(number, text, None, None) for number, text in enumerate([None, "123", "some words", "more"])]
+    pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect()
+    assert {piece.doc_id for piece in pieces} == {2, 3}

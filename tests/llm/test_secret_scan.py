@@ -35,9 +35,9 @@ ORDINARY = (
 )
 
 
-def spans_by_python(text):
+def spans_by_python(text, values_only=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(group if values_only else 0), rank, kind, match.end())
         for rank, (kind, (pattern, group, least)) in enumerate(KNOWN_FORMS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,9 +47,9 @@ def spans_by_python(text):
 
 def redacted_by_python(text, spans):
     parts, reach = [], 0
-    for span in spans:
-        parts += [text[reach : span.start], "[SECRET]"] if span.start >= reach else []
-        reach = max(reach, span.end)
+    for start, _, _, end in sorted(spans_by_python(text, True) + [span for span in spans if span.kind == "random"]):
+        parts += [text[reach:start], "[SECRET]"] if start >= reach else []
+        reach = max(reach, end)
     return text and "".join(parts) + text[reach:]
 
 
@@ -89,7 +89,8 @@ def test_a_length_class_that_is_full_of_identifiers_gets_a_stricter_cutoff(spark
     draw, words = random.Random(5), "Get Set User Id Name List Item Map To By Key Of Node Url Api V2 Db Row".split()
     names = {name[:22] for _ in range(1500) for name in ["".join(draw.choices(words, k=11))]}
     keys = {*random_keys("base62", 22, 300), *random_keys("base62", 64, 300)}
-    (scanner, strict), (_, lenient) = (reported(spark, [*names, *keys], false_discovery_rate=rate) for rate in (0.05, 1))
+    scanner, strict = reported(spark, [*names, *keys])
+    _, lenient = reported(spark, [*names, *keys], false_discovery_rate=1)
     assert scanner.cutoffs["base62:20"] > scanner.cutoffs["base62:64"] == 0.001
     assert len(names & set(strict)) < len(names & set(lenient)) / 2
     assert len(keys & set(strict)) > 0.85 * len(keys)

@@ -53,7 +53,8 @@ def expected_groups(with_near_copies):
     rows = [(row["doc_id"], fingerprint_by_python(row["text"])) for row in with_near_copies]
     groups = groups_by_all_pairs({value for _, value in rows}, 2)
     assert max(map(len, groups.values())) > 5
-    least = {key: min((n for n, value in rows if value in group and n is not None), default=None) for key, group in groups.items()}
+    ids = {key: [n for n, value in rows if value in group and n is not None] for key, group in groups.items()}
+    least = {key: min(members, default=None) for key, members in ids.items()}
     return [(doc_id, value, least[value]) for doc_id, value in rows]
 
 
@@ -89,13 +90,14 @@ def test_split_buckets_and_broadcast_trees_lose_no_link(spark, monkeypatch, tigh
 
 def test_groups_equal_brute_force(spark, with_near_copies, expected_groups, tight_limits):
     groups = near_duplicate_groups(as_table(spark, with_near_copies)).collect()
-    assert in_any_order((doc_id, value % 2**64, least) for doc_id, value, least in groups) == in_any_order(expected_groups)
+    assert in_any_order((n, value % 2**64, least) for n, value, least in groups) == in_any_order(expected_groups)
 
 
 def test_exactly_one_whole_row_of_each_group_stays(spark, with_near_copies, expected_groups):
     documents = as_table(spark, with_near_copies)
     kept = drop_near_duplicates(documents)
-    leaders = {(*row.values(), *CLASHING) for row, (n, _, least) in zip(with_near_copies, expected_groups) if n == least}
+    rows = zip(with_near_copies, expected_groups)
+    leaders = {(*row.values(), *CLASHING) for row, (doc_id, _, least) in rows if doc_id == least}
     assert kept.columns == documents.columns and in_any_order(kept.collect()) == in_any_order(leaders)
 
 

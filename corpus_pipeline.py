@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import held_out, read_documents, read_quality_labels
-from haulcast.llm.language_id import fit_language_model
+from haulcast.llm.language_id import fit_language_model, has_letter
 from haulcast.llm.packing import pack_documents
 from haulcast.llm.quality_classifier import fit_quality_classifier
 from haulcast.llm.queries import CLASSIFIER_FOLDS, MIN_QUALITY_SCORE, SEQUENCE_END_ID
@@ -21,15 +21,18 @@ MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is unclear, among them null texts and texts without a letter."""
+    """Drop the documents whose language is unclear, among them null texts and texts without a letter.
+
+    If no document states a language to learn from, only those without a letter go.
+    """
     model = fit_language_model(docs.where(~held_out(CLASSIFIER_FOLDS)))
-    return docs.where(model.identify()["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where(model.identify()["score"] >= MIN_LANGUAGE_SCORE if model.languages else has_letter())
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labels of these same documents, rates as poor."""
-    labels = read_quality_labels(spark, sf_dir).where(~held_out(CLASSIFIER_FOLDS))
-    return docs.where(fit_quality_classifier(docs, labels).score() >= MIN_QUALITY_SCORE)
+    """Drop the documents that a classifier, trained on their own labels, rates as poor. Without labels none go."""
+    classifier = fit_quality_classifier(docs, read_quality_labels(spark, sf_dir).where(~held_out(CLASSIFIER_FOLDS)))
+    return docs.where(classifier.score() >= MIN_QUALITY_SCORE) if classifier.examples else docs
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.functions.expressions import array, day, named
+from haulcast.functions.expressions import array, day, named, records, text
 from haulcast.functions.months import Month
 from haulcast.models.cities import city_mentions
 from haulcast.models.features import EQUIPMENT_FEATURES, GEO_FEATURES, MODEL_FEATURES, MODEL_INPUTS, ready_for_fitting
 from haulcast.models.folds import fit_ridge_by_fold, with_equipment_baseline_by_fold
 from haulcast.models.linear import DEFAULT_ALPHA, RateModel, fit_ridge, score_models, summarise_training
+from haulcast.models.scenarios import fit_shipment_defaults
 from haulcast.models.screening import DEFAULT_SPLIT, TimeSplit, usable_loads
 from haulcast.operators.joins import Lookup
 from haulcast.operators.metrics import error_metrics, score
@@ -29,6 +30,14 @@ FEATURE_GROUPS = {
     "quote": ("quote_signal",),
     "equipment": EQUIPMENT_FEATURES,
 }
+# The inputs that a what-if request does not state.
+_HIDDEN_INPUTS = {
+    "none": (),
+    "coordinates": COORDINATES,
+    "market_index": ("market_index",),
+    "quote_signal": ("quote_signal",),
+    "all": (*COORDINATES, "market_index", "quote_signal"),
+}
 
 
 def rolling_origin_backtest(
@@ -52,7 +61,8 @@ def rolling_origin_backtest(
     results = []
     if sizes:
         training = tagged(ready_for_fitting(loads), before)
-        priced = with_equipment_baseline_by_fold(training, fit_ridge_by_fold(training, alpha).price(tagged(loads, within)))
+        by_model = fit_ridge_by_fold(training, alpha).price(tagged(loads, within))
+        priced = with_equipment_baseline_by_fold(training, by_model)
         baseline_mae = error_metrics("mae", predicted="equipment_rate_per_mile")["mae"]
         errors = priced.groupBy("fold").agg(*named(**error_metrics("mae", "rmse", "r2"), baseline_mae=baseline_mae))
         results = [(str(month), *sizes[month], *row[1:]) for month, row in zip(sizes, sorted(errors.collect()))]
@@ -111,3 +121,24 @@ def feature_group_ablation(
         [(group, len(kept[group]), errors.mae, errors.rmse, errors.r2) for group, errors in scores.items()],
         "dropped_group string, feature_count int, mae double, rmse double, r2 double",
     )
+
+
+def scenario_fallback_backtest(
+    spark: SparkSession, data_dir: str, *, alpha: float = DEFAULT_ALPHA, split: TimeSplit = DEFAULT_SPLIT
+) -> DataFrame:
+    """Measure what scenario prices lose by lacking inputs, by giving the holdout loads the defaults instead."""
+    history = read_table(spark, data_dir, "load_history")
+    training, unstated = split.training(history), _HIDDEN_INPUTS["all"]
+    model, defaults = run_together(spark, lambda: fit_ridge(training, alpha), lambda: fit_shipment_defaults(training))
+    renamed = {name: f"true_{name}" for name in (*unstated, "predicted_rate")}
+    both = defaults.complete(model.price(split.holdout(history)).withColumnsRenamed(renamed))
+    variants = records(
+        {"hidden_input": text(label), **{name: name if name in hidden else renamed[name] for name in unstated}}
+        for label, hidden in _HIDDEN_INPUTS.items()
+    )
+    priced = model.price(both.selectExpr(*both.drop(*unstated).columns, variants))
+    errors = error_metrics("holdout_rows", "mae", "rmse", "predicted_mean")
+    measures = named(**errors, mean_shift="avg(abs(predicted_rate - true_predicted_rate))")
+    labels = local_table(spark, zip(_HIDDEN_INPUTS), "hidden_input string")
+    measured = labels.join(priced.groupBy("hidden_input").agg(*measures), "hidden_input", "left")
+    return measured.fillna({"holdout_rows": 0})

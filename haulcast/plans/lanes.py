@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.functions.expressions import double, named
 from haulcast.functions.months import SCENARIO_MONTH, Month
-from haulcast.models.screening import rated_loads
+from haulcast.models.screening import rated_loads, usable_loads
+from haulcast.operators.comparables import closest_earlier_loads
 from haulcast.operators.joins import Lookup
 from haulcast.operators.quantiles import median, quartiles, summarise
 from haulcast.plans.scoring import checked_prices, scenario_pricing
 from haulcast.runtime import materialize, run_together
 from haulcast.sources.releases import publishing
-from haulcast.sources.schemas import ROUTE
-from haulcast.sources.tables import read_table
+from haulcast.sources.schemas import COORDINATES, LOAD_TABLES, ROUTE
+from haulcast.sources.tables import read_table, read_tables
 
 _SERVICE = [*ROUTE, "equipment"]
 
@@ -53,6 +54,50 @@ def lane_rate_calendar(
         return release.write_table("lane_rate_calendar", calendar)
 
 
+def matched_lane_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain a monthly price index from like-for-like lanes, to tell real price moves from changes in the mix of loads.
+
+    A month's ratio is the geometric mean of the changes in median rate per mile of the lanes that also ran in the
+    month before, weighted by their loads in both. The windows see one row per month, or per month of one lane.
+    """
+    loads = rated_loads(read_table(spark, data_dir, "load_history")).dropna(subset=_SERVICE)
+    dated = loads.selectExpr("*", "left(string(load_date), 7) AS load_month")
+    along = f"OVER (PARTITION BY {', '.join(_SERVICE)} ORDER BY load_month)"
+    steps = summarise(dated, [*_SERVICE, "load_month"], loads="count(*)", rate=median("rate_per_mile")).selectExpr(
+        "*",
+        f"lag(load_month) {along} AS since",
+        f"loads + lag(loads) {along} AS weight",
+        f"ln(rate) - ln(lag(rate) {along}) AS change",
+    )
+    links = steps.groupBy("load_month", "since").agg(
+        *named(loads="sum(loads)", lanes="count(*)", change="sum(weight * change) / sum(weight)")
+    )
+    months = links.groupBy("load_month").agg(*named(load_count="sum(loads)", link="max(struct(since, lanes, change))"))
+    step = "if(link.since = lag(load_month) OVER (ORDER BY load_month), link, NULL) AS step"
+    return months.selectExpr("*", step).selectExpr(
+        "load_month",
+        "load_count",
+        "coalesce(step.lanes, 0) AS matched_lanes",
+        "exp(step.change) AS price_ratio",
+        "100 * exp(sum(coalesce(step.change, 0)) OVER (ORDER BY load_month)) AS price_index",
+    )
+
+
+def comparable_loads(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """For each new load, find the closest earlier loads with the same trailer kind and the price that each suggests."""
+    history, loads = read_tables(spark, data_dir, LOAD_TABLES).values()
+    needed = ["row_no", "load_date", "equipment", *COORDINATES]
+    known = rated_loads(history).select(*needed, "rate_per_mile").dropna(subset=needed)
+    return closest_earlier_loads(usable_loads(loads).select(*needed, "distance").dropna(), known, count).selectExpr(
+        "row_no",
+        "place",
+        "other.row_no AS history_row_no",
+        "other.load_date AS history_date",
+        "gap_miles",
+        "other.rate_per_mile * distance AS implied_rate",
+    )
+
+
 def rate_outliers(spark: SparkSession, data_dir: str, *, low: float = 1.0, high: float = 5.0) -> DataFrame:
     """List loads with an extreme rate per mile beside their lane's median, to tell errors from dear lanes."""
     loads = rated_loads(read_table(spark, data_dir, "load_history"))

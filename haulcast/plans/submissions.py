@@ -12,7 +12,7 @@ from haulcast.functions.values import decimal_number, is_close, real_day
 from haulcast.operators.joins import Lookup
 from haulcast.sources.releases import Draft, publishing
 from haulcast.sources.schemas import PRICE_FILE_COLUMNS, SCENARIO_FILE_COLUMNS
-from haulcast.sources.tables import read_csv, read_table, read_tables, scan_csv
+from haulcast.sources.tables import read_exact_csv, read_table, read_tables
 
 RATE_FAULTS = ("null_ids", "duplicate_ids", "missing_ids", "extra_ids", "invalid_rates", "non_positive_rates")
 SCENARIO_FAULTS = (
@@ -30,13 +30,14 @@ _SHIPMENT_NUMBERS = ("distance", "weight")
 
 def check_submitted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each submitter's prices: exactly the expected loads, once each, with positive rates."""
-    return _rate_findings(read_table(spark, data_dir, "submitted_rates"), _expected_ids(spark, data_dir))
+    submitted, loads = read_tables(spark, data_dir, ("submitted_rates", "loads_to_score")).values()
+    return rate_findings(submitted, expected_ids(loads))
 
 
 def check_rate_file(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
     """Check one CSV file of prices against the loads to be priced; stops with the reason if it is refused."""
     rows = _read_submission(spark, csv_path, PRICE_FILE_COLUMNS).withColumn("submitter", F.lit(csv_path))
-    findings = _rate_findings(rows, _expected_ids(spark, data_dir))
+    findings = rate_findings(rows, expected_ids(read_table(spark, data_dir, "loads_to_score")))
     _refuse_unless_passed(csv_path, findings.first(), RATE_FAULTS)
     return findings
 
@@ -87,9 +88,9 @@ def _only_request(requests: DataFrame) -> int:
 def _read_submission(
     spark: SparkSession, csv_path: str, columns: Iterable[str], optional_first: str | None = None
 ) -> DataFrame:
-    if scan_csv(spark, csv_path).columns not in ([*columns], [optional_first, *columns]):
+    rows = read_exact_csv(spark, csv_path)
+    if rows.columns not in ([*columns], [optional_first, *columns]):
         raise DataQualityError(f"{csv_path} is refused: its header must be exactly {','.join(columns)}")
-    rows = read_csv(spark, csv_path)
     if rows.isEmpty():
         raise DataQualityError(f"{csv_path} is refused: it has no rows")
     return rows
@@ -102,12 +103,13 @@ def _refuse_unless_passed(csv_path: str, finding: Row, faults: tuple[str, ...])
         raise DataQualityError(f"{csv_path} is refused: {', '.join(reasons)}")
 
 
-def _expected_ids(spark: SparkSession, data_dir: str) -> Lookup:
-    loads = read_table(spark, data_dir, "loads_to_score")
+def expected_ids(loads: DataFrame) -> Lookup:
+    """The ids that a price file for these loads must have."""
     return Lookup.of(loads.selectExpr("load_id", "true AS expected").dropna().distinct())
 
 
-def _rate_findings(submitted: DataFrame, expected: Lookup) -> DataFrame:
+def rate_findings(submitted: DataFrame, expected: Lookup) -> DataFrame:
+    """Per submitter of prices as text: the ``RATE_FAULTS``, and whether the file has ``passed``."""
     expected_rows = f"{expected.table.count()}L"
     per_id = (
         submitted.selectExpr("submitter", "load_id", f"{decimal_number('predicted_rate')} AS rate")
@@ -130,20 +132,21 @@ def _rate_findings(submitted: DataFrame, expected: Lookup) -> DataFrame:
 
 def _check_scenarios(release: Draft, submitted: DataFrame, requests: DataFrame, month: Month) -> DataFrame:
     """Write the findings and the daily rates of the accepted scenarios; return the findings."""
-    typed = submitted.selectExpr(
-        "scenario_id",
-        *_SHIPMENT_TEXTS,
-        *(f"{decimal_number(name)} AS {name}" for name in (*_SHIPMENT_NUMBERS, "predicted_rate")),
-        f"{real_day('load_date')} AS load_date",
-    )
-    findings = release.write_table("findings", _scenario_findings(typed, requests, month))
-    accepted = Lookup.of(findings.where("passed").select("scenario_id")).join(typed, ["scenario_id"], "semi")
+    findings = release.write_table("findings", scenario_findings(submitted, requests, month))
+    passed = Lookup.of(findings.where("passed").select("scenario_id"))
+    accepted = passed.join(_typed(submitted), ["scenario_id"], "semi")
     daily_rates = accepted.select("scenario_id", "load_date", "predicted_rate").orderBy("scenario_id", "load_date")
     release.write_csv("daily_rates", daily_rates)
     return findings
 
 
-def _scenario_findings(typed: DataFrame, requests: DataFrame, month: Month) -> DataFrame:
+def _typed(submitted: DataFrame) -> DataFrame:
+    numbers = (f"{decimal_number(name)} AS {name}" for name in (*_SHIPMENT_NUMBERS, "predicted_rate"))
+    return submitted.selectExpr("scenario_id", *_SHIPMENT_TEXTS, *numbers, f"{real_day('load_date')} AS load_date")
+
+
+def scenario_findings(submitted: DataFrame, requests: DataFrame, month: Month) -> DataFrame:
+    """Per scenario that was requested or handed in as text: the ``SCENARIO_FAULTS``, and whether it has ``passed``."""
     first_row = f"min(struct(row_no, {', '.join((*_SHIPMENT_TEXTS, *_SHIPMENT_NUMBERS))}))"
     asked = Lookup.of(requests.groupBy("scenario_id").agg(*named(request=first_row)))
     differences = [f"NOT {name} <=> request.{name}" for name in _SHIPMENT_TEXTS]
@@ -159,7 +162,7 @@ def _scenario_findings(typed: DataFrame, requests: DataFrame, month: Month) -> D
     )
     nothing_handed_in = dict.fromkeys(("row_count", *SCENARIO_FAULTS), 0) | {"missing_days": month.length}
     return (
-        asked.join(typed, ["scenario_id"])
+        asked.join(_typed(submitted), ["scenario_id"])
         .groupBy("scenario_id")
         .agg(*counts)
         .join(asked.table.selectExpr("scenario_id", "true AS requested"), "scenario_id", "full")

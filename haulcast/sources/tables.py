@@ -49,7 +49,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """``scenario_inputs``, with ``unreadable_weight`` holding the text of a weight that is not a whole number."""
-    unreadable = f"if({whole_number('weight')} IS NULL AND lower(trim(weight)) NOT IN ('', 'nan'), string(weight), NULL)"
+    is_stated = "lower(trim(weight)) NOT IN ('', 'nan')"
+    unreadable = f"if({is_stated} AND {whole_number('weight')} IS NULL, string(weight), NULL)"
     stored = _stored_table(spark, data_dir, "scenario_inputs")
     return _as_declared(stored, "scenario_inputs", f"{unreadable} AS unreadable_weight")
 
@@ -111,30 +112,38 @@ def read_csv(spark: SparkSession, path: str, file_no: str | None = None) -> Data
     ``file_no`` names a column in which to number the files, unless they have that column.
     """
     with _reading(spark, path):
-        rows = _with_file_order(scan_csv(spark, path))
+        rows = _with_file_order(_scan_csv(spark, path))
         rows = materialize(rows) if "row_no" in rows.columns else with_positions(rows, list(_FILE_ORDER), "row_no").rows
     if file_no and file_no not in rows.columns:
         rows = Lookup.of(with_positions(rows.select("_file").distinct(), ["_file"], file_no).rows).join(rows, ["_file"])
     return rows.drop(*_FILE_ORDER)
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_exact_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Just the columns of a CSV file, read once. A quoted empty field is the empty text, as the library writes it."""
+    with _reading(spark, path):
+        return materialize(_scan_csv(spark, path, keep_empty_text=True))
+
+
+def _scan_csv(spark: SparkSession, path: str, keep_empty_text: bool = False) -> DataFrame:
     """The text columns that a CSV header names; ``date`` is returned as ``load_date``, and empty fields as null.
 
     Quoted fields may span lines. A line with too few fields keeps only its identifiers, since its last value may be
     cut off, and so the jobs quarantine it. A line with too many fields fails the read.
     """
+    # Spark takes a quoted empty field for null unless some other text stands for null.
+    options = CSV_OPTIONS | {"enforceSchema": False, "nullValue": "\0null\0" if keep_empty_text else ""}
     with _reading(spark, path):
         # Files whose fields span lines cannot be split, so they are read that way only if a line leaves a quote open.
         open_quotes = spark.read.text(path).where("""(length(value) - length(replace(value, '"', ''))) % 2 = 1""")
-        read = partial(spark.read.csv, path, multiLine=not open_quotes.isEmpty(), enforceSchema=False, **CSV_OPTIONS)
+        read = partial(spark.read.csv, path, multiLine=not open_quotes.isEmpty(), **options)
         header = read()
         names = header.columns
         rows = read(schema=header.schema.add("_misfit", "string"), columnNameOfCorruptRecord="_misfit")
     too_long = f"size({csv_fields('_misfit')}) > {len(names)}"
     is_whole = F.expr(f"if({too_long}, raise_error(concat('too many fields in: ', _misfit)), _misfit IS NULL)")
     values = {name: F.col(f"`{name.replace('`', '``')}`") for name in names}
-    rows = rows.select(*(F.when(is_whole | (name in _IDENTIFIERS), value).alias(name) for name, value in values.items()))
+    rows = rows.select(*(F.when(is_whole | (name in _IDENTIFIERS), values[name]).alias(name) for name in names))
     return rows if "load_date" in names else rows.withColumnRenamed("date", "load_date")
 
 

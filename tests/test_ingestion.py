@@ -95,7 +95,8 @@ def drop_file(tmp_path):
 @pytest.fixture
 def ingest(spark, tmp_path):
     def stored_after(folder):
-        stored = ingest_load_files(spark, "", csv_dir=str(tmp_path / folder), output_dir=str(tmp_path / "out")).collect()
+        folders = {"csv_dir": str(tmp_path / folder), "output_dir": str(tmp_path / "out")}
+        stored = ingest_load_files(spark, "", **folders).collect()
         assert {(row.status, row.distance, row.posted_rate) for row in stored} == {("ok", 400, 900)}
         return sorted((row.file_name.split(f"{tmp_path}/")[1], row.row_no, row.load_id) for row in stored)
 

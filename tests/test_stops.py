@@ -21,16 +21,22 @@ ROWS_FROM_ALMOST_NOTHING = {
     "check_submitted_rates": 0,
     "check_submitted_scenarios": 0,
     "city_rate_effects": 0,
+    "comparable_loads": 0,
+    "explain_prices": 0,
+    "explore_history": 17,
     "extra_trees_holdout": 0,
+    "flag_unfamiliar_loads": 0,
     "history_vs_scoring_histograms": 120,
     "ingest_load_files": 0,
     "input_drift": 8,
     "market_regions": 0,
+    "matched_lane_price_index": 0,
     "nearest_known_city": 0,
     "prediction_intervals": 0,
     "prediction_summary": 0,
     "rate_by_weekday": 7,
     "rolling_origin_backtest": 0,
+    "scenario_fallback_backtest": 5,
     "score_loads": 0,
     "stream_daily_market_index": 0,
     "stream_error_monitor": 0,

@@ -79,7 +79,8 @@ def textbook_boosting(bins, labels, fitted, sizes):
         residuals, leaves, before = labels - prices, [np.ones(len(labels), bool)], 0
         while before < len(leaves) < sizes.max_leaves:
             before, parts = len(leaves), [leaf & fitted for leaf in leaves]
-            cuts = [best_cut(bins[x], residuals[x], np.ones(x.sum()), sizes.min_leaf_rows, sizes.l2_penalty) for x in parts]
+            limits = sizes.min_leaf_rows, sizes.l2_penalty
+            cuts = [best_cut(bins[part], residuals[part], np.ones(part.sum()), *limits) for part in parts]
             for number in sorted(range(before), key=lambda n: -cuts[n][0])[: sizes.max_leaves - before]:
                 gain, feature, cut = cuts[number]
                 if gain > 0:
@@ -163,7 +164,8 @@ def test_boosted_trees_keep_their_sizes_and_never_raise_the_training_error(spark
 
 
 def test_rare_values_and_narrow_ranges_get_bins_of_their_own(spark):
-    columns = ("double(id = 0) AS rare_one", "double(id > 0) AS rare_zero", "double(id) AS x", "id / 5000 - 118.5D AS lon")
+    rare = ("double(id = 0) AS rare_one", "double(id > 0) AS rare_zero")
+    columns = (*rare, "double(id) AS x", "id / 5000 - 118.5D AS lon")
     edges = fit_bin_edges(spark.range(5000).selectExpr(*columns))
     assert edges["rare_one"].tolist() == edges["rare_zero"].tolist() == [0.5]
     assert len(edges["x"]) == len(edges["lon"]) == 255 and np.diff(edges["x"]).max() == 20

@@ -4,6 +4,9 @@ A token sequence is the byte-pair encoding of its text exactly if every two neig
 by themselves, they would stay those two tokens. So each prefix of a word has just one possible last token. An
 Aho-Corasick automaton lists the tokens that are suffixes of the prefix; the right one is compatible with the last
 token of what precedes it. Following these last tokens back from the end of the word gives its ids.
+
+Odd input: a null or empty text has no ids and decodes to ''. A text or word of any length is encoded whole. Each row is
+encoded by itself, so repeats get equal results and an empty table gives none. No other column is read.
 """
 
 import json

@@ -4,6 +4,10 @@ The kernel of two texts is the number of character n-grams, of all lengths from
 in both (a blended spectrum), normalised so that a text's kernel with itself is 1. N-grams are hashed into a fixed
 number of bits, which makes a batch of kernels one matrix product. One kernel ridge regression per language tells
 it from the rest, restricted to the span of a few landmark texts (the Nyström method).
+
+Odd input: a null text or one without a letter is ``und``, and a long one counts with all its n-grams. Rows with a null
+language are identified but teach nothing. Repeated rows get equal results, and tied languages go by name. After
+training on an empty table all texts are ``und``. No column but ``text`` enters a prediction.
 """
 
 from collections.abc import Iterator

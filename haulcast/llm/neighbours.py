@@ -3,6 +3,10 @@
 A vector's offset from the corpus mean is rotated at random, and only the signs are kept. With one correction scalar
 these bits give an unbiased estimate of any inner product, and with a second one a bound on its error. A vector is
 scored exactly only if its upper bound reaches the query's best exact scores, so no shortlist length has to be tuned.
+
+Odd input: rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite value, take no part.
+A repeated id counts once, and ties go to the smaller id. An empty index or no queries give no rows. Other columns are
+ignored.
 """
 
 import math

@@ -3,6 +3,10 @@
 Each document's tokens are hashed into a count vector, which is projected to a few dimensions. A Hilbert curve
 through that space puts the documents in an order in which neighbours tend to be alike. They are laid end to end
 in that order and cut every ``length`` tokens, so only the very last sequence needs padding.
+
+Odd input: a null or empty text is one piece with the end id, and a long one spans as many sequences as it needs. Equal
+keys are ordered by id, null last, and repeated rows are all packed. An empty table gives no pieces. Other columns are
+ignored.
 """
 
 from collections.abc import Iterator

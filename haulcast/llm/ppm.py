@@ -7,6 +7,10 @@ from the next shorter one. Below the empty context, all bytes that remain are eq
 The trie is a table with one row per node. A ``node`` is its path as a number: a 1 and then the bytes, so that the
 parent is ``node >> 8`` and the root is 1. Whatever follows a context also follows its suffix, so exclusion only
 rescales the shorter context by a factor that the longer one fixes. That factor is stored with the escape.
+
+Odd input: a null or blank text is the end byte alone, and a long one is coded whole. Repeated rows are counted and
+scored each time, and a null id stays null. An empty table trains the uniform model and scores to no rows. Other columns
+are ignored.
 """
 
 import math

@@ -6,6 +6,10 @@ Counts are damped and scaled to length 1, so that long and short texts score ali
 
 Training is parallel by parameter mixing: each shard of examples runs the per-coordinate updates of McMahan et al.
 (2013) from the common state, and the shards' states are averaged into the next one.
+
+Odd input: a null or blank text is scored by the intercept, and a long one by all its words. Repeated rows get equal
+scores and teach once; rows without an id are scored but teach nothing. With an empty table or no labels, every score is
+0.5. No column but ``text`` enters a score.
 """
 
 import math

@@ -6,6 +6,10 @@ by that group, and a group without outliers loses nothing.
 
 A sketch is a table of counts in logarithmic buckets (DDSketch). Sketches merge by adding counts, so those of
 partitions, sources or whole crawls can be combined in any order with the same result.
+
+Odd input: a null, empty or blank text has all counts 0 and breaks the rule ``no_words``; a long one is measured whole.
+A null language or source is a group of its own, a null id stays null, and repeated rows count each time. An empty table
+gives no rows. Other columns are ignored.
 """
 
 import math

@@ -1,6 +1,7 @@
 """SQL expressions that test whether a string could be random symbols of some encoding.
 
-Each test gives a p-value: about uniform for random strings, and close to 0 for words, paths and patterns.
+Each test gives a p-value: about uniform for random strings, and close to 0 for words, paths and patterns. The string
+is never split into its characters, so even a blob of many megabytes needs little memory.
 """
 
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -36,7 +37,8 @@ def battery(token: str, encoding: str) -> str:
         tested=token,
         alphabet=f"map({alphabets})[{encoding}]",
         n="double(length(tested))",
-        codes="transform(split(tested, ''), symbol -> instr(alphabet, symbol) - 1)",
+        half="int(length(alphabet) div 2)",
+        counts="transform(split(alphabet, ''), symbol -> n - length(replace(tested, symbol, '')))",
     )
 
 
@@ -51,7 +53,7 @@ def _symbol_uniformity() -> str:
     Short strings leave most cells empty. The statistic is therefore compared with the chi-squared law that has its
     mean, variance and skewness at this length.
     """
-    squares = _sum("split(alphabet, '')", "pow(n - length(replace(tested, item, '')), 2)")
+    squares = _sum("counts", "item * item")
     return let(
         _chi_squared_tail("greatest(fitted + standard * sqrt(2 * fitted), 0)", "fitted"),
         free="length(alphabet) - 1",
@@ -75,12 +77,12 @@ def _class_uniformity() -> str:
 
 def _runs() -> str:
     """The Wald-Wolfowitz test of the runs of symbols from the lower and the upper half of the alphabet."""
-    changes = _sum("sequence(1, size(sides) - 1)", "abs(sides[item] - sides[item - 1])")
     return let(
-        f"if(due <= 1, 0D, {_both_tails(f'({changes} - due) / sqrt(due * (due - 1) / (n - 1))')})",
-        sides="transform(codes, code -> int(2 * code >= length(alphabet)))",
-        high=_sum("sides", "item"),
-        due="2 * high * (n - high) / n",
+        f"if(due <= 1, 0D, {_both_tails('(changes - due) / sqrt(due * (due - 1) / (n - 1))')})",
+        sides="translate(tested, alphabet, concat(repeat('0', half), repeat('1', half)))",
+        changes="n - length(replace(sides, '01', '')) / 2 - length(replace(sides, '10', '')) / 2",
+        high="length(replace(sides, '0', ''))",
+        due="2 * (n - high) * high / n",
     )
 
 
@@ -89,14 +91,15 @@ def _serial() -> str:
 
     A symbol counts by its place within its half of the alphabet, which makes this test independent of the runs.
     """
-    products = _sum("sequence(1, size(centred))", "centred[item - 1] * centred[item % size(centred)]")
-    standard = f"({products} / spread + 1 / (n - 1)) * (n - 1) / sqrt(n * (n - 3) / (n + 1))"
+    place = "((instr(alphabet, string(substring(ring, {}, 1))) - 1) % half)"
+    products = _sum("sequence(1, int(n))", f"{place.format('item')} * {place.format('item + 1')}")
+    standard = f"(({products} - by_chance) / spread + 1 / (n - 1)) * (n - 1) / sqrt(n * (n - 3) / (n + 1))"
+    plain, squared = (_sum(f"transform(counts, (times, i) -> times * pow(i % half, {k}))", "item") for k in (1, 2))
     return let(
-        f"if(spread = 0, 0D, {_both_tails(standard)})",
-        places="transform(codes, code -> code % (length(alphabet) div 2))",
-        centre=f"{_sum('places', 'item')} / n",
-        centred="transform(places, place -> place - centre)",
-        spread=_sum("centred", "item * item"),
+        f"if(spread <= 0, 0D, {_both_tails(standard)})",
+        ring="binary(concat(tested, left(tested, 1)))",
+        by_chance=f"pow({plain}, 2) / n",
+        spread=f"{squared} - by_chance",
     )
 
 

@@ -7,6 +7,9 @@ A record is framed as in the TFRecord format, all numbers little-endian::
 The payload is one document's ids, 16 bits each if the vocabulary allows and else 32. A release holds the record
 files, ``index.parquet`` and ``manifest.json``. Every task attempt writes a file of its own, and only files that
 the index names count, so failed, repeated and speculative tasks do no harm.
+
+Odd input: a null or empty text is a record of the end id alone, and a long one is one long record. Null ids come last,
+and repeated rows are all written. An empty table gives an empty index and no files. Other columns are ignored.
 """
 
 import re

@@ -5,6 +5,10 @@ tests in its inferred encoding, and counts as a secret if it passes. How well it
 whole corpus, for each encoding and length class, so that few of the reported strings are ordinary text.
 
 A span is a struct of ``start``, ``rank``, ``kind`` and ``end``, in code points from 0 with the end excluded.
+
+Odd input: a null or empty text has no spans, and a long one is scanned whole. Each row is scanned by itself, so repeats
+get equal spans, though each counts towards the cutoffs. An empty table gives the most lenient cutoffs. No column but
+``text`` is read.
 """
 
 import math

@@ -4,6 +4,10 @@ Copies are merged first, so only distinct fingerprints are searched. Two fingerp
 on at least one of ``radius + 1`` sets of bits, so each is put into that many buckets, and a bucket that is too full
 is split by the same rule. Buckets are gathered into shards of bounded size, and each shard becomes a BK-tree that
 its members search. The search is exact: every link lies within some shard.
+
+Odd input: null and blank texts have the fingerprint 0 and so form one group; a long text counts with all its shingles.
+A tied bit is 0. Repeated rows share a group, and a row without an id leads one only if no row in it has an id. An empty
+table gives no rows. Other columns are ignored, and kept when rows are dropped.
 """
 
 import math

@@ -117,6 +117,9 @@ def test_each_test_notices_its_own_kind_of_pattern(spark):
         due = 2 * high.sum() * (~high).sum() / len(key)
         standard = ((high[1:] != high[:-1]).sum() - due) / math.sqrt(due * (due - 1) / (len(key) - 1))
         assert encoding == "hex" and p_values[name] < 0.001
+        places = np.array([int(symbol, 16) % 8 for symbol in key])
+        serial = (np.corrcoef(places, np.roll(places, 1))[0, 1] * 23 + 1) / math.sqrt(24 * 21 / 25)
+        assert p_values.serial == pytest.approx(math.erfc(abs(serial) / math.sqrt(2)), abs=1e-4)
         assert p_values.runs == pytest.approx(math.erfc(abs(standard) / math.sqrt(2)), abs=1e-4)
 
 

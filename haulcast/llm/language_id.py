@@ -103,10 +103,11 @@ def fit_language_model(
     if not languages:
         return LanguageModel([], spark.sparkContext.broadcast(None), spectrum)
 
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for _, part in spectrum.presence(texts) for row in np.packbits(part, axis=1)])
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, present in (part for batch in batches for part in spectrum.presence(batch["text"])):
+            yield pa.record_batch({"bits": [row.tobytes() for row in np.packbits(present, axis=1)]})
 
-    chosen = examples.orderBy("draw").limit(landmarks).select(over_texts(packed, "text", "binary")).collect()
+    chosen = examples.orderBy("draw").limit(landmarks).mapInArrow(packed, "bits binary").collect()
     bit_sets = spark.sparkContext.broadcast(np.stack([np.frombuffer(bits, np.uint8) for (bits,) in sorted(chosen)]))
 
     def describe(batch: pa.RecordBatch) -> Summary:

@@ -91,7 +91,7 @@ def fit_language_model(
     penalty: float = 0.1,
     spectrum: Spectrum = Spectrum(),
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``. Rows with a null language or without a letter teach nothing.
+    """Learn ``lang`` from ``text``. Rows with a null language or without a letter teach nothing, repeats once.
 
     A hash picks about ``examples_per_language`` documents of each language, or all of a smaller one. The
     ``landmarks`` are picked from those, about equally many for each language; raise their number for more than
@@ -136,7 +136,8 @@ def _examples(documents: DataFrame, per_language: int) -> DataFrame:
     sized = documents.join(F.broadcast(local_table(documents.sparkSession, sizes, "lang string, size bigint")), "lang")
     drawn = sized.selectExpr("text", "lang", "(xxhash64(doc_id, text) / pow(2, 64) + 0.5D) * size AS draw")
     tasks = sum(min(size, per_language) for _, size in sizes) // 1000 + 1
-    return drawn.where((F.col("draw") <= per_language) & has_letter()).repartition(tasks)
+    sample = drawn.where((F.col("draw") <= per_language) & has_letter())
+    return sample.dropDuplicates(["lang", "draw"]).repartition(tasks)
 
 
 def _unit_rows(bit_sets: np.ndarray) -> np.ndarray:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from haulcast.functions.expressions import named
 from haulcast.llm.corpus import id_and_text
 from haulcast.llm.texts import byte_lengths, cuts, offsets_of, over_texts, owners, raw_bytes, row_sums, words_of
+from haulcast.operators.joins import Lookup
 from haulcast.runtime import materialize_measured
 
 SHARD_EXAMPLES = 2000
@@ -94,7 +95,8 @@ def fit_quality_classifier(
     """
     context = documents.sparkSession.sparkContext
     usable = labels.selectExpr("bigint(doc_id) AS doc_id", "double(label) AS label").dropna().where("label IN (0, 1)")
-    chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
+    present = Lookup.of(usable.distinct()).join(id_and_text(documents).select("doc_id"), ["doc_id"], "inner")
+    chosen = present.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     labelled = id_and_text(documents).join(F.broadcast(chosen), "doc_id")
     drawn = labelled.selectExpr("xxhash64(doc_id, text, label) AS draw", "text", "label").dropDuplicates(["draw"])
     examples, found = materialize_measured(drawn, total="count(*)")

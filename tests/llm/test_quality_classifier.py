@@ -61,7 +61,9 @@ def test_odd_rows_are_scored_and_odd_labels_and_the_layout_change_nothing(spark,
 
 
 def test_the_sample_is_bounded_and_no_labels_give_even_odds(spark, odd_documents, no_documents):
-    few, many = (fit_quality_classifier(odd_documents, labels_of(spark, range(60)), limit) for limit in (2, 60))
+    labels = labels_of(spark, [*range(60), *range(5000, 9000)])
+    few, many = (fit_quality_classifier(odd_documents, labels, limit) for limit in (2, 60))
+    assert (few.examples, many.examples) == (2, 60)
     assert 0 < np.count_nonzero(few.weights.value) < min(np.count_nonzero(many.weights.value), 2 * 2 * 150 + 50)
     untrained = fit_quality_classifier(no_documents, labels_of(spark, []))
     assert {score for (score,) in odd_documents.select(untrained.score()).collect()} == {0.5}

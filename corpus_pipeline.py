@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus. All but the
 last return documents with the columns they were given. An empty table passes through every stage as an empty table.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from haulcast.llm.queries import CLASSIFIER_FOLDS, MIN_QUALITY_SCORE, SEQUENCE_E
 from haulcast.llm.secret_scan import fit_secret_scanner
 from haulcast.llm.simhash import drop_near_duplicates
 from haulcast.llm.tokenizing import library_encoder
+from haulcast.runtime import start_session
 from haulcast.sources.releases import publishing
 
 MIN_LANGUAGE_SCORE = 0.1
@@ -71,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for name, stage in STAGES:
             rows = draft.write_table(name, stage(spark, rows, sf_dir))
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="where to publish the result of each stage")
+    given = parser.parse_args()
+    run(start_session(), given.corpus_dir, given.output_dir)

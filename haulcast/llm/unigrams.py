@@ -27,7 +27,11 @@ def fit_unigrams(documents: DataFrame) -> CountModel:
 
     def score(texts: pa.Array, rows: pa.Table) -> dict[str, np.ndarray]:
         tokens, sizes = _tokens(texts)
-        counts = rows["count"].take(pc.index_in(tokens, rows["word"])).fill_null(0).to_numpy()
+        # Only the words of these texts are hashed, not the much larger model.
+        words = tokens.dictionary_encode()
+        known = rows.filter(pc.is_in(rows["word"], words.dictionary))
+        per_word = known["count"].take(pc.index_in(words.dictionary, known["word"])).fill_null(0)
+        counts = per_word.take(words.indices).to_numpy()
         return {
             "n_tokens": sizes,
             "n_known": row_sums(counts > 0, sizes),

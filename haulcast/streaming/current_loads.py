@@ -105,5 +105,5 @@ def _differences(_: tuple[str], frames: Iterator[pd.DataFrame], state: GroupStat
     if not state.exists or newest[:2] > state.get[:2]:
         signed = [(newest, 1), (state.get, -1)] if state.exists else [(newest, 1)]
         state.update(newest)
-        rows = [(day, market, sign) for (_, _, day, market), sign in signed if not math.isnan(day)]
-        yield pd.DataFrame(rows, columns=["day", "market", "sign"])
+        if rows := [(day, market, sign) for (_, _, day, market), sign in signed if not math.isnan(day)]:
+            yield pd.DataFrame(rows, columns=["day", "market", "sign"])

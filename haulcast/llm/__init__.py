@@ -4,6 +4,7 @@ A table of documents has ``doc_id`` and ``text``, and ``lang`` and ``source`` wh
 its docstring says more, every operator treats odd input alike:
 
 - a null text is an empty text, and a text of any length is processed whole;
+- bytes that are not UTF-8, which Spark lets a text hold, count as the replacement character U+FFFD;
 - a null ``doc_id`` stays null and sorts last;
 - a repeated row gets a repeated result;
 - an empty table gives an empty result with the usual columns;

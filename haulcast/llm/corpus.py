@@ -21,10 +21,15 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+def readable(text: str = "text") -> Column:
+    """The named column as valid UTF-8: null is the empty text, and a broken byte sequence is U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(text).cast("string")), F.lit(""))
+
+
 def id_and_text(documents: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Only ``doc_id``, a ``text`` that is never null, and the text columns named in ``also``."""
-    others = (f"string({column}) AS {column}" for column in also)
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text", *others)
+    """Only ``doc_id``, the ``readable`` form of ``text``, and the text columns named in ``also``."""
+    others = (F.expr(f"string({column}) AS {column}") for column in also)
+    return documents.select(F.expr("bigint(doc_id) AS doc_id"), readable().alias("text"), *others)
 
 
 def held_out(folds: int, fold: int = 2) -> Column:

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulcast.llm.corpus import readable
+
 PIECE_BYTES = 3 << 20
 # However short a row is, it counts as this many bytes, so that the rows of a piece are bounded too.
 _LEAST_ROW_BYTES = 1024
@@ -36,8 +38,8 @@ def over_values(compute: Callable[[pa.Array], pa.Array], values: Column, result_
 
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], text: str, result_type: str) -> Column:
-    """The column that ``compute`` derives from the named text column, in which null stands for empty."""
-    return over_values(compute, F.coalesce(F.col(text).cast("string"), F.lit("")), result_type)
+    """The column that ``compute`` derives from the ``readable`` form of the named text column."""
+    return over_values(compute, readable(text), result_type)
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:

@@ -3,8 +3,11 @@
 from haulcast.functions.expressions import text
 
 # Possessive quantifiers keep the matching linear, however long the line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Like Spark's reader, this one lets an unquoted field hold a quote, such as an inch mark.
+_OPENING = rf'(?:(?:"{_QUOTED}"|(?!")[^,]*+),)*+"{_QUOTED}\z'
 
 
 def csv_fields(line: str) -> str:
@@ -15,3 +18,19 @@ def csv_fields(line: str) -> str:
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1) """
         f"WHEN {line} RLIKE {text(_RECORD)} THEN transform({written}, f -> {unquoted}) END"
     )
+
+
+def opens_field(line: str) -> str:
+    """Whether a record that starts with the line is inside a quoted field at its end.
+
+    A line that can be read as closing one such field and opening the next does not count.
+    """
+    opening, reopening = rf"\A{_OPENING}", rf'\A{_QUOTED}",{_OPENING}'
+    is_odd = f"""(length({line}) - length(replace({line}, '"', ''))) % 2 = 1"""
+    return f"({line} RLIKE {text(opening)} AND ({is_odd} OR NOT {line} RLIKE {text(reopening)}))"
+
+
+def closes_field(line: str) -> str:
+    """Whether the line can be the end of a record whose quoted field began on an earlier line."""
+    closing = rf'\A{_QUOTED}"(?:,{_FIELD})*+\z'
+    return f"({line} RLIKE {text(closing)})"

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.errors import InputError
-from haulcast.functions.csv_records import csv_fields
+from haulcast.functions.csv_records import closes_field, csv_fields, opens_field
+from haulcast.functions.expressions import named
 from haulcast.functions.values import whole_number
 from haulcast.operators.joins import Lookup
 from haulcast.operators.ordering import running_totals, with_positions
@@ -134,9 +135,8 @@ def _scan_csv(spark: SparkSession, path: str, keep_empty_text: bool = False) ->
     # Spark takes a quoted empty field for null unless some other text stands for null.
     options = CSV_OPTIONS | {"enforceSchema": False, "nullValue": "\0null\0" if keep_empty_text else ""}
     with _reading(spark, path):
-        # Files whose fields span lines cannot be split, so they are read that way only if a line leaves a quote open.
-        open_quotes = spark.read.text(path).where("""(length(value) - length(replace(value, '"', ''))) % 2 = 1""")
-        read = partial(spark.read.csv, path, multiLine=not open_quotes.isEmpty(), **options)
+        # Files whose fields span lines cannot be split, so they are read that way only if they need it.
+        read = partial(spark.read.csv, path, multiLine=_fields_span_lines(spark, path), **options)
         header = read()
         names = header.columns
         rows = read(schema=header.schema.add("_misfit", "string"), columnNameOfCorruptRecord="_misfit")
@@ -147,6 +147,30 @@ def _scan_csv(spark: SparkSession, path: str, keep_empty_text: bool = False) ->
     return rows if "load_date" in names else rows.withColumnRenamed("date", "load_date")
 
 
+def _fields_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether quotes that a line leaves open are closed on a later line; if not, such lines were cut short.
+
+    Stops where Spark would misread a cut line without a sign: among fields that span lines, since it would swallow
+    the records after it, and in its last field, since it would pass for whole.
+    """
+    lines = _with_file_order(spark.read.text(path)).where(F.col("value").contains('"'))
+    kinds = named(opens=opens_field("value"), closes=closes_field("value"), marks="1L")
+    marked = lines.select("*", *kinds).where("opens OR closes")
+    if marked.where("opens").isEmpty():
+        return False
+    numbered = running_totals(marked, ["_file"], ["_split", "_line"], ["marks"])
+    closed = named(closed="min(marks_through) FILTER (WHERE opens) < max(marks_through) FILTER (WHERE closes)")
+    spanning = not numbered.groupBy("_file").agg(*closed).where("closed").isEmpty()
+    if spanning:
+        misread = "NOT if(marks_through % 2 = 1, opens AND marks_through < marks_total, closes)"
+    else:
+        mended = csv_fields("""concat(value, '"')""")
+        misread = f"opens AND size({mended}) >= {len(spark.read.csv(path, **CSV_OPTIONS).columns)}"
+    if line := numbered.where(misread).orderBy("_file", "marks_through").first():
+        raise InputError(f"cannot read {line['_file']}: a quote is left open at or before: {line.value[:200]}")
+    return spanning
+
+
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines of all files in and below a folder: ``row_no`` within the file, ``file_name``, ``line_text``.
 

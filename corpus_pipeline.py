@@ -22,13 +22,15 @@ from haulcast.llm.tokenizing import library_encoder
 from haulcast.runtime import start_session
 from haulcast.sources.releases import publishing
 
-MIN_LANGUAGE_SCORE = 0.1
+# Midway between the scores of random letters, about 0.2, and of an even mix of two known languages, about 0.5.
+MIN_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is unclear, among them null texts and texts without a letter.
+    """Drop the documents that are like no known language, among them null texts and texts without a letter.
 
-    If no document states a language to learn from, only those without a letter go.
+    A document that quotes a second known language stays. If no document states a language to learn from, only those
+    without a letter go.
     """
     model = fit_language_model(docs.where(~held_out(CLASSIFIER_FOLDS)))
     return docs.where(model.identify()["score"] >= MIN_LANGUAGE_SCORE if model.languages else has_letter())

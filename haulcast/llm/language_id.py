@@ -63,10 +63,11 @@ class LanguageModel:
     spectrum: Spectrum
 
     def identify(self, text: str = "text") -> Column:
-        """A struct of each text's ``lang`` and a ``score`` from 0 to 1 that grows with its lead over the next one.
+        """A struct of each text's ``lang`` and that language's regression output as a ``score`` from 0 to 1.
 
-        A tie goes to the language that sorts first. A null text, a text without a letter, and any text if nothing was
-        learned, is ``und`` with score 0.
+        The score is near 1 for a text in one learned language, near a half for an even mix of two, and low for a text
+        that is like none of them. A tie goes to the language that sorts first. A null text, a text without a letter,
+        and any text if nothing was learned, is ``und`` with score 0.
         """
 
         def compute(texts: pa.Array) -> pa.Array:
@@ -75,9 +76,7 @@ class LanguageModel:
             if self.languages and len(lettered):
                 batches = self.spectrum.presence(texts.take(lettered))
                 outputs = np.vstack([_times(present, self.weights.value) for _, present in batches])
-                best[lettered], ranked = outputs.argmax(axis=1), np.sort(outputs, axis=1)
-                runner_up = ranked[:, -2] if len(self.languages) > 1 else 0
-                score[lettered] = np.tanh(np.maximum(ranked[:, -1] - runner_up, 0))
+                best[lettered], score[lettered] = outputs.argmax(axis=1), outputs.max(axis=1).clip(0, 1)
             names = pa.array([*self.languages, UNDETERMINED]).take(best)
             return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
 
@@ -111,13 +110,14 @@ def fit_language_model(
     bit_sets = spark.sparkContext.broadcast(np.stack([np.frombuffer(bits, np.uint8) for (bits,) in sorted(chosen)]))
 
     def describe(batch: pa.RecordBatch) -> Summary:
-        anchors = _unit_rows(bit_sets.value).T
-        targets = 2 * np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()] - 1
+        anchors = _landmark_rows(bit_sets.value).T
+        # The rest has the target 0, which is also the output for a text that shares nothing with the landmarks.
+        targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
         kernels = ((rows, _times(present, anchors)) for rows, present in spectrum.presence(batch["text"]))
         return reduce(add_summaries, ((kernel.T @ kernel, kernel.T @ targets[rows]) for rows, kernel in kernels))
 
     gram, moments = fold_batches(examples.select("text", "lang"), describe)
-    anchors = _unit_rows(bit_sets.value)
+    anchors = _landmark_rows(bit_sets.value)
     # Least squares also copes with landmarks that are copies of each other.
     dual = np.linalg.lstsq(gram + penalty * (anchors @ anchors.T), moments, rcond=1e-9)[0]
     return LanguageModel(languages, spark.sparkContext.broadcast(anchors.T @ dual.astype(np.float32)), spectrum)
@@ -140,9 +140,11 @@ def _examples(documents: DataFrame, per_language: int) -> DataFrame:
     return sample.dropDuplicates(["lang", "draw"]).repartition(tasks)
 
 
-def _unit_rows(bit_sets: np.ndarray) -> np.ndarray:
+def _landmark_rows(bit_sets: np.ndarray) -> np.ndarray:
+    """The landmarks' features. Centring takes off the bits that any text shares with them by hash collisions alone."""
     rows = np.unpackbits(bit_sets, axis=1).astype(np.float32)
     rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
+    rows -= rows.mean(axis=1, keepdims=True)
     return rows
 
 

@@ -1,10 +1,13 @@
+import random
+
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from haulcast.errors import DataQualityError
 from haulcast.llm import language_id
 from haulcast.llm.language_id import Spectrum, fit_language_model
-from tests.llm.made_up import as_table, document, plain_corpus
+from tests.llm.made_up import as_table, document, plain_corpus, prose
 
 
 def kernel_by_sets(left, right):
@@ -20,11 +23,11 @@ def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge_regression(sp
     training, languages = rows[:30], ["aa", "bb", "cc"]
     model = fit_language_model(as_table(spark, training), penalty=0.3, spectrum=Spectrum(bits=20))
     kernels = np.array([[kernel_by_sets(row["text"], other["text"]) for other in training] for row in rows])
-    targets = np.array([[1 if row["lang"] == lang else -1 for lang in languages] for row in training])
+    targets = np.array([[int(row["lang"] == lang) for lang in languages] for row in training])
     outputs = kernels @ np.linalg.solve(kernels[:30] + 0.3 * np.eye(30), targets)
     guesses = [guess for _, guess in sorted(as_table(spark, rows).select("doc_id", model.identify()).collect())]
     assert [guess.lang for guess in guesses] == [languages[best] for best in outputs.argmax(axis=1)]
-    assert [guess.score for guess in guesses] == pytest.approx(np.tanh(np.diff(np.sort(outputs))[:, -1]), abs=0.02)
+    assert [guess.score for guess in guesses] == pytest.approx(outputs.max(axis=1).clip(0, 1), abs=0.01)
 
 
 def test_a_few_landmarks_and_a_bounded_sample_identify_unseen_documents(spark):
@@ -34,6 +37,21 @@ def test_a_few_landmarks_and_a_bounded_sample_identify_unseen_documents(spark):
     assert np.mean([lang == guess.lang for lang, guess in guesses]) > 0.98
 
 
+@pytest.mark.parametrize("learned", [("aa", "bb"), ("aa", "bb", "cc")])
+def test_mixes_of_known_languages_are_kept_and_unknown_scripts_of_any_length_are_not(spark, learned):
+    draw = random.Random(3)
+
+    def foreign(first_letter, words):
+        return " ".join("".join(chr(first_letter + draw.randrange(30)) for _ in range(5)) for _ in range(words))
+
+    mixed = [f"{prose(draw, 'aa', words)} {prose(draw, 'bb', 100 - words)}" for words in range(10, 100, 5)]
+    unknown = [foreign(ord(letter), words) for letter in "ж漢" for words in (3, 300, 20_000)]
+    rated = [row for row in plain_corpus(200) if row["lang"] in learned]
+    rows = rated + [document(-1, text, None) for text in mixed + unknown]
+    kept = keep_known_languages(spark, as_table(spark, rows), "")
+    assert sorted(row.text for row in kept.where("doc_id = -1").collect()) == sorted(mixed)
+
+
 def test_odd_rows_get_a_learned_language_exactly_if_they_have_a_letter(odd_documents, odd_rows, tight_limits):
     guesses = odd_documents.select("text", fit_language_model(odd_documents).identify()).collect()
     assert len(guesses) == len(odd_rows)

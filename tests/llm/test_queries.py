@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, latest
 
 LEAK = " token = 'made-up' then q7ZxK2mPv9LtB4nWc8RjY3hF"
 LEAKY_ID = 1001
+ENDINGS = {LEAKY_ID: LEAK, LEAKY_ID + 1: f" {'a' * 30} {'ab' * 15} !"}
 TEXT_JOBS = (
     queries.scan_secrets,
     queries.export_token_records,
@@ -49,7 +50,7 @@ def as_bytes(ids):
 @pytest.fixture(scope="module")
 def rated_rows():
     rows = [row | {"doc_id": 1000 + row["doc_id"]} for row in plain_corpus(300, seed=8)]
-    return [document(LEAKY_ID, row["text"] + LEAK, row["lang"]) if row["doc_id"] == LEAKY_ID else row for row in rows]
+    return [document(row["doc_id"], row["text"] + ENDINGS.get(row["doc_id"], ""), row["lang"]) for row in rows]
 
 
 @pytest.fixture(scope="module")
@@ -128,11 +129,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, rated_rows,
 
     rated = {row["doc_id"] for row in rated_rows}
     clean, copies = {n for n in rated if not is_junk(n)}, set(range(200, 240))
-    assert not {100, 101, 102, 105} & set(ids(lettered)) and clean < rated & set(ids(lettered))
+    assert not {100, 101, 102, 105, 114} & set(ids(lettered)) and clean < rated & set(ids(lettered))
     assert rated & set(ids(good)) == clean and copies < set(ids(good)) and ids(good).count(1) == 3
     assert clean | {3} < set(ids(single)) and not copies & set(ids(single)) and ids(single).count(1) == 1
-    hex_digits, changed = sorted(set(redacted) - set(single))
-    assert hex_digits.text == "[SECRET] [SECRET] " + "!" * 777
+    changed, hex_digits = sorted(set(redacted) - set(single))
+    assert hex_digits.text == rated_rows[2]["text"].replace(ENDINGS[LEAKY_ID + 1], " [SECRET] [SECRET] !")
     assert len(redacted) == len(single) and (changed.doc_id, changed.n_chars) == (LEAKY_ID, len(changed.text))
     assert changed.text.endswith(" token = '[SECRET]' then [SECRET]")
     assert sum(piece.length for piece in pieces) == sum(len(ids_of(row.text)) + 1 for row in redacted)

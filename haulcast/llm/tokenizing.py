@@ -7,7 +7,7 @@ In a DataFrame, the ``ids`` of a text are one binary value of little-endian unsi
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 from typing import Any
 
 import numpy as np
@@ -22,6 +22,9 @@ from haulcast.errors import InputError
 ID_TYPE = "<u4"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MEMO_BYTES = 40 << 20
+# A control character that texts hardly ever hold.
+_MARKER = "\x10"
+_WORDS_AT_ONCE = 32
 
 EncodeTexts = Callable[[Any, list[str]], Iterable[list[int]]]
 
@@ -76,6 +79,19 @@ class Encoder:
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         return pa.array(self.encode_texts(self.model.value, texts.to_numpy(False).tolist()), pa.list_(pa.uint32()))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Starting a text costs more than a word does, so several share one, parted by a marker.
+
+        If the marker's id does not show just their ends, the words are encoded one by one.
+        """
+        texts = [f" {_MARKER} ".join([*group, ""]) for group in batched(words.to_numpy(False), _WORDS_AT_ONCE)]
+        encoded = iter(self.encode_texts(self.model.value, [_MARKER, *texts]))
+        marker, ids = next(encoded), np.fromiter(chain.from_iterable(encoded), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from the memo where it has them."""
         memo = self.memo.value
@@ -84,7 +100,7 @@ class Encoder:
         wanted_at = pc.index_in(remembered["word"], words)
         known = wanted_at.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
-        fresh = pa.record_batch([words.take(unknown), self._encode_each(words.take(unknown))], schema=schema)
+        fresh = pa.record_batch([words.take(unknown), self._encode_words(words.take(unknown))], schema=schema)
         if len(fresh) and remembered.nbytes + fresh.nbytes <= MEMO_BYTES:
             memo.append(fresh)
         lists = pa.concat_arrays([*remembered["ids"].filter(wanted_at.is_valid()).chunks, fresh["ids"]])

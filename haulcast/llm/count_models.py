@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.expressions import named
+from haulcast.llm.blocks import by_block
 from haulcast.llm.corpus import id_and_text
 from haulcast.llm.texts import pieces
 from haulcast.operators.joins import row_bytes
@@ -66,19 +67,19 @@ def score_documents(documents: DataFrame, *models: CountModel) -> DataFrame:
     blocks = max(math.ceil(size / BLOCK_BYTES), cores)
     # The input partition also scatters the repeats of one row; a retried task has the same number.
     numbered = texts.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, text, spark_partition_id()), {blocks}))"))
-    by_block = numbered.repartitionById(blocks, "block").groupBy("block")
+    text_blocks = by_block(numbered, "block", blocks)
 
     readers, fetched = [], []
     for model in models:
         head, tail = _split(model.table)
         key = tail.schema[0]
         ask = _rare_keys(model.keys_of, head)
-        requests = by_block.applyInArrow(ask, f"block int, {key.name} {key.dataType.simpleString()}")
+        requests = text_blocks.applyInArrow(ask, f"block int, {key.name} {key.dataType.simpleString()}")
         fetched.append(requests.join(tail.hint("merge"), key.name))
         readers.append((model.score, head))
     replies = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), fetched)
     schema = ", ".join(["doc_id bigint", *(model.columns for model in models)])
-    together = by_block.cogroup(replies.repartitionById(blocks, "block").groupBy("block"))
+    together = text_blocks.cogroup(by_block(replies, "block", blocks))
     return together.applyInArrow(partial(_score_block, readers), schema)
 
 

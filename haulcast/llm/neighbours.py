@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 
 from haulcast.functions.expressions import named
+from haulcast.llm.blocks import by_block
 from haulcast.llm.texts import as_binary, owners, places, raw_bytes
 from haulcast.operators.matrices import fold_batches
 from haulcast.runtime import materialize, materialize_measured
@@ -45,7 +46,7 @@ class OneBitIndex:
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to the smaller id.
         Unusable queries get no rows. The error bound is ``confidence`` standard errors wide. Every block of queries
-        meets every block of the index in a task of bounded size.
+        meets every block of the index in a tile of bounded size.
         """
         asked, found = materialize_measured(_usable(queries), size="count(*)")
         block_rows = max(BLOCK_VALUES // self.bits, 1)
@@ -53,7 +54,7 @@ class OneBitIndex:
 
         def tiled(rows: DataFrame, first: str, count: int, step: int) -> GroupedData:
             tiles = f"explode(sequence(int({first}), int({first}) + {(count - 1) * step}, {step})) AS tile"
-            return rows.selectExpr("*", tiles).repartitionById(down * across, "tile").groupBy("tile")
+            return by_block(rows.selectExpr("*", tiles), "tile", down * across)
 
         index_tiles = tiled(self.rows, f"pmod(xxhash64(vec_id), {down}) * {across}", across, 1)
         query_tiles = tiled(asked, f"pmod(xxhash64(vec_id), {across})", down, across)

@@ -1,6 +1,6 @@
 import pytest
 
-from haulcast.llm import texts, tokenizing
+from haulcast.llm import blocks, texts, tokenizing
 from tests.llm import made_up
 from tests.support import as_if_huge
 
@@ -34,7 +34,8 @@ def encoder(spark):
 
 @pytest.fixture
 def tight_limits(spark, monkeypatch):
-    """Make a hundred rows span many pieces, fill the word memo and take the shuffling joins."""
+    """Make a hundred rows span many pieces, share tasks, fill the word memo and take the shuffling joins."""
+    monkeypatch.setattr(blocks, "MAX_TASKS", 1)
     monkeypatch.setattr(texts, "PIECE_BYTES", 8000)
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 20_000)
     with as_if_huge(spark):

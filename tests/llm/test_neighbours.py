@@ -31,7 +31,7 @@ def cloud():
     return dict(enumerate(vectors.tolist()))
 
 
-def test_recall_scores_and_ties_across_many_tiles(spark, cloud, monkeypatch):
+def test_recall_scores_and_ties_across_many_tiles(spark, cloud, monkeypatch, tight_limits):
     monkeypatch.setattr(neighbours, "BLOCK_VALUES", 256 * 120)
     table = as_vectors(spark, cloud.items())
     found = sorted(build_index(table).search(table.where("vec_id % 10 = 0"), 5).collect())

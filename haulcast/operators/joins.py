@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -12,7 +12,8 @@ from haulcast.runtime import materialize_measured
 
 BROADCAST_BYTES = 48 << 20
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 4096
+# A busy key is listed by its hash, so this many fit into a broadcast however long the keys are.
+MAX_HOT_KEYS = 1 << 20
 
 
 def equi_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
@@ -66,17 +67,18 @@ class Lookup:
 
         For the shuffle the keys of ``rows`` are counted first; ``count_keys_in`` may name a cheaper table with
         the same keys. Each busy key is then spread over several tasks, with a copy of its table rows for each.
-        Any other key has at most ``HOT_KEY_ROWS`` rows, or 1/``MAX_HOT_KEYS`` of all.
+        Any other key has at most ``HOT_KEY_ROWS`` rows or, among over 100 billion rows, a millionth of all.
         """
         if self.size_bytes <= BROADCAST_BYTES:
             return equi_join(rows, F.broadcast(self.table), keys, how, nulls_match)
-        hot, found = materialize_measured(_busiest_keys(count_keys_in or rows, keys), keys="count(*)")
+        key_hash = _shared_hash(rows, self.table, keys)
+        hot, found = materialize_measured(_busiest_keys(count_keys_in or rows, key_hash), keys="count(*)")
         if not found["keys"]:
             # The hint keeps Spark from broadcasting after all, on the strength of a size it only estimates.
             return equi_join(rows, self.table.hint("merge"), keys, how, nulls_match)
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
-            marked = equi_join(side, F.broadcast(hot), keys, "left", nulls_match=True).fillna({"_salts": 1})
+            marked = side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left").fillna({"_salts": 1})
             return marked.selectExpr(*side.columns, f"{salt} AS _salt")
 
         # Unlike a hash of the row, the input partition also scatters copies; a retried task repeats it.
@@ -85,6 +87,12 @@ class Lookup:
         return equi_join(scattered, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(*named(_salts=f"int(ceil(count(*) / {HOT_KEY_ROWS}))")).where("_salts > 1")
+def _shared_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that matching keys share even if their types differ. Keys that collide are just salted together."""
+    widened = rows.select(*keys).union(table.select(*keys)).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in widened)).alias("_key_hash")
+
+
+def _busiest_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    counts = rows.groupBy(key_hash).agg(*named(_salts=f"int(ceil(count(*) / {HOT_KEY_ROWS}))")).where("_salts > 1")
     return counts.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)

@@ -91,6 +91,21 @@ def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(size for _, size in sizes) < 2000
 
 
+@pytest.mark.parametrize(
+    ("row_key", "table_key"),
+    [
+        ("int(id % 2)", "id"),
+        ("id % 2", "int(id)"),
+        ("-double(id % 2)", "double(-id)"),
+        ("repeat(string(id % 2), 2500)", "repeat(string(id), 2500)"),
+    ],
+)
+def test_a_salted_lookup_matches_equal_keys_of_any_form(spark, row_key, table_key):
+    rows = spark.range(0, 200, numPartitions=5).selectExpr(f"{row_key} AS key")
+    with as_if_huge(spark):
+        assert Lookup.of(spark.range(2).selectExpr(f"{table_key} AS key")).join(rows, ["key"], "inner").count() == 200
+
+
 def test_positions_follow_the_order_across_partitions(table, random, any_size):
     rows = pd.DataFrame({"stamp": random.choice(10**12, 300, replace=False) - 10**6})
     numbered, length = with_positions(table(rows), ["stamp"])

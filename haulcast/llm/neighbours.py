@@ -119,6 +119,8 @@ def _search_tile(basis: Broadcast, neighbours: int, confidence: float, index: pa
     if not len(index) or not len(queries):
         return _RESULT.empty_table()
     centre, rotation = basis.value
+    # Ties go to the smaller id, so later copies are in no result. One more is kept, since it may be the query itself.
+    index = _first_copies(index, len(centre), neighbours + 1)
     ids, vectors = index["vec_id"].to_numpy(), _matrix(index["embedding"], len(centre))
     scales, errors = index["scale"].to_numpy(), index["error"].to_numpy()
     signs = 2 * np.unpackbits(raw_bytes(index["code"].combine_chunks())).reshape(len(ids), -1).astype(np.float32) - 1
@@ -138,6 +140,14 @@ def _search_tile(basis: Broadcast, neighbours: int, confidence: float, index: pa
     return pa.Table.from_batches(results, _RESULT)
 
 
+def _first_copies(index: pa.Table, width: int, copies: int) -> pa.Table:
+    """Of each group of equal vectors, the ``copies`` rows with the smallest ids."""
+    vectors = as_binary(_matrix(index["embedding"], width).ravel(), np.full(len(index), width))
+    group = vectors.dictionary_encode().indices.to_numpy()
+    by_group = np.lexsort((index["vec_id"].to_numpy(), group))
+    return index.take(by_group[places(np.bincount(group)) < copies])
+
+
 def _rerank(
     points: np.ndarray, vectors: np.ndarray, upper: np.ndarray, allowed: np.ndarray, neighbours: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -65,3 +65,11 @@ def test_no_vectors_one_vector_and_only_equal_vectors(spark):
     assert build_index(empty).search(one).collect() == build_index(one).search(empty).collect() == []
     assert build_index(one).search(one).collect() == []
     assert [row.vec_id for row in sorted(build_index(equal).search(one, 3).collect())] == [1, 2, 3]
+
+
+def test_copies_in_one_tile_are_not_all_scored_and_no_result_changes(spark, monkeypatch):
+    vectors = {n: [1.0 + n % 2, 0.5] for n in reversed(range(200))}
+    table = as_vectors(spark, vectors.items())
+    monkeypatch.setattr(neighbours, "MIN_BLOCKS", 1)
+    assert sorted(map(tuple, build_index(table).search(table, 3).collect())) == by_brute_force(vectors, range(200), 3)
+    assert sorted(neighbours._first_copies(table.toArrow(), 2, 4)["vec_id"].to_pylist()) == list(range(8))

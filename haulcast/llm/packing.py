@@ -22,8 +22,10 @@ from haulcast.llm.corpus import id_and_text
 from haulcast.llm.texts import as_binary, byte_lengths, owners, pieces, places, raw_bytes
 from haulcast.llm.tokenizing import ID_TYPE, Encoder
 from haulcast.operators.ordering import running_totals
-from haulcast.runtime import store_table
+from haulcast.runtime import shuffle_partitions, store_table
 
+# A hash join spares sorting the ids but cannot spill, so a task holds at most this many positions for it.
+HASHED_POSITIONS = 1 << 21
 _BUCKET_BITS = 10
 _KEY_BITS = 60
 _PIECE_SCHEMA = (
@@ -59,8 +61,10 @@ def pack_documents(
     narrow = encoded.selectExpr("0 AS curve", "curve_key", "isnull(doc_id) AS unnamed", "doc_id", "serial", "tokens")
     along = running_totals(narrow, ["curve"], ["curve_key", "unnamed", "doc_id", "serial"], ["tokens"])
     positions = along.selectExpr("serial", "tokens_through - tokens AS position")
-    placed = encoded.join(positions.hint("shuffle_hash"), "serial").select("doc_id", "curve_key", "position", "ids")
-    return placed.mapInArrow(partial(_cut, length, np.dtype(id_type)), _PIECE_SCHEMA)
+    fits = encoded.count() <= HASHED_POSITIONS * shuffle_partitions(documents.sparkSession)
+    placed = encoded.join(positions.hint("shuffle_hash" if fits else "merge"), "serial")
+    cut = partial(_cut, length, np.dtype(id_type))
+    return placed.select("doc_id", "curve_key", "position", "ids").mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def assemble_sequences(packed: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:

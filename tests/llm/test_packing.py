@@ -3,6 +3,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from haulcast.llm import packing
 from haulcast.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from haulcast.llm.tokenizing import ID_TYPE
 from tests.llm.made_up import as_table, document, in_any_order, is_junk, plain_corpus
@@ -52,6 +53,15 @@ def test_neighbours_are_alike_and_the_layout_of_the_table_does_not_matter(spark,
     assert np.mean([left == right for left, right in pairwise(order)]) > 0.85
 
 
+def test_positions_beyond_a_hash_table_are_sorted_with_the_same_result(odd_documents, encoder, monkeypatch, capsys):
+    hashed = pack_documents(odd_documents, encoder, 1)
+    monkeypatch.setattr(packing, "HASHED_POSITIONS", 1)
+    merged = pack_documents(odd_documents, encoder, 1)
+    merged.explain()
+    assert "ShuffledHashJoin" not in capsys.readouterr().out
+    assert along_the_curve(merged) == along_the_curve(hashed)
+
+
 def test_an_empty_table_and_a_sequence_of_a_power_of_two(spark, encoder, no_documents):
     assert pack_documents(no_documents, encoder, 1).collect() == []
     (sequence,) = assemble_sequences(pack_documents(as_table(spark, [document(1, "a b c")]), encoder, 1)).collect()

@@ -55,24 +55,17 @@ class Lookup:
         """The same lookup with fewer or renamed columns."""
         return replace(self, table=self.table.selectExpr(*expressions))
 
-    def join(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        how: str = "left",
-        nulls_match: bool = False,
-        count_keys_in: DataFrame | None = None,
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False) -> DataFrame:
         """Join ``rows`` to the table: by broadcast within ``BROADCAST_BYTES``, beyond that by a salted shuffle.
 
-        For the shuffle the keys of ``rows`` are counted first; ``count_keys_in`` may name a cheaper table with
-        the same keys. Each busy key is then spread over several tasks, with a copy of its table rows for each.
-        Any other key has at most ``HOT_KEY_ROWS`` rows or, among over 100 billion rows, a millionth of all.
+        For the shuffle the keys of ``rows`` are counted first. Each busy key is then spread over several tasks, with a
+        copy of its table rows for each. Any other key has at most ``HOT_KEY_ROWS`` rows or, among over 100 billion
+        rows, a millionth of all.
         """
         if self.size_bytes <= BROADCAST_BYTES:
             return equi_join(rows, F.broadcast(self.table), keys, how, nulls_match)
         key_hash = _shared_hash(rows, self.table, keys)
-        hot, found = materialize_measured(_busiest_keys(count_keys_in or rows, key_hash), keys="count(*)")
+        hot, found = materialize_measured(_busiest_keys(rows, key_hash), keys="count(*)")
         if not found["keys"]:
             # The hint keeps Spark from broadcasting after all, on the strength of a size it only estimates.
             return equi_join(rows, self.table.hint("merge"), keys, how, nulls_match)

@@ -28,7 +28,9 @@ from haulcast.runtime import materialize, materialize_measured
 
 BLOCK_VALUES = 1 << 23
 MIN_BLOCKS = 8
-_VALUES_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 21
+_CACHED_VALUES = 1 << 15
+_TINY = np.finfo(float).tiny
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -122,22 +124,37 @@ def _search_tile(basis: Broadcast, neighbours: int, confidence: float, index: pa
     # Ties go to the smaller id, so later copies are in no result. One more is kept, since it may be the query itself.
     index = _first_copies(index, len(centre), neighbours + 1)
     ids, vectors = index["vec_id"].to_numpy(), _matrix(index["embedding"], len(centre))
-    scales, errors = index["scale"].to_numpy(), index["error"].to_numpy()
-    signs = 2 * np.unpackbits(raw_bytes(index["code"].combine_chunks())).reshape(len(ids), -1).astype(np.float32) - 1
     # The small addition covers rounding, which must not decide between tied vectors.
-    margins = confidence * errors + 1e-5 * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(centre))
+    margins = confidence * index["error"].to_numpy() + 1e-5 * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(centre))
+    # Bounds leave out the query's length and its product with the centre. In this unit they fit single precision.
+    unit = max(margins.max(), _TINY)
+    codes = 2 * np.unpackbits(raw_bytes(index["code"].combine_chunks())).reshape(len(ids), -1).astype(np.float32) - 1
+    codes *= index["scale"].to_numpy()[:, None] / unit
 
-    results = []
-    for batch in queries.to_batches(max(_VALUES_AT_ONCE // len(ids), 1)):
+    def search(batch: pa.RecordBatch) -> pa.RecordBatch:
         query_ids, points = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], len(centre))
-        lengths = np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(float).tiny)
-        directions = (points / lengths @ rotation).astype(np.float32)
-        upper = (points @ centre)[:, None] + lengths * (directions @ signs.T * scales + margins)
-        query, row, score = _rerank(points, vectors, upper, query_ids[:, None] != ids, neighbours)
-        order = np.lexsort((ids[row], -score, query))
-        best = order[places(np.bincount(query)) < neighbours]
-        results.append(pa.record_batch([query_ids[query[best]], ids[row[best]], score[best]], schema=_RESULT))
-    return pa.Table.from_batches(results, _RESULT)
+        lengths = np.maximum(np.linalg.norm(points, axis=1), _TINY)
+        upper = (points / lengths[:, None] @ rotation).astype(np.float32) @ codes.T
+        upper += (margins / unit).astype(np.float32)
+
+        def best_reaching(bars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Score the pairs whose bound reaches their query's bar; the query, id and score of the best ones."""
+            query, row = np.divmod(np.flatnonzero(upper >= bars.astype(np.float32)[:, None]), len(ids))
+            apart = query_ids[query] != ids[row]
+            query, row = query[apart], row[apart]
+            score = _inner_products(points, vectors, query, row)
+            best = np.lexsort((ids[row], -score, query))[places(np.bincount(query)) < neighbours]
+            return query[best], ids[row[best]], score[best]
+
+        # The pairs with the highest bounds are scored first. The last of their best sets the bar for all others.
+        place = max(len(ids) - 2 * neighbours - 1, 0)
+        bars = np.partition(upper, place, axis=1)[:, place].astype(float)
+        query, _, score = best_reaching(bars)
+        np.minimum.at(bars, query, (score - (points @ centre)[query]) / lengths[query] / unit)
+        query, found, score = best_reaching(bars)
+        return pa.record_batch([query_ids[query], found, score], schema=_RESULT)
+
+    return pa.Table.from_batches(map(search, queries.to_batches(max(_PAIRS_AT_ONCE // len(ids), 1))), _RESULT)
 
 
 def _first_copies(index: pa.Table, width: int, copies: int) -> pa.Table:
@@ -148,28 +165,9 @@ def _first_copies(index: pa.Table, width: int, copies: int) -> pa.Table:
     return index.take(by_group[places(np.bincount(group)) < copies])
 
 
-def _rerank(
-    points: np.ndarray, vectors: np.ndarray, upper: np.ndarray, allowed: np.ndarray, neighbours: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, row and exact score of each query's best pairs, with any that tie with the last.
-
-    The pairs with the highest upper bounds are scored first. Their scores set the bar that another pair's bound must
-    reach for it to be scored too.
-    """
-
-    def nth_largest(values: np.ndarray, n: int) -> np.ndarray:
-        place = max(values.shape[1] - n, 0)
-        return np.partition(values, place, axis=1)[:, place, None]
-
-    def score(pairs: np.ndarray) -> None:
-        wanted, step = np.argwhere(pairs), max(_VALUES_AT_ONCE // vectors.shape[1], 1)
-        for query, row in (wanted[first : first + step].T for first in range(0, len(wanted), step)):
-            exact[query, row] = (points[query] * vectors[row]).sum(axis=1)
-
-    exact = np.full(upper.shape, -np.inf)
-    promising = allowed & (upper >= nth_largest(upper, 2 * neighbours + 1))
-    score(promising)
-    possible = allowed & (upper >= nth_largest(exact, neighbours))
-    score(possible & ~promising)
-    query, row = np.nonzero((promising | possible) & (exact >= nth_largest(exact, neighbours)))
-    return query, row, exact[query, row]
+def _inner_products(points: np.ndarray, vectors: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The exact score of each pair. Unlike a matrix product, this adds in one order, so equal vectors tie exactly."""
+    scores, step = np.empty(len(query)), max(_CACHED_VALUES // vectors.shape[1], 1)
+    for some in (slice(first, first + step) for first in range(0, len(query), step)):
+        scores[some] = (points[query[some]] * vectors[row[some]]).sum(axis=1)
+    return scores

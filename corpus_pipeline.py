@@ -29,11 +29,11 @@ MIN_LANGUAGE_SCORE = 0.35
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are like no known language, among them null texts and texts without a letter.
 
-    A document that quotes a second known language stays. If no document states a language to learn from, only those
-    without a letter go.
+    A document in a known language stays however long it is, also if it quotes others. If no document states a language
+    to learn from, only those without a letter go.
     """
     model = fit_language_model(docs.where(~held_out(CLASSIFIER_FOLDS)))
-    return docs.where(model.identify()["score"] >= MIN_LANGUAGE_SCORE if model.languages else has_letter())
+    return docs.where(model.familiarity() >= MIN_LANGUAGE_SCORE if model.languages else has_letter())
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Language identification with a string kernel.
 
-The kernel of two texts is the number of character n-grams, of all lengths from 1 to ``longest``, that are present
-in both (a blended spectrum), normalised so that a text's kernel with itself is 1. N-grams are hashed into a fixed
-number of bits, which makes a batch of kernels one matrix product. One kernel ridge regression per language tells
-it from the rest, restricted to the span of a few landmark texts (the Nyström method).
+The kernel of two passages is the number of character n-grams, of all lengths from 1 to ``longest``, that are present
+in both (a blended spectrum), normalised so that a passage's kernel with itself is 1. One kernel ridge regression per
+language tells it from the rest, restricted to the span of a few landmark texts (the Nyström method).
+
+The longer a text, the more rare n-grams it has that no landmark shares, so taken as one set it would be like none of
+them. A text is therefore read as passages of bounded length, and counts as their mean, weighted by their numbers of
+distinct n-grams. N-grams are kept as sparse indices in a hash space far wider than a passage can fill.
 
 Odd input: a null text or one without a letter is ``und``, and a long one counts with all its n-grams. Rows with a null
 language are identified but teach nothing. Repeated rows get equal results, and tied languages go by name. After
@@ -13,6 +16,8 @@ training on an empty table all texts are ``und``. No column but ``text`` enters
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,40 +28,98 @@ from pyspark.sql import functions as F
 
 from haulcast.errors import DataQualityError
 from haulcast.llm.corpus import id_and_text
-from haulcast.llm.texts import byte_lengths, cuts, over_texts, owners
+from haulcast.llm.texts import as_binary, byte_lengths, cuts, over_texts, owners, row_sums
 from haulcast.operators.matrices import Summary, add_summaries, fold_batches
 from haulcast.runtime import local_table, materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
-# A piece has at most 256 rows, so its presence matrix stays within a few tens of megabytes.
+# A piece has at most 256 rows, so a dense block of its features stays within a few tens of megabytes.
 _PIECE_BYTES = 256 << 10
+_BLOCK_GRAMS = 1 << 14
+# A model whose weights by language and n-gram would be more keeps them by landmark, which is slower but equal.
+_MAX_GRAM_WEIGHTS = 8 << 20
+
+
+class _Rows(NamedTuple):
+    """A sparse matrix: each row's number of entries, and the hashed n-grams and values of all rows, end to end."""
+
+    counts: np.ndarray
+    grams: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The kernel's feature map: which of ``2 ** bits`` hashed n-grams a lower-cased text contains."""
+    """The kernel's feature map: which of ``2 ** bits`` hashed n-grams the passages of a lower-cased text contain."""
 
     longest: int = 4
-    bits: int = 15
-
-    def presence(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
-        """A few rows at a time: their place among the texts, and their rows-by-bits matrix of booleans."""
+    bits: int = 20
+    passage_chars: int = 2048
+
+    def passages(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, _Rows]]:
+        """A few passages at a time: the text to which each belongs, and their presence rows, scaled to length 1."""
+        divided = [self._divide(f" {text} ".lower()) for text in texts.to_pylist()]
+        owner, passages = owners(np.array(list(map(len, divided)))), [part for parts in divided for part in parts]
+        for some in cuts(np.array(list(map(len, passages))), _PIECE_BYTES):
+            yield owner[some], self._presence(passages[some])
+
+    def features(self, texts: pa.Array) -> Iterator[tuple[slice, _Rows]]:
+        """A few texts at a time: their place among the texts, and the weighted mean of each one's passages."""
         for rows in cuts(byte_lengths(texts), _PIECE_BYTES):
-            padded = [f" {text} ".lower() for text in texts[rows].to_pylist()]
-            characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-            row_starts = owners(np.array([len(text) for text in padded])) << self.bits
-            present, grams = np.zeros(len(padded) << self.bits, bool), np.ones(len(characters) + 1, np.uint32)
-            for extra in range(self.longest):
-                grams = (grams[:-1] + characters[extra:]) * np.uint32(0x9E3779B1)
-                cells = row_starts[extra:] | (grams >> (32 - self.bits))
-                present[cells[row_starts[: len(grams)] == row_starts[extra:]]] = True
-            yield rows, present.reshape(len(padded), -1)
+            cells, sums, totals = np.zeros(0, np.int64), np.zeros(0), np.zeros(rows.stop - rows.start)
+            for owner, (counts, grams, values) in self.passages(texts[rows]):
+                cells, place = np.unique(np.r_[cells, owner.repeat(counts) << self.bits | grams], return_inverse=True)
+                sums = np.bincount(place, np.r_[sums, values * counts.repeat(counts)])
+                np.add.at(totals, owner, counts)
+            text, grams = np.divmod(cells, 1 << self.bits)
+            yield rows, _Rows(np.bincount(text), grams.astype(np.uint32), (sums / totals[text]).astype(np.float32))
+
+    def _divide(self, text: str) -> list[str]:
+        """Passages of equal length, which overlap just enough for every n-gram to lie within one."""
+        parts = -(-len(text) // self.passage_chars)
+        edges = (len(text) * part // parts for part in range(parts + 1))
+        return [text[first : last + self.longest - 1] for first, last in pairwise(edges)]
+
+    def _presence(self, passages: list[str]) -> _Rows:
+        characters = np.frombuffer("".join(passages).encode("utf-32-le"), "<u4")
+        firsts = (np.arange(len(passages)) << self.bits).astype(np.min_scalar_type(len(passages) << self.bits))
+        row_starts, grams, found = firsts.repeat(list(map(len, passages))), np.ones(len(characters) + 1, np.uint32), []
+        for extra in range(self.longest):
+            grams = (grams[:-1] + characters[extra:]) * np.uint32(0x9E3779B1)
+            cells = row_starts[extra:] | (grams >> (32 - self.bits))
+            found.append(cells[row_starts[: len(grams)] == row_starts[extra:]])
+        cells = np.sort(np.concatenate(found))
+        cells = cells.compress(np.r_[True, cells[1:] != cells[:-1]])
+        counts = np.diff(cells.searchsorted(firsts), append=len(cells))
+        grams = (cells & ((1 << self.bits) - 1)).astype(np.uint32)
+        return _Rows(counts, grams, (counts**-0.5).astype(np.float32).repeat(counts))
+
+
+class _ByLandmark(NamedTuple):
+    """The regressions as a weight per landmark and language."""
+
+    anchors: _Rows
+    dual: np.ndarray
+
+    def outputs(self, rows: _Rows) -> np.ndarray:
+        return _kernels(rows, self.anchors) @ self.dual
+
+
+class _ByGram(NamedTuple):
+    """The regressions as a weight per language and n-gram of the landmarks. Other n-grams have the empty column 0."""
+
+    columns: np.ndarray
+    weights: np.ndarray
+
+    def outputs(self, rows: _Rows) -> np.ndarray:
+        columns = self.columns.take(rows.grams).astype(np.intp)
+        return np.column_stack([row_sums(own.take(columns) * rows.values, rows.counts) for own in self.weights])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, and the broadcast product of the landmarks' features with their regression weights."""
+    """The languages, and the broadcast weights of their regressions."""
 
     languages: list[str]
     weights: Broadcast
@@ -71,17 +134,31 @@ class LanguageModel:
         """
 
         def compute(texts: pa.Array) -> pa.Array:
-            best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-            lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(False))
-            if self.languages and len(lettered):
-                batches = self.spectrum.presence(texts.take(lettered))
-                outputs = np.vstack([_times(present, self.weights.value) for _, present in batches])
-                best[lettered], score[lettered] = outputs.argmax(axis=1), outputs.max(axis=1).clip(0, 1)
+            best, score, _ = self._judge(texts)
             names = pa.array([*self.languages, UNDETERMINED]).take(best)
             return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
 
         return over_texts(compute, text, "struct<lang: string, score: double>")
 
+    def familiarity(self, text: str = "text") -> Column:
+        """Like the score, but each passage counts with its own best language, so a text may change between them."""
+        return over_texts(lambda texts: pa.array(self._judge(texts)[2]), text, "double")
+
+    def _judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each text's language, its score and its familiarity."""
+        best, (score, familiarity) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
+        lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(False))
+        if self.languages and len(lettered):
+            sums, (highest, totals) = np.zeros((len(lettered), len(self.languages))), np.zeros((2, len(lettered)))
+            for owner, rows in self.spectrum.passages(texts.take(lettered)):
+                weighted = self.weights.value.outputs(rows) * rows.counts[:, None]
+                np.add.at(sums, owner, weighted)
+                np.add.at(highest, owner, weighted.max(axis=1))
+                np.add.at(totals, owner, rows.counts)
+            best[lettered] = sums.argmax(axis=1)
+            score[lettered], familiarity[lettered] = sums.max(axis=1) / totals, highest / totals
+        return best, score.clip(0, 1), familiarity.clip(0, 1)
+
 
 def fit_language_model(
     documents: DataFrame,
@@ -103,24 +180,26 @@ def fit_language_model(
         return LanguageModel([], spark.sparkContext.broadcast(None), spectrum)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, present in (part for batch in batches for part in spectrum.presence(batch["text"])):
-            yield pa.record_batch({"bits": [row.tobytes() for row in np.packbits(present, axis=1)]})
+        for _, (counts, grams, values) in (part for batch in batches for part in spectrum.features(batch["text"])):
+            yield pa.record_batch({"grams": as_binary(grams, counts), "values": as_binary(values, counts)})
 
-    chosen = examples.orderBy("draw").limit(landmarks).mapInArrow(packed, "bits binary").collect()
-    bit_sets = spark.sparkContext.broadcast(np.stack([np.frombuffer(bits, np.uint8) for (bits,) in sorted(chosen)]))
+    chosen = examples.orderBy("draw").limit(landmarks).mapInArrow(packed, "grams binary, values binary").collect()
+    chosen.sort()
+    grams = [np.frombuffer(row.grams, np.uint32) for row in chosen]
+    values = [np.frombuffer(row.values, np.float32) for row in chosen]
+    anchors = _Rows(np.array(list(map(len, grams))), np.concatenate(grams), np.concatenate(values))
+    shared = spark.sparkContext.broadcast(anchors)
 
     def describe(batch: pa.RecordBatch) -> Summary:
-        anchors = _landmark_rows(bit_sets.value).T
         # The rest has the target 0, which is also the output for a text that shares nothing with the landmarks.
         targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
-        kernels = ((rows, _times(present, anchors)) for rows, present in spectrum.presence(batch["text"]))
+        kernels = ((rows, _kernels(features, shared.value)) for rows, features in spectrum.features(batch["text"]))
         return reduce(add_summaries, ((kernel.T @ kernel, kernel.T @ targets[rows]) for rows, kernel in kernels))
 
     gram, moments = fold_batches(examples.select("text", "lang"), describe)
-    anchors = _landmark_rows(bit_sets.value)
     # Least squares also copes with landmarks that are copies of each other.
-    dual = np.linalg.lstsq(gram + penalty * (anchors @ anchors.T), moments, rcond=1e-9)[0]
-    return LanguageModel(languages, spark.sparkContext.broadcast(anchors.T @ dual.astype(np.float32)), spectrum)
+    dual = np.linalg.lstsq(gram + penalty * _kernels(anchors, anchors), moments, rcond=1e-9)[0]
+    return LanguageModel(languages, spark.sparkContext.broadcast(_weights(anchors, dual, spectrum.bits)), spectrum)
 
 
 def has_letter(text: str = "text") -> Column:
@@ -140,15 +219,31 @@ def _examples(documents: DataFrame, per_language: int) -> DataFrame:
     return sample.dropDuplicates(["lang", "draw"]).repartition(tasks)
 
 
-def _landmark_rows(bit_sets: np.ndarray) -> np.ndarray:
-    """The landmarks' features. Centring takes off the bits that any text shares with them by hash collisions alone."""
-    rows = np.unpackbits(bit_sets, axis=1).astype(np.float32)
-    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
-    rows -= rows.mean(axis=1, keepdims=True)
-    return rows
-
-
-def _times(present: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The product of presence rows, each scaled to length 1, with a matrix."""
-    rows = present.astype(np.float32)
-    return (rows @ matrix) / np.sqrt(rows.sum(axis=1, keepdims=True), dtype=np.float64)
+def _weights(anchors: _Rows, dual: np.ndarray, bits: int) -> _ByGram | _ByLandmark:
+    known, place = np.unique(anchors.grams, return_inverse=True)
+    if len(known) * dual.shape[1] > _MAX_GRAM_WEIGHTS:
+        return _ByLandmark(anchors, dual)
+    columns = np.zeros(1 << bits, np.min_scalar_type(len(known)))
+    columns[known] = np.arange(len(known)) + 1
+    weights = [np.bincount(place + 1, anchors.values * own.repeat(anchors.counts)) for own in dual.T]
+    return _ByGram(columns, np.array(weights, np.float32))
+
+
+def _kernels(left: _Rows, right: _Rows) -> np.ndarray:
+    """The product of every left row with every right one, over dense blocks of the n-grams that both sides have."""
+    in_left, in_both = np.zeros((2, int(max(left.grams.max(), right.grams.max())) + 1), bool)
+    in_left[left.grams] = True
+    in_both[right.grams] = in_left[right.grams]
+    numbers = in_both.cumsum()
+
+    def blocks(rows: _Rows) -> Iterator[np.ndarray]:
+        entries = np.flatnonzero(in_both[rows.grams])
+        owner, columns, values = owners(rows.counts)[entries], numbers[rows.grams[entries]] - 1, rows.values[entries]
+        for first in range(0, numbers[-1], _BLOCK_GRAMS):
+            block = np.zeros((len(rows.counts), min(_BLOCK_GRAMS, numbers[-1] - first)), np.float32)
+            inside = (columns >= first) & (columns < first + _BLOCK_GRAMS)
+            block[owner[inside], columns[inside] - first] = values[inside]
+            yield block
+
+    products = (ours @ theirs.T for ours, theirs in zip(blocks(left), blocks(right)))
+    return sum(products, np.zeros((len(left.counts), len(right.counts))))

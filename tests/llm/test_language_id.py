@@ -1,6 +1,9 @@
+import base64
 import random
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import keep_known_languages
@@ -52,6 +55,48 @@ def test_mixes_of_known_languages_are_kept_and_unknown_scripts_of_any_length_are
     assert sorted(row.text for row in kept.where("doc_id = -1").collect()) == sorted(mixed)
 
 
+def prose_with_names(draw, lang, sentences):
+    """Made-up prose whose rare words keep adding new n-grams, as those of a real book do."""
+    return " ".join(f"{prose(draw, lang, 16)} {''.join(draw.choices(ascii_lowercase, k=8))}" for _ in range(sentences))
+
+
+def test_known_languages_are_kept_at_any_length_and_long_noise_is_not(spark):
+    draw = random.Random(7)
+    # The attachment and the noise are random bytes and letters, made up for the test.
+    attachment = base64.b64encode(draw.randbytes(7500)).decode()
+    known = [
+        prose_with_names(draw, "bb", 30_000),
+        f"{prose(draw, 'bb', 20_000)} {attachment}",
+        " ".join(prose(draw, lang, 5000) for lang in ("aa", "bb", "cc")),
+        prose(draw, "aa", 300) + "-" * 50_000,
+    ]
+    noise = [attachment, "".join(draw.choices(ascii_lowercase + " " * 5, k=500_000))]
+    rows = plain_corpus(200) + [document(1000 + n, text, None) for n, text in enumerate(known + noise)]
+    kept = keep_known_languages(spark, as_table(spark, rows), "").where("doc_id >= 1000").select("doc_id")
+    assert len(known[0]) > 3_000_000
+    assert sorted(row.doc_id - 1000 for row in kept.collect()) == list(range(len(known)))
+
+
+def test_the_score_does_not_fall_with_the_length(spark):
+    draw, model = random.Random(8), fit_language_model(as_table(spark, plain_corpus(200)))
+    texts = as_table(spark, [document(n, prose_with_names(draw, "aa", n)) for n in (20, 400, 8000)])
+    scores = [guess.score for (guess,) in texts.select(model.identify()).collect()]
+    assert max(scores) - min(scores) < 0.05
+
+
+def test_passages_have_every_n_gram_of_their_text():
+    text = pa.array([prose_with_names(random.Random(9), "cc", 3000)])
+    (_, divided), (_, whole) = (next(Spectrum(passage_chars=size).features(text)) for size in (500, 10**9))
+    np.testing.assert_array_equal(divided.grams, whole.grams)
+
+
+def test_weights_by_landmark_give_the_same_scores(odd_documents, monkeypatch):
+    by_gram = fit_language_model(odd_documents).identify()["score"]
+    monkeypatch.setattr(language_id, "_MAX_GRAM_WEIGHTS", 0)
+    scores = np.array(odd_documents.select(by_gram, fit_language_model(odd_documents).identify()["score"]).collect())
+    np.testing.assert_allclose(scores[:, 0], scores[:, 1], atol=1e-4)
+
+
 def test_odd_rows_get_a_learned_language_exactly_if_they_have_a_letter(odd_documents, odd_rows, tight_limits):
     guesses = odd_documents.select("text", fit_language_model(odd_documents).identify()).collect()
     assert len(guesses) == len(odd_rows)

@@ -7,8 +7,8 @@ whole corpus, for each encoding and length class, so that few of the reported st
 A span is a struct of ``start``, ``rank``, ``kind`` and ``end``, in code points from 0 with the end excluded.
 
 Odd input: a null or empty text has no spans, and a long one is scanned whole. Each row is scanned by itself, so repeats
-get equal spans, though each counts towards the cutoffs. An empty table gives the most lenient cutoffs. No column but
-``text`` is read.
+get equal spans, and a string counts once towards the cutoffs however often it occurs. An empty table gives the most
+lenient cutoffs. No column but ``text`` is read.
 """
 
 import math
@@ -83,14 +83,16 @@ class SecretScanner:
 
 
 def fit_secret_scanner(documents: DataFrame, false_discovery_rate: float = 0.05) -> SecretScanner:
-    """Choose each class's cutoff from the p-values of all candidates in the corpus; only counts are shuffled.
+    """Choose each class's cutoff from the p-values of all distinct candidates in the corpus.
 
     Ordinary text passes the tests more easily the shorter it is, so every length class has its own cutoff. A class
-    that the corpus lacks gets the most lenient one.
+    that the corpus lacks gets the most lenient one. Copies of a string share its p-value and are no further evidence,
+    so they are merged by a hash; the strings themselves are not shuffled.
     """
     # The outer form keeps Spark from adding a filter for empty arrays, which would scan every text twice.
     candidates = documents.selectExpr(f"inline_outer({_candidates()})").where("stratum IS NOT NULL")
-    passing = candidates.groupBy("stratum").agg(*(F.count_if(F.col("p_value") >= level) for level in _LEVELS))
+    distinct = candidates.select("stratum", "token_hash", "p_value").distinct()
+    passing = distinct.groupBy("stratum").agg(*(F.count_if(F.col("p_value") >= level) for level in _LEVELS))
     return SecretScanner({stratum: _cutoff(counts, false_discovery_rate) for stratum, *counts in passing.collect()})
 
 
@@ -130,6 +132,7 @@ def _candidates() -> str:
     fields = (
         "hit.end - length(hit.value) AS start",
         "hit.end AS end",
+        "xxhash64(token) AS token_hash",
         f"concat(encoding, ':', {length_class}) AS stratum",
         f"if(isnull(encoding), NULL, {combined_p_value('token', 'encoding')}) AS p_value",
     )

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import redact_secrets
 from haulcast.llm.randomness import ALPHABETS, battery, combined_p_value, inferred_encoding
 from haulcast.llm.secret_scan import SecretScanner, fit_secret_scanner
 from haulcast.runtime import local_table
@@ -96,6 +97,27 @@ def test_a_length_class_that_is_full_of_identifiers_gets_a_stricter_cutoff(spark
     assert len(keys & set(strict)) > 0.85 * len(keys)
 
 
+def key_that_barely_passes(spark, keys):
+    table = local_table(spark, zip(keys), "key string")
+    tested = table.selectExpr("key", combined_p_value("key", "'base62'")).collect()
+    return next(key for key, p_value in tested if 0.1 < p_value < 0.2)
+
+
+def test_copying_one_document_to_a_third_of_the_rows_changes_no_span(spark):
+    keys = random_keys("base62", 40, 1000)
+    copies = [key_that_barely_passes(spark, keys)] * 500
+    (scanner, found), (with_copies, found_with_copies) = reported(spark, keys), reported(spark, keys + copies)
+    assert len(set(found_with_copies)) == len(found) > 990
+    assert with_copies == scanner and sorted(found_with_copies) == sorted(found + copies)
+
+
+def test_the_only_key_of_its_class_is_redacted_in_every_document_that_shares_it(spark):
+    key, texts = key_that_barely_passes(spark, random_keys("base62", 40, 100)), ("log in with {}", "{} opens it")
+    documents = as_table(spark, [document(n, text.format(key)) for n, text in enumerate(texts)])
+    redacted = redact_secrets(spark, documents, "").select("text").collect()
+    assert {row.text for row in redacted} == {text.format("[SECRET]") for text in texts}
+
+
 @pytest.mark.parametrize(("encoding", "length"), [("hex", 32), ("base32", 26), ("base64", 24), ("base64", 200)])
 def test_p_values_of_random_strings_are_about_uniform(spark, encoding, length):
     keys = local_table(spark, zip(random_keys(encoding, length, 2000)), "key string")

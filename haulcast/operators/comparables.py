@@ -1,26 +1,35 @@
 """Each load's closest earlier loads, exactly and by equi-joins, without comparing all pairs.
 
-The known loads are reduced to lanes, that is, to a trailer kind and two points. The lanes are sorted along a Z-order
-curve, and runs of eight form the nodes of a balanced tree. Each wanted load descends that tree, and keeps only the
-nodes whose bounding boxes are no farther away than enough earlier lanes that it has already seen.
+The known loads are dealt into tiles of neighbouring lanes, a lane being a trailer kind and two points. A wanted load
+first meets its own tile, which tells how far away its closest loads can be at most. It then meets every tile whose
+bounding box lies within that reach. So a load is shuffled a few times, and only the finalists ever form pairs.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
 from haulcast.functions.expressions import double, named
 from haulcast.functions.geo import EARTH_RADIUS_MILES, great_circle_miles, unit_vector
 from haulcast.operators.joins import Lookup
-from haulcast.operators.ordering import with_positions
-from haulcast.runtime import materialize
+from haulcast.runtime import compiled_apart, store_table
 from haulcast.sources.schemas import COORDINATES, ROUTE
 
+TILE_LOADS = 8192
+SHARD_LOADS = 100_000
+
 _LANE = ("equipment", *COORDINATES)
+_TILE = ["equipment", "tile"]
 _AXES = {f"{side}_{axis}": value for side in ROUTE for axis, value in unit_vector(f"{side}_lat", f"{side}_lon").items()}
 _BITS_PER_LEVEL = 3
-_CURVE_BITS = 10
-_ROUNDING_SLACK_MILES = "1e-3D"
+_SAMPLES_PER_TILE = 16
+_MOST_SAMPLES = 1_000_000
+_GAPS_AT_ONCE = 1 << 17
+_ROUNDING_SLACK_MILES = 1e-3
 
 
 def closest_earlier_loads(wanted: DataFrame, known: DataFrame, count: int) -> DataFrame:
@@ -30,75 +39,153 @@ def closest_earlier_loads(wanted: DataFrame, known: DataFrame, count: int) -> Da
     ``place``, ``gap_miles``, which sums the great-circle miles between the pickups and between the deliveries, and the
     known load as the struct ``other``. Ties go to the later day and then to the lower row number.
     """
-    latest = Lookup.of(_latest_loads(known, count))
-    days = latest.table.groupBy(*_LANE).agg(*named(days="sort_array(collect_list(load_date))"))
-    located = days.select("*", *named(**_AXES)).selectExpr("*", f"{_curve_key()} AS curve")
-    lanes, size = with_positions(located, ["equipment", "curve", *COORDINATES])
-
-    start = named(**_AXES, node="0L", reach="double('inf')")
-    candidates = wanted.select("row_no", "load_date", "equipment", *start)
-    for level in reversed(range(math.ceil(size.bit_length() / _BITS_PER_LEVEL))):
-        candidates = materialize(_descend(candidates, _nodes(lanes, level), count))
-
-    theirs = [f"other_{name}" for name in COORDINATES]
-    renamed = [f"{name} AS {other}" for name, other in zip(COORDINATES, theirs, strict=True)]
-    reached = wanted.join(candidates.select("row_no", "node"), "row_no")
-    on_lanes = Lookup.of(lanes.selectExpr("position AS node", "days", *renamed)).join(reached, ["node"], "inner")
-    dated = on_lanes.selectExpr("*", "array_max(filter(days, day -> day < load_date)) AS last_day")
+
+    def with_reach(own: pa.Table, others: pa.Table) -> pa.Table:
+        reach = np.full(len(own), np.inf)
+        if len(others):
+            reach, _, _ = _search(own, others, reach, count)
+        return own.drop_columns(["tile", "shard"]).append_column("reach", pa.array(reach))
+
+    def finalists(own: pa.Table, others: pa.Table) -> pa.Table:
+        _, load, other = _search(own, others, own["reach"].to_numpy(), count)
+        found = others.drop_columns([*_TILE, "shard"]).take(other)
+        packed = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
+        return own.drop_columns(["tile", "shard", "reach"]).take(load).append_column("other", packed)
+
+    forks = _fit_forks(known)
+    tiles = store_table(_with_tiles(_latest_loads(known, wanted, count), forks))
+    reach_schema = wanted.selectExpr("*", "double(NULL) AS reach").schema
+    reaching = store_table(_meet(_with_tiles(wanted, forks), tiles).applyInArrow(with_reach, reach_schema))
+    visits = _tiles_within_reach(reaching, tiles, len(forks))
+    pair_schema = f"{wanted.schema.toDDL()}, other {known.drop('equipment').schema.simpleString()}"
+
+    theirs = [f"other.{name}" for name in COORDINATES]
     gap = f"{great_circle_miles(*COORDINATES[:2], *theirs[:2])} + {great_circle_miles(*COORDINATES[2:], *theirs[2:])}"
+    details = ", ".join(f"other.{name} AS {name}" for name in known.drop(*_LANE).columns)
     place = "row_number() OVER (PARTITION BY row_no ORDER BY gap_miles, other.load_date DESC, other.row_no) AS place"
     return (
-        latest.select("equipment", *renamed, "load_date AS last_day", "latest")
-        .join(dated, ["equipment", *theirs, "last_day"], "inner")
-        .selectExpr(*wanted.columns, f"{gap} AS gap_miles", "explode(latest) AS other")
+        _meet(visits, tiles)
+        .applyInArrow(finalists, pair_schema)
+        .selectExpr(*wanted.columns, f"{gap} AS gap_miles", f"struct({details}) AS other")
         .selectExpr("*", place)
         .where(f"place <= {count}")
     )
 
 
-def _latest_loads(known: DataFrame, count: int) -> DataFrame:
-    """For each lane and day, its ``count`` latest loads up to then. A busy lane is cut down before it is shuffled."""
-    lane = ", ".join(_LANE)
-    turn = f"row_number() OVER (PARTITION BY {lane}, load_date ORDER BY row_no) AS turn"
-    frame = f"ROWS BETWEEN CURRENT ROW AND {count - 1} FOLLOWING"
-    backwards = f"PARTITION BY {lane} ORDER BY load_date DESC, row_no {frame}"
-    details = ", ".join(known.drop(*_LANE).columns)
-    firsts = known.selectExpr("*", turn).where(f"turn <= {count}")
-    gathered = firsts.selectExpr("*", f"collect_list(struct({details})) OVER ({backwards}) AS latest")
-    return gathered.where("turn = 1").select(*_LANE, "load_date", "latest")
-
+def _latest_loads(known: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """A lane's first ``count`` loads of each day. All days before the first wanted load count as one."""
+    (eve,) = wanted.selectExpr("coalesce(min(unix_date(load_date)) - 1, 0)").first()
+    group = f"{', '.join(_LANE)}, greatest(unix_date(load_date), {eve})"
+    turn = f"row_number() OVER (PARTITION BY {group} ORDER BY load_date DESC, row_no) AS turn"
+    return known.selectExpr("*", turn).where(f"turn <= {count}").drop("turn")
 
-def _curve_key() -> str:
-    cells = [f"bigint(({axis} + 1) * {(1 << _CURVE_BITS - 1) - 0.5}D)" for axis in _AXES]
-    bits = " + ".join(f"shiftleft(bit_get({cell}, level), {place})" for place, cell in enumerate(cells))
-    return f"aggregate(sequence({_CURVE_BITS - 1}, 0), 0L, (key, level) -> shiftleft(key, {len(cells)}) + {bits})"
 
+def _located(loads: DataFrame) -> DataFrame:
+    """Add each lane's ``point``. Its first axis spans far more than the others, and so sets the trailer kinds apart."""
+    return loads.selectExpr("*", f"array(double(hash(equipment)), {', '.join(_AXES.values())}) AS point")
 
-def _nodes(lanes: DataFrame, level: int) -> Lookup:
-    """Every ``child`` of every ``node`` of a level, with its bounding box and the lane in it that ran first."""
-    numbers = {"node": _BITS_PER_LEVEL * (level + 1), "child": _BITS_PER_LEVEL * level}
-    groups = lanes.groupBy("equipment", *named(**{name: f"shiftright(position, {by})" for name, by in numbers.items()}))
-    box = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in _AXES}
-    return Lookup.of(groups.agg(*named(oldest=f"min(struct(days[0] AS day, {', '.join(_AXES)}))", **box)))
 
+def _points(located: pa.Array) -> np.ndarray:
+    return located.flatten().to_numpy().reshape(-1, 1 + len(_AXES))
 
-def _descend(candidates: DataFrame, children: Lookup, count: int) -> DataFrame:
-    def arc(offset: str, side: str) -> str:
-        squares = (f"pow({offset.format(axis)}, 2)" for axis in _AXES if axis.startswith(side))
-        return f"{double(2 * EARTH_RADIUS_MILES)} * asin(least(sqrt({' + '.join(squares)}) / 2, 1))"
 
-    def miles(offset: str) -> str:
-        return " + ".join(arc(offset, side) for side in ROUTE)
+def _fit_forks(known: DataFrame) -> np.ndarray:
+    """Halve a bounded sample along its widest axis until the parts are tiles, which are forks that lead to themselves.
 
-    nearest_first = "PARTITION BY row_no ORDER BY to_oldest ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    to_box = f"{miles('greatest(min_{0} - {0}, {0} - max_{0}, 0D)')} - {_ROUNDING_SLACK_MILES}"
-    own = ("row_no", "load_date", "equipment", *_AXES)
-    return (
-        children.join(candidates, ["equipment", "node"], "inner")
-        .where("oldest.day < load_date")
-        .selectExpr(*own, "child", "reach", f"{to_box} AS to_box", f"{miles('oldest.{0} - {0}')} AS to_oldest")
-        .where("to_box <= reach")
-        .selectExpr("*", f"least(reach, nth_value(to_oldest, {count}) OVER ({nearest_first})) AS narrower")
-        .where("to_box <= narrower")
-        .selectExpr(*own, "child AS node", "narrower AS reach")
+    The sample only balances the tiles. No result depends on it.
+    """
+    share = min(_SAMPLES_PER_TILE / TILE_LOADS, _MOST_SAMPLES / max(known.count(), 1), 1.0)
+    sample = _located(known.sample(share, seed=0)).select("point").toArrow()["point"].combine_chunks()
+    forks, pending = [], [(_points(sample), None)]
+    while pending:
+        (points, parent), number = pending.pop(), len(forks)
+        if parent is not None:
+            forks[parent] = (*forks[parent][:3], number)
+        if len(points) <= _SAMPLES_PER_TILE or not np.ptp(points, axis=0).any():
+            forks.append((0, 0.0, number, number))
+            continue
+        axis = np.abs(points - np.median(points, axis=0)).sum(axis=0).argmax()
+        values, sizes = np.unique(points[:, axis], return_counts=True)
+        cut = values[np.abs(2 * sizes.cumsum()[:-1] - len(points)).argmin()]
+        forks.append((axis, cut, number + 1, number))
+        pending += [(points[points[:, axis] > cut], number), (points[points[:, axis] <= cut], None)]
+    return np.array(forks, [("axis", int), ("cut", float), ("below", int), ("above", int)])
+
+
+def _with_tiles(loads: DataFrame, forks: np.ndarray) -> DataFrame:
+    def add_tile(batch: pa.RecordBatch) -> pa.RecordBatch:
+        points, tile, moving = _points(batch["point"]), np.zeros(len(batch), np.int64), np.arange(len(batch))
+        while len(moving):
+            fork = forks.take(tile[moving])
+            tile[moving] = np.where(points[moving, fork["axis"]] > fork["cut"], fork["above"], fork["below"])
+            moving = moving[fork["above"] != fork["below"]]
+        return batch.drop_columns("point").append_column("tile", pa.array(tile))
+
+    return _located(loads).mapInArrow(partial(map, add_tile), loads.selectExpr("*", "bigint(NULL) AS tile").schema)
+
+
+def _meet(visits: DataFrame, tiles: DataFrame) -> PandasCogroupedOps:
+    """Each tile's visitors with its known loads. Very many visitors form shards, each with a copy of the tile."""
+    shards = Lookup.of(visits.groupBy(*_TILE).agg(*named(shards=f"ceil(count(*) / {SHARD_LOADS})")))
+    own, others = (
+        shards.join(side, _TILE, "inner").selectExpr(*side.columns, f"{shard} AS shard").groupBy(*_TILE, "shard")
+        for side, shard in ((visits, "pmod(xxhash64(row_no), shards)"), (tiles, "explode(sequence(0, shards - 1))"))
     )
+    return own.cogroup(others)
+
+
+def _tiles_within_reach(reaching: DataFrame, tiles: DataFrame, tile_numbers: int) -> DataFrame:
+    """Each load once for every tile that it has to visit, found by descending the boxes around runs of eight tiles."""
+
+    def arc(side: str) -> str:
+        offsets = (f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in _AXES if axis.startswith(side))
+        squares = " + ".join(f"pow({offset}, 2)" for offset in offsets)
+        return f"{double(2 * EARTH_RADIUS_MILES)} * asin(least(sqrt({squares}) / 2, 1))"
+
+    ends = [(end, axis) for end in ("min", "max") for axis in _AXES]
+    around_loads = named(first_day="min(load_date)", **{f"{end}_{axis}": f"{end}({axis})" for end, axis in ends})
+    around_boxes = named(first_day="min(first_day)", **{f"{end}_{axis}": f"{end}({end}_{axis})" for end, axis in ends})
+    boxes = Lookup.of(tiles.select("*", *named(**_AXES)).groupBy(*_TILE).agg(*around_loads))
+    is_near = f"first_day < load_date AND {' + '.join(map(arc, ROUTE))} <= reach + {double(_ROUNDING_SLACK_MILES)}"
+    visits = reaching.select("*", *named(**_AXES, tile="0L"))
+    for level in reversed(range(math.ceil(tile_numbers.bit_length() / _BITS_PER_LEVEL))):
+        runs = boxes.table.groupBy("equipment", *named(child=f"shiftright(tile, {_BITS_PER_LEVEL * level})"))
+        children = runs.agg(*around_boxes).selectExpr("*", f"shiftright(child, {_BITS_PER_LEVEL}) AS tile")
+        near = Lookup.of(children).join(visits, _TILE, "inner").where(is_near)
+        visits = compiled_apart(near.selectExpr(*reaching.columns, *_AXES, "child AS tile"))
+    return visits.drop(*_AXES)
+
+
+def _sites(loads: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct points of one end as unit vectors, and each load's number among them."""
+    points, site = np.unique_inverse(loads[f"{side}_lat"].to_numpy() + 1j * loads[f"{side}_lon"].to_numpy())
+    lat, lon = np.radians(points.real), np.radians(points.imag)
+    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]), site
+
+
+def _search(wanted: pa.Table, known: pa.Table, reach: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The reach as one tile narrows it, and the positions of the wanted and the known load of each pair within it."""
+    own_days, days = (loads["load_date"].cast(pa.int32()).to_numpy() for loads in (wanted, known))
+    own_ends, ends = ([_sites(loads, side) for side in ROUTE] for loads in (wanted, known))
+    (_, pickup), (_, delivery) = ends
+    _, example, lanes, sizes = np.unique_all(pickup * len(known) + delivery)
+    latest_first = np.lexsort((known["row_no"].to_numpy(), -days, lanes))
+    stamps, lane_ends = ((lanes << 32) - days)[latest_first], sizes.cumsum()
+    first_days, lane_sites = days[latest_first[lane_ends - 1]], [site[example] for _, site in ends]
+
+    reach, pairs, slack = reach / EARTH_RADIUS_MILES, [], _ROUNDING_SLACK_MILES / EARTH_RADIUS_MILES
+    for some in np.array_split(np.arange(len(wanted)), len(wanted) * len(sizes) // _GAPS_AT_ONCE + 1):
+        is_earlier = first_days < own_days[some, None]
+        angles = np.where(is_earlier, 0.0, np.inf)
+        for (own_points, own_site), (points, _), site in zip(own_ends, ends, lane_sites, strict=True):
+            angles += np.arccos((own_points[own_site[some]] @ points.T).clip(-1, 1)).take(site, axis=1)
+        if len(sizes) >= count:
+            reach[some] = np.minimum(reach[some], np.partition(angles, count - 1)[:, count - 1])
+        load, lane = divmod(np.flatnonzero(is_earlier & (angles <= reach[some, None] + slack)), len(sizes))
+        places = stamps.searchsorted((lane << 32) - own_days[some[load]], "right")[:, None] + np.arange(count)
+        pair, turn = np.nonzero(places < lane_ends[lane, None])
+        angle, load, other = angles[load, lane][pair], some[load[pair]], latest_first[places[pair, turn]]
+        last = np.lexsort((angle, load))[np.arange(len(load)) - load.searchsorted(load) == count - 1]
+        reach[load[last]] = np.minimum(reach[load[last]], angle[last])
+        pairs.append(np.stack([load, other])[:, angle <= reach[load] + slack])
+    return reach * EARTH_RADIUS_MILES, *np.concatenate(pairs, axis=1)

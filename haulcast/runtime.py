@@ -29,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_MORE_THAN_ALL_PARTITIONS = 1 << 24
+
 _folder_lock = threading.Lock()
 
 
@@ -111,6 +113,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but later steps are not fused with earlier ones into one method.
+
+    The JIT compiler passes over very long methods, which then run several times slower.
+    """
+    return rows.coalesce(_MORE_THAN_ALL_PARTITIONS)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema string."""
     return to_arrow_schema(StructType.fromDDL(schema))

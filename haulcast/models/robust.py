@@ -5,6 +5,7 @@ next step blends Newton's method, which ends in a few steps once it is close, wi
 which never makes the loss worse.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ from haulcast.models.features import ready_for_fitting
 from haulcast.models.linear import DEFAULT_ALPHA, LOG_RATE, RateModel, principal_directions, summarise_training
 from haulcast.operators.matrices import Summary, as_blocks, as_matrix, sum_over_blocks
 
+# A cached load takes about 350 bytes, over ten times its size in a file, so a file's split can be too much for a task.
+TASK_ROWS = 250_000
+
 _STEP_TOLERANCE = 1e-9
 _LEAST_CAUTION = 1e-6
 
@@ -50,6 +54,9 @@ def fit_huber(
         for matrix in (as_matrix(batch.columns) for batch in batches):
             yield np.column_stack([np.ones(len(matrix)), (matrix[:, 1:] - means) @ projection]), matrix[:, 0].copy()
 
+    if summary.rows > TASK_ROWS:
+        cores = training.sparkSession.sparkContext.defaultParallelism
+        training = training.repartition(max(math.ceil(summary.rows / TASK_ROWS), cores))
     blocks = as_blocks(summary.preparation.matrix(training, LOG_RATE), to_blocks)
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -1,33 +1,40 @@
 """Fitting one model per fold in shared passes, however many folds there are.
 
-The loads carry a ``fold`` number from 0, and a load that several folds learn from is repeated for each. The result is
-a single model whose numbers are arrays with one entry per fold; it prices each load by the load's own ``fold``.
+Folds are numbered from 0. The result is a single model whose numbers are arrays with one entry per fold; it prices
+each load by the load's own ``fold``.
 """
 
 from collections.abc import Sequence
 from dataclasses import fields, is_dataclass, replace
+from datetime import date
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from haulcast.functions.expressions import fitted
+from haulcast.functions.expressions import day, fitted
+from haulcast.functions.geo import great_circle_miles
 from haulcast.models.cleaning import daily_market_means
-from haulcast.models.features import PREPARATION_MEDIANS, Preparation, preparation_inputs
+from haulcast.models.features import NUMERIC_INPUTS, PREPARATION_MEDIANS, Preparation, preparation_inputs
 from haulcast.models.linear import LOG_RATE, RateModel, TrainingSummary, floored, merge_moments, moments
 from haulcast.models.screening import RATE_PER_MILE
 from haulcast.operators.joins import Lookup
 from haulcast.operators.matrices import fold_matrices
+from haulcast.operators.medians import medians_below
 from haulcast.operators.quantiles import median, summarise, summarise_large_groups
-from haulcast.runtime import run_together
+from haulcast.runtime import compiled_apart, run_together
+from haulcast.sources.schemas import COORDINATES
 
+# Only such a load has a feature to be filled, and so features that differ from fold to fold.
+_HAS_GAP = " OR ".join([*(f"{name} IS NULL" for name in NUMERIC_INPUTS), f"{great_circle_miles(*COORDINATES)} = 0"])
 
-def fit_ridge_by_fold(training: DataFrame, alpha: float) -> RateModel:
-    """``fit_ridge`` for folds that consist of whole days. The model is for pricing loads of other days."""
-    inputs, wanted = preparation_inputs(training, "fold"), {column: median(column) for column in PREPARATION_MEDIANS}
+
+def fit_ridge_by_fold(loads: DataFrame, ends: Sequence[date], alpha: float) -> RateModel:
+    """``fit_ridge`` on the loads before each of the ``ends``. The model is for pricing loads of later days."""
+    training, limits = loads.where(f"load_date < {day(max(ends))}"), [(end - date(1970, 1, 1)).days for end in ends]
     medians, daily = run_together(
         training.sparkSession,
-        lambda: sorted(summarise_large_groups(inputs, ["fold"], **wanted).collect()),
+        lambda: medians_below(preparation_inputs(training), PREPARATION_MEDIANS, "unix_date(load_date)", limits),
         lambda: daily_market_means(training),
     )
     preparations = [Preparation.of(row, {}) for row in medians]
@@ -35,13 +42,18 @@ def fit_ridge_by_fold(training: DataFrame, alpha: float) -> RateModel:
     shared = replace(shared, cleaner=replace(shared.cleaner, daily_market_index=daily))
 
     def describe(matrix: np.ndarray) -> tuple:
-        members = (matrix[matrix[:, 0] == fold, 1:] for fold in range(len(medians)))
+        own_fold, days, values = matrix[:, 0], matrix[:, 1], matrix[:, 2:].T
+        chosen = ((days < limit) & (np.isnan(own_fold) | (own_fold == fold)) for fold, limit in enumerate(limits))
+        members = (values.compress(rows, axis=1).T for rows in chosen)
         return tuple(moments(rows) if len(rows) else None for rows in members)
 
     def merge(left: tuple, right: tuple) -> tuple:
         return tuple(merge_moments(a, b) if a and b else a or b for a, b in zip(left, right, strict=True))
 
-    found = fold_matrices(shared.matrix(training, "double(fold) AS fold_no", LOG_RATE), describe, merge)
+    marked = training.selectExpr("*", f"{_HAS_GAP} AS has_gap")
+    versions = marked.selectExpr("*", f"explode(if(has_gap, sequence(0, {len(ends) - 1}), array(0))) AS fold")
+    keys = "double(if(has_gap, fold, NULL)) AS own_fold", "double(unix_date(load_date)) AS day_no"
+    found = fold_matrices(shared.matrix(compiled_apart(versions), *keys, LOG_RATE), describe, merge)
     return _stacked([TrainingSummary.of(*pair).ridge(alpha) for pair in zip(preparations, found, strict=True)])
 
 

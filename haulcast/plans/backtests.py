@@ -15,7 +15,7 @@ from haulcast.models.screening import DEFAULT_SPLIT, TimeSplit, usable_loads
 from haulcast.operators.joins import Lookup
 from haulcast.operators.metrics import error_metrics, score
 from haulcast.operators.ordering import with_positions
-from haulcast.runtime import cached, local_table, run_together
+from haulcast.runtime import cached, compiled_apart, local_table, run_together
 from haulcast.sources.schemas import COORDINATES, ROUTE
 from haulcast.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def rolling_origin_backtest(
 ) -> DataFrame:
     """Test the model and the equipment baseline month after month, each time refitted on all earlier loads.
 
-    Each load is tagged with the months for which it is training data, so all months share the same few passes.
+    All months share the same few passes, and a load without gaps has its features built once for all of them.
     """
     loads = usable_loads(read_table(spark, data_dir, "load_history"), end=max(month.end for month in months))
     before = {month: f"load_date < {day(month.start)}" for month in months}
@@ -60,9 +60,10 @@ def rolling_origin_backtest(
 
     results = []
     if sizes:
-        training = tagged(ready_for_fitting(loads), before)
-        by_model = fit_ridge_by_fold(training, alpha).price(tagged(loads, within))
-        priced = with_equipment_baseline_by_fold(training, by_model)
+        training = ready_for_fitting(loads)
+        model = fit_ridge_by_fold(training, [month.start for month in sizes], alpha)
+        by_model = compiled_apart(model.price(compiled_apart(tagged(loads, within))))
+        priced = with_equipment_baseline_by_fold(tagged(training, before), by_model)
         baseline_mae = error_metrics("mae", predicted="equipment_rate_per_mile")["mae"]
         errors = priced.groupBy("fold").agg(*named(**error_metrics("mae", "rmse", "r2"), baseline_mae=baseline_mae))
         results = [(str(month), *sizes[month], *row[1:]) for month, row in zip(sizes, sorted(errors.collect()))]

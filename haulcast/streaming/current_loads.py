@@ -1,6 +1,7 @@
 """Tables that follow each load's current version: the latest change, ties to the highest event id."""
 
 import math
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,8 +17,11 @@ from haulcast.sources.schemas import LOAD_DETAILS, TABLES
 from haulcast.sources.tables import stream_feed
 from haulcast.streaming.feed import CATCH_UP, Pace, follow, once_per_event
 
+# Loads share this many state entries. It must stay the same for as long as a progress folder is in use.
+STATE_BUCKETS = 16_384
+
 _LATEST_COLUMNS = {"load_id": "string", "event_id": "bigint", "version_count": "bigint", **LOAD_DETAILS}
-_VERSION = "at bigint, event_id bigint, day double, market double"
+_VERSION = ("at", "event_id", "day", "market")
 _DIFFERENCE = "day double, market double, sign bigint"
 _SUM_KEYS = {"load_date": "date", "exponent": "int"}
 _SUMS = {"load_count": "bigint", "value_count": "bigint", "mantissa_sum": "decimal(38, 0)"}
@@ -59,7 +63,7 @@ def stream_daily_market_index(
 
     The state holds each load's current day and value. A change takes the old value out of its day's sums and puts the
     new one in, so a batch's work follows its own size. The sums are whole numbers, one per binary exponent, so taking
-    a value out is exact.
+    a value out is exact. Loads are hashed into buckets, since a call into Python costs far more than a load's update.
     """
     folder = output_folder(spark, output_dir)
     sums = ChangeLogTable(spark, f"{folder}/daily_sums", _SUM_KEYS | _SUMS, keys=list(_SUM_KEYS))
@@ -71,10 +75,13 @@ def stream_daily_market_index(
         day=f"coalesce(double(unix_date({real_day('load_date')})), double('nan'))",
         market=f"coalesce({finite('market_index')}, double('nan'))",
     )
-    events = stream_feed(spark, data_dir, pace.files_per_batch).where("load_id IS NOT NULL").select("load_id", *version)
+    keys = named(bucket=f"pmod(xxhash64(load_id), {STATE_BUCKETS})", load_id="load_id")
+    events = stream_feed(spark, data_dir, pace.files_per_batch).where("load_id IS NOT NULL").select(*keys, *version)
     # A load with very many events is thinned out before the shuffle.
-    by_load = events.mapInPandas(lambda frames: map(_newest_of_each_load, frames), events.schema).groupBy("load_id")
-    changes = by_load.applyInPandasWithState(_differences, _DIFFERENCE, _VERSION, "update", GroupStateTimeout.NoTimeout)
+    buckets = events.mapInPandas(lambda frames: map(_newest_of_each_load, frames), events.schema).groupBy("bucket")
+    changes = buckets.applyInPandasWithState(
+        _differences, _DIFFERENCE, "versions binary", "update", GroupStateTimeout.NoTimeout
+    )
 
     def store(batch: DataFrame, number: int) -> None:
         differences = batch.selectExpr(
@@ -99,11 +106,16 @@ def _newest_of_each_load(events: pd.DataFrame) -> pd.DataFrame:
     return events.sort_values(["at", "event_id"]).drop_duplicates("load_id", keep="last")
 
 
-def _differences(_: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a load's new events change: its old day and value with the sign -1, and its new ones with 1."""
-    newest = max(version for frame in frames for version in zip(frame["at"], frame.event_id, frame.day, frame.market))
-    if not state.exists or newest[:2] > state.get[:2]:
-        signed = [(newest, 1), (state.get, -1)] if state.exists else [(newest, 1)]
-        state.update(newest)
+def _differences(_: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a bucket's new events change: a load's old day and value with the sign -1, and its new ones with 1."""
+    stored, newer = pickle.loads(state.get[0]) if state.exists else {}, {}
+    for frame in frames:
+        for load_id, version in zip(frame["load_id"].tolist(), zip(*(frame[name].tolist() for name in _VERSION))):
+            current = newer.get(load_id) or stored.get(load_id)
+            if current is None or version[:2] > current[:2]:
+                newer[load_id] = version
+    if newer:
+        state.update((pickle.dumps(stored | newer),))
+        signed = [(version, 1) for version in newer.values()] + [(stored[key], -1) for key in newer if key in stored]
         if rows := [(day, market, sign) for (_, _, day, market), sign in signed if not math.isnan(day)]:
             yield pd.DataFrame(rows, columns=["day", "market", "sign"])

@@ -14,6 +14,7 @@ from haulcast.models.store import load_model
 from haulcast.sources import changelog
 from haulcast.sources.changelog import ChangeLogTable
 from haulcast.sources.tables import stream_feed
+from haulcast.streaming import current_loads
 from haulcast.streaming.current_loads import stream_daily_market_index
 from haulcast.streaming.feed import Pace
 from haulcast.streaming.live_prices import stream_error_monitor, stream_score_loads
@@ -123,6 +124,14 @@ def test_an_amended_value_leaves_no_trace_however_large_it_was(daily_means_after
     assert daily_means_after(event(4, market_index=0.0)) == {"2025-03-03": 0.1 / 3}
 
 
+def test_loads_that_share_a_state_entry_keep_their_own_versions(spark, daily_means_after, tmp_path, monkeypatch):
+    monkeypatch.setattr(current_loads, "STATE_BUCKETS", 2)
+    assert daily_means_after(*(event(10 + n, load_id=str(n)) for n in range(20))) == {"2025-03-03": 1.0}
+    amended, outdated = event(40, load_id="3", market_index=21.0), event(1, load_id="4", market_index=99.0)
+    assert daily_means_after(amended, outdated) == {"2025-03-03": 2.0}
+    assert spark.read.format("statestore").load(str(tmp_path / "out" / "progress")).count() == 2
+
+
 def test_a_model_prices_a_streaming_frame_directly(spark, rough_dir, model_dir, offers, tmp_path):
     loads = usable_loads(stream_feed(spark, rough_dir, files_per_batch=3).drop("posted_rate"))
     writer = load_model(spark, model_dir).price(loads).writeStream.trigger(availableNow=True)
